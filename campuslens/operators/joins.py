@@ -23,6 +23,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_within(df: DataFrame, source_rows: int,
+                     max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it derives from a table of ``source_rows`` rows.
+
+    A projection, filter or distinct of a table never has more rows than the
+    table, so the table's row count bounds the broadcast side.
+    """
+    return F.broadcast(df) if source_rows <= max_rows else df
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
     """Join condition equating ``keys`` with NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.rules import moment, recode_team, safe_ratio, week_of_month
 from campuslens.operators.grid import observed_grid
-from campuslens.operators.joins import bounded_broadcast
+from campuslens.operators.reuse import materialize
 from campuslens.plans import roster as rosters
 from campuslens.plans import status as statuses
 from campuslens.sources.warehouse import Warehouse
@@ -49,13 +49,13 @@ def _course_labels(wh: Warehouse) -> DataFrame:
         F.col("course_number").alias("course_code"), "course_title",
         recode_team("college_code").alias("pdev_team"), "dept_code", "subject_code",
         "course_level")
-    return bounded_broadcast(attrs)
+    return wh.dimension(attrs, "course_version")
 
 
 def _guide_area(wh: Warehouse) -> DataFrame:
-    return bounded_broadcast(wh.program_guide.select(
+    return wh.dimension(wh.program_guide.select(
         "program_code", "program_version", F.col("course_number").alias("course_code"),
-        "area_of_study"))
+        "area_of_study"), "program_guide")
 
 
 def _summary_from_counts(wh: Warehouse, status: DataFrame, counts: DataFrame, as_of) -> DataFrame:
@@ -80,7 +80,7 @@ def daily_course_summary(wh: Warehouse, as_of, status: DataFrame | None = None)
     from the course catalogue (one row per distinct attribute set).
     """
     if status is None:
-        status = statuses.daily_status(wh, as_of)
+        status = materialize(statuses.daily_status(wh, as_of))
     counts = status.groupBy(*COHORT, *VERSIONS).agg(F.countDistinct("student_pidm").alias("n"))
     return _summary_from_counts(wh, status, counts, as_of)
 
@@ -94,7 +94,7 @@ def daily_course_summary_approx(wh: Warehouse, as_of, status: DataFrame | None =
     stay exactly 0.  The estimate needs one aggregation instead of two.
     """
     if status is None:
-        status = statuses.daily_status(wh, as_of)
+        status = materialize(statuses.daily_status(wh, as_of))
     counts = status.groupBy(*COHORT, *VERSIONS).agg(
         F.approx_count_distinct("student_pidm", relative_error).cast("double").alias("n"))
     out = _summary_from_counts(wh, status, counts, as_of)
@@ -110,7 +110,7 @@ def daily_student_detail(wh: Warehouse, as_of, status: DataFrame | None = None)
     program version.  No rows are removed after joining.
     """
     if status is None:
-        status = statuses.daily_status_by_activity_day(wh, as_of)
+        status = materialize(statuses.daily_status_by_activity_day(wh, as_of))
     counts = (status.groupBy(*COHORT, *VERSIONS)
               .agg(F.countDistinct("student_pidm").alias("n"))
               .select(*COHORT, F.col("program_version").alias("cohort_program_version"), "n"))
@@ -131,9 +131,9 @@ def weekly_course_snapshot(wh: Warehouse, as_of, summary: DataFrame | None = Non
     """
     if summary is None:
         summary = daily_course_summary(wh, as_of)
-    guide = bounded_broadcast(wh.program_guide.select(
+    guide = wh.dimension(wh.program_guide.select(
         "program_code", "program_version", F.col("course_number").alias("course_code"),
-        "course_level", "competency_units", "path_order", "suggested_term"))
+        "course_level", "competency_units", "path_order", "suggested_term"), "program_guide")
     return summary.join(guide, ["program_code", "program_version", "course_code"], "inner") \
         .select(SNAPSHOT_COLUMNS)
 
@@ -148,7 +148,7 @@ def monthly_course_outcomes(wh: Warehouse, since, as_of, status: DataFrame | Non
     enriched with curriculum and course attributes.
     """
     if status is None:
-        status = statuses.closed_term_status(wh, since, as_of)
+        status = materialize(statuses.closed_term_status(wh, since, as_of))
     group = ["term_code", "program_code", "program_version", "course_number", "course_version"]
 
     def rows_with(value):
@@ -166,9 +166,9 @@ def monthly_course_outcomes(wh: Warehouse, since, as_of, status: DataFrame | Non
     joined = described.join(
         measures, [described[k].eqNullSafe(measures[k]) for k in group], "inner"
     ).select(described["*"], *[measures[m] for m in measures.columns if m.startswith("m7_")])
-    guide = bounded_broadcast(wh.program_guide.select(
+    guide = wh.dimension(wh.program_guide.select(
         "program_code", "program_version", "course_number", "competency_units",
-        "area_of_study", "path_order", "suggested_term"))
+        "area_of_study", "path_order", "suggested_term"), "program_guide")
     labels = _course_labels(wh).withColumnRenamed("course_code", "course_number")
     out = (joined.join(guide, ["program_code", "program_version", "course_number"], "inner")
            .join(labels, ["course_number"], "inner"))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import as_moment, day_of, moment, month_of_term
-from campuslens.operators.joins import bounded_broadcast
 from campuslens.sources.warehouse import Warehouse
 
 ACTIVE_ROSTER_COLUMNS = [
@@ -79,8 +78,8 @@ def _roster(wh: Warehouse, assigned: DataFrame, students: DataFrame, with_launch
     # Curriculum tables are fixed-size dimensions: broadcast them once their
     # size has been checked, so the large sides are shuffled only for the
     # student join.
-    assessments = bounded_broadcast(assessments)
-    catalog = bounded_broadcast(program_catalog(wh))
+    assessments = wh.dimension(assessments, "course_version")
+    catalog = wh.dimension(program_catalog(wh), "program_guide")
     return (assigned
             .join(students, ["student_pidm", "program_code", "term_code"], "inner")
             .join(assessments, ["course_number", "course_version"], "inner")

@@ -57,23 +57,34 @@ def unit_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     with pairs the flag is 1 if n_complete summed over all pairs is above 0;
     a roster term without any pair adds a 0.  Activity in one term therefore
     also counts for the student's other terms of the course.
+
+    Engagement is first reduced to one row per student, course and day, which
+    bounds every join key by the number of calendar days however hot a
+    course is.  The term join is partitioned on (student, course), and both
+    follow-up aggregations group by supersets of that key, so they run
+    without another shuffle.
     """
     # Roster rows per term: each pair counts once per roster row.
     terms = roster.groupBy(*TERM).agg(F.count(F.lit(1)).alias("roster_rows"))
     days = units_by_day(wh)
-    pairs = days.join(
-        terms,
+    joined = terms.join(
+        days,
         (days.student_pidm == terms.student_pidm) & (days.course_number == terms.course_number)
         & days.calendar_date.between(terms.term_start_date, terms.term_end_date),
-        "inner",
-    ).select(terms.student_pidm, terms.course_number, terms.term_start_date,
-             terms.term_end_date, (days.units * terms.roster_rows).alias("units"))
-    paired_terms = pairs.select(*TERM).distinct()
-    summed = (pairs.groupBy(*SC).agg(F.sum("units").alias("units"))
-              .select(*SC, F.when(F.col("units") > 0, 1).otherwise(0).alias("unit_atmpt")))
-    unpaired = (terms.join(paired_terms, TERM, "left_anti")
-                .select(*SC, F.lit(0).alias("unit_atmpt")))
-    return summed.unionByName(unpaired).distinct()
+        "left",
+    ).select(*[terms[c] for c in TERM], terms.roster_rows, days.calendar_date,
+             (days.units * terms.roster_rows).alias("units"))
+    per_term = joined.groupBy(*TERM).agg(
+        F.count("calendar_date").alias("pairs"), F.sum("units").alias("units"))
+    per_course = per_term.groupBy(*SC).agg(
+        F.sum("units").alias("units"),
+        F.max((F.col("pairs") > 0).cast("int")).alias("any_paired"),
+        F.max((F.col("pairs") == 0).cast("int")).alias("any_unpaired"))
+    flags = F.array(
+        F.when(F.col("any_paired") == 1, F.when(F.col("units") > 0, 1).otherwise(0)),
+        F.when(F.col("any_unpaired") == 1, F.lit(0)))
+    present = F.array_distinct(F.filter(flags, lambda x: x.isNotNull()))
+    return per_course.select(*SC, F.explode(present).alias("unit_atmpt"))
 
 
 def preassessment_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
@@ -135,18 +146,15 @@ def unit_days_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     """
     terms = roster.select(*TERM).distinct()
     days = units_by_day(wh)
-    pairs = days.join(
-        terms,
+    joined = terms.join(
+        days,
         (days.student_pidm == terms.student_pidm) & (days.course_number == terms.course_number)
         & days.calendar_date.between(terms.term_start_date, terms.term_end_date),
-        "inner",
-    ).select(terms.student_pidm, terms.course_number, terms.term_start_date,
-             terms.term_end_date,
-             F.when(days.units > 0, 1).otherwise(0).alias("unit_atmpt"))
-    flags = pairs.distinct()
-    unpaired = terms.join(flags.select(*TERM).distinct(), TERM, "left_anti") \
-        .withColumn("unit_atmpt", F.lit(0))
-    return flags.unionByName(unpaired)
+        "left",
+    ).select(*[terms[c] for c in TERM],
+             F.when(days.calendar_date.isNull(), 0).when(days.units > 0, 1).otherwise(0)
+             .alias("unit_atmpt"))
+    return joined.distinct()
 
 
 def preassessment_in_term(roster: DataFrame, wh: Warehouse) -> DataFrame:

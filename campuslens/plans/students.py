@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.rules import (
     as_moment, collapse_marital_status, moment, prev_month_end, safe_ratio, term_month)
-from campuslens.operators.joins import bounded_broadcast
 from campuslens.plans.roster import program_catalog
 from campuslens.sources.warehouse import Warehouse
 
@@ -37,7 +36,7 @@ ACTIVE_STUDENT_COLUMNS = [
 def _months_in_window(wh: Warehouse, since, as_of, keep) -> DataFrame:
     rows = wh.student_month.filter(
         as_moment("month_end_date").between(moment(since), moment(as_of)) & keep)
-    catalog = bounded_broadcast(program_catalog(wh))
+    catalog = wh.dimension(program_catalog(wh), "program_guide")
     return rows.join(catalog, ["program_code", "term_code_ctlg"], "inner") \
         .withColumn("prev_month_end", F.col("month_end_date"))
 
@@ -146,7 +145,7 @@ def active_students(wh: Warehouse, as_of) -> DataFrame:
     rows = wh.student_month.filter(
         (F.col("active") == 1) & (as_moment("term_end_date") > now)
         & (as_moment("month_end_date") > now))
-    catalog = bounded_broadcast(program_catalog(wh))
+    catalog = wh.dimension(program_catalog(wh), "program_guide")
     joined = rows.join(catalog, ["program_code", "term_code_ctlg"], "inner")
     return joined.select(
         prev_month_end(as_of).alias("prev_month_end"), "college_code", "level_code",

@@ -37,6 +37,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.layout = layout
         self._tables: dict[str, DataFrame] = {}
+        self._row_counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
@@ -50,6 +51,22 @@ class Warehouse:
             self._tables[name] = blanks_to_null(raw)
         return self._tables[name]
 
+    def row_count(self, name: str) -> int:
+        """Rows of source table ``name``, counted once per Warehouse.
+
+        Used to prove that a dimension table is small enough to broadcast;
+        Parquet answers the count from its footers without reading columns.
+        """
+        if name not in self._row_counts:
+            self._row_counts[name] = self.table(name).count()
+        return self._row_counts[name]
+
+    def dimension(self, df: DataFrame, source: str) -> DataFrame:
+        """``df``, derived from dimension table ``source``, marked for broadcast if small."""
+        from campuslens.operators.joins import broadcast_within
+
+        return broadcast_within(df, self.row_count(source))
+
     def raw(self, name: str) -> DataFrame:
         """Source table ``name`` as stored: declared schema, empty strings kept."""
         return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
@@ -65,10 +82,15 @@ class FrameSource(Warehouse):
 
     def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
         super().__init__(spark, "")
+        self._raw: dict[str, DataFrame] = {}
         for name, df in frames.items():
             want = schema_of(name)
             cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in want.fields]
-            self._tables[name] = blanks_to_null(df.select(cols))
+            self._raw[name] = df.select(cols)
+            self._tables[name] = blanks_to_null(self._raw[name])
+
+    def raw(self, name: str) -> DataFrame:
+        return self._raw[name]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
