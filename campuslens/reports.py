@@ -339,3 +339,116 @@ def duplicate_activity_audit(spark, source_dir) -> DataFrame:
 def approx_active_students_by_college(spark, source_dir) -> DataFrame:
     """Approximate distinct active students per month end and college."""
     return students.approx_active_students_by_college(_wh(spark, source_dir))
+
+
+# Jobs -------------------------------------------------------------------
+# Each job writes its tables under ``out``; without one, a fresh folder in the
+# session's shared checkpoint folder is used.
+
+def _out(spark, out, name):
+    from campuslens.sources.sinks import run_folder
+
+    return out or run_folder(spark, name)
+
+
+def daily_course_refresh(spark, source_dir, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    """Daily job: status table, then the course summary table; returns the summary."""
+    from campuslens.jobs import courses as course_jobs
+
+    return course_jobs.daily_course_refresh(_wh(spark, source_dir), as_of, _out(spark, out, "daily"))
+
+
+def daily_detail_refresh(spark, source_dir, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    """Rewritten daily job: activity-day statuses and student detail as new tables."""
+    from campuslens.jobs import courses as course_jobs
+
+    return course_jobs.daily_detail_refresh(_wh(spark, source_dir), as_of, _out(spark, out, "detail"))
+
+
+def weekly_course_refresh(spark, source_dir, as_of=DEFAULT_AS_OF, prev_as_of=DEFAULT_EARLIER,
+                          out=None) -> DataFrame:
+    """Weekly job: archive the summary of ``prev_as_of``, rebuild the roster; returns the archive."""
+    from campuslens.jobs import courses as course_jobs
+
+    result = course_jobs.weekly_course_refresh(_wh(spark, source_dir), as_of, prev_as_of,
+                                               _out(spark, out, "weekly"))
+    if "archived" in result:
+        return result["archived"]
+    return spark.createDataFrame([], courses.weekly_course_snapshot(_wh(spark, source_dir), as_of).schema)
+
+
+def weekly_archive_rerun(spark, source_dir, as_of=DEFAULT_AS_OF, prev_as_of=DEFAULT_EARLIER,
+                         out=None) -> DataFrame:
+    """The weekly job run twice with the same parameters: history holds one copy of the run."""
+    from campuslens.jobs import courses as course_jobs
+
+    folder = _out(spark, out, "weekly")
+    wh = _wh(spark, source_dir)
+    course_jobs.weekly_course_refresh(wh, as_of, prev_as_of, folder)
+    return course_jobs.weekly_course_refresh(wh, as_of, prev_as_of, folder)["archived"]
+
+
+def monthly_course_refresh(spark, source_dir, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    """Monthly course job: closed-term roster and status tables, outcomes appended to history."""
+    from campuslens.jobs import courses as course_jobs
+
+    return course_jobs.monthly_course_refresh(_wh(spark, source_dir), since, as_of,
+                                              _out(spark, out, "monthly-course"))["outcomes"]
+
+
+def monthly_student_refresh(spark, source_dir, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    """Monthly student job: snapshot, staging tables and program measures appended to history."""
+    from campuslens.jobs import programs as program_jobs
+
+    return program_jobs.monthly_student_refresh(_wh(spark, source_dir), since, as_of,
+                                                _out(spark, out, "monthly-student"))["kpis"]
+
+
+def monthly_kpi_rerun(spark, source_dir, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    """The monthly student job rerun in replace mode: each month end appears once in history."""
+    from campuslens.jobs import programs as program_jobs
+
+    folder = _out(spark, out, "monthly-student")
+    wh = _wh(spark, source_dir)
+    program_jobs.monthly_student_refresh(wh, since, as_of, folder)
+    program_jobs.monthly_student_refresh(wh, since, as_of, folder, replace_periods=True)
+    return program_jobs.program_history_in_window(wh, since, as_of, folder)
+
+
+def monthly_targets_refresh(spark, source_dir, as_of=DEFAULT_AS_OF,
+                            categories=targets.DEFAULT_CATEGORIES, out=None) -> DataFrame:
+    """Monthly targets job: college targets and program goals tables."""
+    from campuslens.jobs import programs as program_jobs
+
+    return program_jobs.monthly_targets_refresh(_wh(spark, source_dir), as_of,
+                                                _out(spark, out, "targets"), categories)
+
+
+def monthly_tickets_refresh(spark, source_dir, feedback_prefix=tickets.DEFAULT_FEEDBACK_PREFIX,
+                            issue_prefix=tickets.DEFAULT_ISSUE_PREFIX, out=None) -> DataFrame:
+    """Monthly tickets job: the merged ticket table."""
+    from campuslens.jobs import programs as program_jobs
+
+    return program_jobs.monthly_tickets_refresh(_wh(spark, source_dir), _out(spark, out, "tickets"),
+                                                feedback_prefix, issue_prefix)
+
+
+def dictionary_comment_fill(spark, source_dir, sources=("student_month",), out=None) -> DataFrame:
+    """Dictionary job: candidates, conflict review list and documented source tables."""
+    from campuslens.jobs import programs as program_jobs
+
+    return program_jobs.dictionary_comment_fill(_wh(spark, source_dir), _out(spark, out, "dictionary"),
+                                                sources)
+
+
+def documented_table_write(spark, source_dir, table="student_month", out=None) -> DataFrame:
+    """Write a source table with its unambiguous catalog comments; returns the comments."""
+    from campuslens.jobs import programs as program_jobs
+
+    return program_jobs.documented_table_write(_wh(spark, source_dir), table,
+                                               _out(spark, out, "documented"))
+
+
+def enrollment_features(spark, source_dir) -> DataFrame:
+    """Feature job: fit the indexes on the training set and emit label and features."""
+    return features.enrollment_features(_wh(spark, source_dir))
