@@ -18,8 +18,12 @@ def _link(prefix: str, ident) -> F.Column:
     return F.concat(F.lit(prefix), F.coalesce(ident, F.lit("")))
 
 
-def feedback_tickets(feedback: DataFrame, prefix: str = DEFAULT_FEEDBACK_PREFIX) -> DataFrame:
-    """Feedback cases raised by program development about a course."""
+def feedback_tickets(feedback: DataFrame, prefix: str = DEFAULT_FEEDBACK_PREFIX,
+                     keep=()) -> DataFrame:
+    """Feedback cases raised by program development about a course.
+
+    ``keep`` names extra input columns carried through unchanged.
+    """
     rows = feedback.filter((F.col("submitterrole__c") == "Program Development")
                            & F.col("coursename__c").isNotNull())
     return rows.select(
@@ -27,17 +31,19 @@ def feedback_tickets(feedback: DataFrame, prefix: str = DEFAULT_FEEDBACK_PREFIX)
         F.col("name").alias("ticket_name"), F.to_date("dateclosed__c").alias("end_date"),
         F.col("status__c").alias("status"), F.col("queue__c").alias("assigned_to"),
         F.col("type__c").alias("type"), F.col("subtype__c").alias("subtype"),
-        F.col("college__c").alias("pdev_team"), F.col("coursename__c").alias("course_number"))
+        F.col("college__c").alias("pdev_team"), F.col("coursename__c").alias("course_number"),
+        *keep)
 
 
-def issue_tickets(issues: DataFrame, prefix: str = DEFAULT_ISSUE_PREFIX) -> DataFrame:
-    """Every course development issue."""
+def issue_tickets(issues: DataFrame, prefix: str = DEFAULT_ISSUE_PREFIX, keep=()) -> DataFrame:
+    """Every course development issue; ``keep`` as in :func:`feedback_tickets`."""
     return issues.select(
         F.lit("JIRA").alias("tool"), _link(prefix, F.col("key")).alias("ticket_link"),
         F.col("key").alias("ticket_name"), F.to_date("full_release").alias("end_date"),
         "status", F.col("assignee").alias("assigned_to"),
         F.col("dev_project_type").alias("type"), F.lit(None).cast("string").alias("subtype"),
-        F.col("college").alias("pdev_team"), F.col("course_code").alias("course_number"))
+        F.col("college").alias("pdev_team"), F.col("course_code").alias("course_number"),
+        *keep)
 
 
 def unified_tickets(wh: Warehouse, feedback_prefix: str = DEFAULT_FEEDBACK_PREFIX,

@@ -452,3 +452,36 @@ def documented_table_write(spark, source_dir, table="student_month", out=None) -
 def enrollment_features(spark, source_dir) -> DataFrame:
     """Feature job: fit the indexes on the training set and emit label and features."""
     return features.enrollment_features(_wh(spark, source_dir))
+
+
+# Streams ----------------------------------------------------------------
+# ``source_dir`` is read as a landing folder: every <table>*.parquet file in
+# it is a batch of the feed.
+
+def engagement_stream_units(spark, source_dir, out=None) -> DataFrame:
+    """Streaming running unit totals per student, course and day."""
+    from campuslens.streaming import jobs as stream_jobs
+
+    return stream_jobs.engagement_stream_units(spark, source_dir, _out(spark, out, "unit-stream"))
+
+
+def task_stream_returns(spark, source_dir, out=None) -> DataFrame:
+    """Streaming returned-task counts per student and assessment."""
+    from campuslens.streaming import jobs as stream_jobs
+
+    return stream_jobs.task_stream_returns(spark, source_dir, _out(spark, out, "task-stream"))
+
+
+def ticket_stream_current(spark, source_dir, out=None) -> DataFrame:
+    """Streaming current ticket table from both feeds."""
+    from campuslens.streaming import jobs as stream_jobs
+
+    return stream_jobs.ticket_stream_current(spark, source_dir, _out(spark, out, "ticket-stream"))
+
+
+def activity_stream_status(spark, source_dir, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    """Streaming enrolment statuses kept current as activity arrives."""
+    from campuslens.streaming import jobs as stream_jobs
+
+    return stream_jobs.activity_stream_status(_wh(spark, source_dir), source_dir, as_of,
+                                              _out(spark, out, "status-stream"))
