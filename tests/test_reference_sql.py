@@ -6,7 +6,11 @@ from campuslens import reports
 from campuslens.plans.reference_sql import available
 from tests.oracle import compare
 
-NAMES = [n for n in available() if hasattr(reports, n)]
+import inspect
+
+# Reports only; jobs and streams that write tables have their own tests.
+NAMES = [n for n in available()
+         if hasattr(reports, n) and "out" not in inspect.signature(getattr(reports, n)).parameters]
 
 
 @pytest.mark.parametrize("name", NAMES)
