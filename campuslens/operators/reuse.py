@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,13 +33,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it from there.
+    """Write ``df`` once as a Parquet table in the checkpoint folder and read it back.
 
-    Used where one intermediate (such as the status table) feeds several
-    branches of a report, so it is computed once instead of per branch, and
-    its lineage is cut so a lost executor does not recompute it.  Without a
+    Used where one intermediate (such as the roster or the status table)
+    feeds several branches of a report: it is computed once instead of per
+    branch, its lineage is cut so a lost executor does not recompute it, and
+    the planner sees its real size.  A written table is computed in one pass,
+    where ``checkpoint()`` would compute it twice without caching.  Without a
     checkpoint folder the plan stays lazy and correct.
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    base = checkpoint_dir(df.sparkSession)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = os.path.join(base, f"materialized-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

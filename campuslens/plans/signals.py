@@ -26,20 +26,23 @@ def assessment_signal(wh: Warehouse, category: str | None = "Assessment") -> Dat
     flag.  Only rows whose category equals ``category`` exactly are used, or
     every row when it is None.
     """
-    rows = wh.assessment_result
-    if category is not None:
-        rows = rows.filter(F.col("assessment_category") == category)
-    return rows.groupBy("student_pidm", "term_code", "course_number").agg(
-        F.max(F.col("assessment_pass") + F.col("assessment_fail")).alias("oa_atmpt"),
-        F.max("course_completion").alias("completed"),
-    )
+    def build():
+        rows = wh.assessment_result
+        if category is not None:
+            rows = rows.filter(F.col("assessment_category") == category)
+        return rows.groupBy("student_pidm", "term_code", "course_number").agg(
+            F.max(F.col("assessment_pass") + F.col("assessment_fail")).alias("oa_atmpt"),
+            F.max("course_completion").alias("completed"),
+        )
+
+    return wh.shared(f"assessment_signal:{category}", build)
 
 
 def units_by_day(wh: Warehouse) -> DataFrame:
     """Units completed per student, course and day (NULL if all NULL)."""
-    return (wh.engagement
-            .groupBy("student_pidm", "course_number", "calendar_date")
-            .agg(F.sum("n_complete").alias("units")))
+    return wh.shared("units_by_day", lambda: (
+        wh.engagement.groupBy("student_pidm", "course_number", "calendar_date")
+        .agg(F.sum("n_complete").alias("units"))))
 
 
 def _in_term(day_col: str, point_is_timestamp: bool = False):
@@ -100,9 +103,9 @@ def preassessment_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     pre = (roster.filter(F.col("assessment_sub_type").startswith("Pre"))
            .select("student_pidm", "course_number", "assessment_code", "term_start_date")
            .distinct())
-    latest = (wh.objective_attempt
-              .groupBy("student_pidm", "assessment_code")
-              .agg(F.max("assess_date").alias("last_attempt")))
+    latest = wh.shared("latest_attempt", lambda: (
+        wh.objective_attempt.groupBy("student_pidm", "assessment_code")
+        .agg(F.max("assess_date").alias("last_attempt"))))
     flagged = pre.join(latest, ["student_pidm", "assessment_code"], "left")
     return flagged.select(
         *SC,
@@ -113,8 +116,9 @@ def preassessment_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
 
 def returned_tasks(wh: Warehouse) -> DataFrame:
     """Distinct returned performance-task submissions (returned counter = 1)."""
-    return (wh.task_submission.filter(F.col("task_returned_counter") == 1)
-            .select("student_pidm", "assessment_code", "task_submit_date").distinct())
+    return wh.shared("returned_tasks", lambda: (
+        wh.task_submission.filter(F.col("task_returned_counter") == 1)
+        .select("student_pidm", "assessment_code", "task_submit_date").distinct()))
 
 
 def task_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import classify_status, moment, week_of_month
+from campuslens.operators.reuse import materialize
 from campuslens.plans import roster as rosters
 from campuslens.plans import signals
 from campuslens.sources.warehouse import Warehouse
@@ -45,6 +46,9 @@ ENROLMENT_KEY = [
 
 
 def _with_signals(roster: DataFrame, enrolment_cols, wh: Warehouse, category) -> DataFrame:
+    # Enrolments are distinct and every signal holds one row per key (or per
+    # key and flag value), so the joined rows are distinct without another
+    # shuffle.
     enrolments = roster.select(enrolment_cols).distinct()
     oa = signals.assessment_signal(wh, category)
     units = signals.unit_signal(roster, wh)
@@ -63,10 +67,8 @@ def status_of_roster(roster: DataFrame, wh: Warehouse, as_of) -> DataFrame:
     """Daily status rows of an active-roster-shaped DataFrame at ``as_of``."""
     rows = _with_signals(roster, DAILY_ENROLMENT, wh, "Assessment")
     rows = rows.withColumnRenamed("course_number", "course_code")
-    body = [c for c in DAILY_STATUS_COLUMNS if c not in ("date_run", "week_of_month")]
-    return (rows.select(body).distinct()
-            .select(moment(as_of).alias("date_run"), week_of_month(as_of).alias("week_of_month"),
-                    *body))
+    return rows.select(moment(as_of).alias("date_run"), week_of_month(as_of).alias("week_of_month"),
+                       *[c for c in DAILY_STATUS_COLUMNS if c not in ("date_run", "week_of_month")])
 
 
 def daily_status(wh: Warehouse, as_of, roster: DataFrame | None = None) -> DataFrame:
@@ -76,7 +78,7 @@ def daily_status(wh: Warehouse, as_of, roster: DataFrame | None = None) -> DataF
     may pass the roster table written by the weekly run instead.
     """
     if roster is None:
-        roster = rosters.active_roster(wh, as_of)
+        roster = materialize(rosters.active_roster(wh, as_of))
     return status_of_roster(roster, wh, as_of)
 
 
@@ -87,9 +89,9 @@ def closed_term_status(wh: Warehouse, since, as_of, roster: DataFrame | None = N
     category count.
     """
     if roster is None:
-        roster = rosters.closed_term_roster(wh, since, as_of)
+        roster = materialize(rosters.closed_term_roster(wh, since, as_of))
     rows = _with_signals(roster, CLOSED_ENROLMENT, wh, None)
-    return rows.select(CLOSED_STATUS_COLUMNS).distinct()
+    return rows.select(CLOSED_STATUS_COLUMNS)
 
 
 def daily_status_one_per_enrolment(wh: Warehouse, as_of, roster: DataFrame | None = None) -> DataFrame:
@@ -99,7 +101,7 @@ def daily_status_one_per_enrolment(wh: Warehouse, as_of, roster: DataFrame | Non
     seen for the student and course, so an enrolment cannot carry two statuses.
     """
     if roster is None:
-        roster = rosters.active_roster(wh, as_of)
+        roster = materialize(rosters.active_roster(wh, as_of))
     enrolments = roster.select(DAILY_ENROLMENT).distinct()
     oa = signals.assessment_signal(wh, "Assessment")
     units = signals.unit_signal(roster, wh).groupBy(*signals.SC).agg(F.max("unit_atmpt").alias("unit_atmpt"))
@@ -129,7 +131,7 @@ def daily_status_by_activity_day(wh: Warehouse, as_of, roster: DataFrame | None
     Results differ from :func:`daily_status` by design.
     """
     if roster is None:
-        roster = rosters.active_roster(wh, as_of)
+        roster = materialize(rosters.active_roster(wh, as_of))
     oa = signals.assessment_signal(wh, "Assessment")
     unit_days = signals.unit_days_signal(roster, wh)
     pre = signals.preassessment_in_term(roster, wh)

@@ -38,6 +38,10 @@ class Warehouse:
         self.layout = layout
         self._tables: dict[str, DataFrame] = {}
         self._row_counts: dict[str, int] = {}
+        self._shared: dict[str, DataFrame] = {}
+        # When set, moment-independent intermediates (activity aggregates) are
+        # written once and reused by every reporting moment of a run.
+        self.share_intermediates = False
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
@@ -67,6 +71,16 @@ class Warehouse:
 
         return broadcast_within(df, self.row_count(source))
 
+    def shared(self, key: str, build) -> DataFrame:
+        """``build()``, written once per Warehouse when intermediates are shared."""
+        if not self.share_intermediates:
+            return build()
+        if key not in self._shared:
+            from campuslens.operators.reuse import materialize
+
+            self._shared[key] = materialize(build())
+        return self._shared[key]
+
     def raw(self, name: str) -> DataFrame:
         """Source table ``name`` as stored: declared schema, empty strings kept."""
         return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
