@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import moment, recode_team, safe_ratio, week_of_month
+from campuslens.operators.aggregates import approx_distinct_count
 from campuslens.operators.grid import observed_grid
 from campuslens.operators.reuse import materialize
 from campuslens.plans import roster as rosters
@@ -87,16 +88,16 @@ def daily_course_summary(wh: Warehouse, as_of, status: DataFrame | None = None)
 
 def daily_course_summary_approx(wh: Warehouse, as_of, status: DataFrame | None = None,
                                 relative_error: float = 0.01) -> DataFrame:
-    """:func:`daily_course_summary` with HyperLogLog distinct-student counts.
+    """:func:`daily_course_summary` with estimated distinct-student counts.
 
-    Rows and all other columns are exact; ``n`` is an estimate (a double)
-    within a few ``relative_error`` of the exact count, and zero-filled rows
-    stay exactly 0.  The estimate needs one aggregation instead of two.
+    Rows and all other columns are exact; ``n`` is a double estimated with
+    HyperLogLog (exact for small cohorts, see
+    :func:`campuslens.operators.aggregates.approx_distinct_count`), and
+    zero-filled rows stay exactly 0.
     """
     if status is None:
         status = materialize(statuses.daily_status(wh, as_of))
-    counts = status.groupBy(*COHORT, *VERSIONS).agg(
-        F.approx_count_distinct("student_pidm", relative_error).cast("double").alias("n"))
+    counts = approx_distinct_count(status, [*COHORT, *VERSIONS], "student_pidm", "n", relative_error)
     out = _summary_from_counts(wh, status, counts, as_of)
     return out.withColumn("n", F.col("n").cast("double"))
 

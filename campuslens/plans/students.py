@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from campuslens.functions.rules import (
     as_moment, collapse_marital_status, moment, prev_month_end, safe_ratio, term_month)
+from campuslens.operators.aggregates import approx_distinct_count
 from campuslens.plans.roster import program_catalog
 from campuslens.sources.warehouse import Warehouse
 
@@ -171,8 +172,7 @@ def kpi_totals(kpis: DataFrame, keys) -> DataFrame:
 
 
 def approx_active_students_by_college(wh: Warehouse, relative_error: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct active students per month end and college."""
-    return (wh.student_month.filter(F.col("active") == 1)
-            .groupBy("month_end_date", "college_code")
-            .agg(F.approx_count_distinct("student_pidm", relative_error).cast("double")
-                 .alias("n_active")))
+    """Estimated distinct active students per month end and college (exact for small groups)."""
+    return approx_distinct_count(wh.student_month.filter(F.col("active") == 1),
+                                 ["month_end_date", "college_code"], "student_pidm", "n_active",
+                                 relative_error)
