@@ -106,12 +106,17 @@ def preassessment_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     latest = wh.shared("latest_attempt", lambda: (
         wh.objective_attempt.groupBy("student_pidm", "assessment_code")
         .agg(F.max("assess_date").alias("last_attempt"))))
-    flagged = pre.join(latest, ["student_pidm", "assessment_code"], "left")
-    return flagged.select(
-        *SC,
-        F.when(F.col("last_attempt") >= F.col("term_start_date"), 1).otherwise(0)
-        .alias("preasmt_atmpt"),
-    ).distinct()
+    flagged = pre.join(latest, ["student_pidm", "assessment_code"], "left").select(
+        *SC, (F.col("last_attempt") >= F.col("term_start_date")).alias("hit"))
+    # One group per student and course keeps the result partitioned like the
+    # other signals, so joining them to the enrolments needs no reshuffle.
+    per_course = flagged.groupBy(*SC).agg(
+        F.max(F.coalesce("hit", F.lit(False)).cast("int")).alias("any_hit"),
+        F.min(F.coalesce("hit", F.lit(False)).cast("int")).alias("all_hit"))
+    values = F.array_distinct(F.filter(
+        F.array(F.when(F.col("any_hit") == 1, F.lit(1)), F.when(F.col("all_hit") == 0, F.lit(0))),
+        lambda x: x.isNotNull()))
+    return per_course.select(*SC, F.explode(values).alias("preasmt_atmpt"))
 
 
 def returned_tasks(wh: Warehouse) -> DataFrame:
@@ -138,7 +143,7 @@ def task_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
                                                     as_moment(perf.term_end_date)),
         "left_semi",
     )
-    return hit.select(*SC).distinct().withColumn("task_atmpt", F.lit(1))
+    return hit.groupBy(*SC).agg(F.lit(1).alias("task_atmpt"))
 
 
 def unit_days_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
