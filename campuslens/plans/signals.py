@@ -18,6 +18,28 @@ SC = ["student_pidm", "course_number"]
 TERM = ["student_pidm", "course_number", "term_start_date", "term_end_date"]
 
 
+def roster_span(roster: DataFrame):
+    """(earliest term start, latest term end) over a roster, or None if it is empty.
+
+    Activity outside this span can never pair with a roster term, so feeds
+    are filtered to it before they are aggregated; as literal bounds the
+    filters reach the Parquet scan and skip row groups and date partitions
+    of older history.
+    """
+    row = roster.agg(F.min("term_start_date").alias("lo"), F.max("term_end_date").alias("hi")).first()
+    return (row.lo, row.hi) if row is not None and row.lo is not None else None
+
+
+def _within(df: DataFrame, col: str, span, upper: bool = True) -> DataFrame:
+    if span is None:
+        return df.limit(0)
+    lo, hi = span
+    cond = F.col(col) >= F.lit(lo)
+    if upper:
+        cond = cond & (F.col(col) < F.date_add(F.lit(hi), 1))
+    return df.filter(cond)
+
+
 def assessment_signal(wh: Warehouse, category: str | None = "Assessment") -> DataFrame:
     """Objective-assessment attempt and completion per student, term and course.
 
@@ -38,8 +60,15 @@ def assessment_signal(wh: Warehouse, category: str | None = "Assessment") -> Dat
     return wh.shared(f"assessment_signal:{category}", build)
 
 
-def units_by_day(wh: Warehouse) -> DataFrame:
-    """Units completed per student, course and day (NULL if all NULL)."""
+def units_by_day(wh: Warehouse, span=None) -> DataFrame:
+    """Units completed per student, course and day (NULL if all NULL).
+
+    With ``span`` only days inside it are kept, before the aggregation.
+    """
+    if span is not None:
+        return (_within(wh.engagement, "calendar_date", span)
+                .groupBy("student_pidm", "course_number", "calendar_date")
+                .agg(F.sum("n_complete").alias("units")))
     return wh.shared("units_by_day", lambda: (
         wh.engagement.groupBy("student_pidm", "course_number", "calendar_date")
         .agg(F.sum("n_complete").alias("units"))))
@@ -52,7 +81,7 @@ def _in_term(day_col: str, point_is_timestamp: bool = False):
     return point.between(F.col("term_start_date"), F.col("term_end_date"))
 
 
-def unit_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
+def unit_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
     """Learning-unit flags per student and course, as the set of values seen.
 
     Roster rows pair with engagement rows of the same student and course dated
@@ -69,7 +98,7 @@ def unit_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     """
     # Roster rows per term: each pair counts once per roster row.
     terms = roster.groupBy(*TERM).agg(F.count(F.lit(1)).alias("roster_rows"))
-    days = units_by_day(wh)
+    days = units_by_day(wh, span)
     joined = terms.join(
         days,
         (days.student_pidm == terms.student_pidm) & (days.course_number == terms.course_number)
@@ -90,7 +119,7 @@ def unit_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     return per_course.select(*SC, F.explode(present).alias("unit_atmpt"))
 
 
-def preassessment_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
+def preassessment_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
     """Pre-assessment flags per student and course, as the set of values seen.
 
     A roster row whose assessment sub-type starts with ``Pre`` is attempted if
@@ -103,9 +132,15 @@ def preassessment_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     pre = (roster.filter(F.col("assessment_sub_type").startswith("Pre"))
            .select("student_pidm", "course_number", "assessment_code", "term_start_date")
            .distinct())
-    latest = wh.shared("latest_attempt", lambda: (
-        wh.objective_attempt.groupBy("student_pidm", "assessment_code")
-        .agg(F.max("assess_date").alias("last_attempt"))))
+    if span is not None:
+        # Only attempts on or after some term start can decide a flag.
+        latest = (_within(wh.objective_attempt, "assess_date", span, upper=False)
+                  .groupBy("student_pidm", "assessment_code")
+                  .agg(F.max("assess_date").alias("last_attempt")))
+    else:
+        latest = wh.shared("latest_attempt", lambda: (
+            wh.objective_attempt.groupBy("student_pidm", "assessment_code")
+            .agg(F.max("assess_date").alias("last_attempt"))))
     flagged = pre.join(latest, ["student_pidm", "assessment_code"], "left").select(
         *SC, (F.col("last_attempt") >= F.col("term_start_date")).alias("hit"))
     # One group per student and course keeps the result partitioned like the
@@ -119,14 +154,18 @@ def preassessment_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     return per_course.select(*SC, F.explode(values).alias("preasmt_atmpt"))
 
 
-def returned_tasks(wh: Warehouse) -> DataFrame:
+def returned_tasks(wh: Warehouse, span=None) -> DataFrame:
     """Distinct returned performance-task submissions (returned counter = 1)."""
+    if span is not None:
+        return (_within(wh.task_submission.filter(F.col("task_returned_counter") == 1),
+                        "task_submit_date", span)
+                .select("student_pidm", "assessment_code", "task_submit_date").distinct())
     return wh.shared("returned_tasks", lambda: (
         wh.task_submission.filter(F.col("task_returned_counter") == 1)
         .select("student_pidm", "assessment_code", "task_submit_date").distinct()))
 
 
-def task_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
+def task_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
     """Students and courses with a returned task submitted within the roster term.
 
     Term bounds are midnights, so a submission at 09:00 on the end date is
@@ -135,7 +174,7 @@ def task_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     perf = (roster.filter(F.col("assessment_type") == "Performance")
             .select("student_pidm", "course_number", "assessment_code",
                     "term_start_date", "term_end_date").distinct())
-    tasks = returned_tasks(wh)
+    tasks = returned_tasks(wh, span)
     hit = perf.join(
         tasks,
         (perf.student_pidm == tasks.student_pidm) & (perf.assessment_code == tasks.assessment_code)
@@ -146,7 +185,7 @@ def task_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     return hit.groupBy(*SC).agg(F.lit(1).alias("task_atmpt"))
 
 
-def unit_days_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
+def unit_days_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
     """Unit flags per roster term, judged day by day.
 
     For each day with engagement of the term's student and course inside the
@@ -154,7 +193,7 @@ def unit_days_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     gets 0.  Keyed by student, course and term dates.
     """
     terms = roster.select(*TERM).distinct()
-    days = units_by_day(wh)
+    days = units_by_day(wh, span)
     joined = terms.join(
         days,
         (days.student_pidm == terms.student_pidm) & (days.course_number == terms.course_number)
@@ -166,7 +205,7 @@ def unit_days_signal(roster: DataFrame, wh: Warehouse) -> DataFrame:
     return joined.distinct()
 
 
-def preassessment_in_term(roster: DataFrame, wh: Warehouse) -> DataFrame:
+def preassessment_in_term(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
     """Pre-assessment roster rows with an attempt dated within their term.
 
     Keyed by student, assessment and term dates; ``preasmt_atmpt`` is 1.
@@ -174,8 +213,8 @@ def preassessment_in_term(roster: DataFrame, wh: Warehouse) -> DataFrame:
     pre = (roster.filter(F.col("assessment_sub_type").startswith("Pre"))
            .select("student_pidm", "assessment_code", "term_start_date", "term_end_date")
            .distinct())
-    attempts = (wh.objective_attempt
-                .select("student_pidm", "assessment_code", "assess_date").distinct())
+    attempts = wh.objective_attempt if span is None else _within(wh.objective_attempt, "assess_date", span)
+    attempts = attempts.select("student_pidm", "assessment_code", "assess_date").distinct()
     hit = pre.join(
         attempts,
         (pre.student_pidm == attempts.student_pidm)

@@ -50,10 +50,11 @@ def _with_signals(roster: DataFrame, enrolment_cols, wh: Warehouse, category) ->
     # key and flag value), so the joined rows are distinct without another
     # shuffle.
     enrolments = roster.select(enrolment_cols).distinct()
+    span = signals.roster_span(roster)
     oa = signals.assessment_signal(wh, category)
-    units = signals.unit_signal(roster, wh)
-    pre = signals.preassessment_signal(roster, wh)
-    tasks = signals.task_signal(roster, wh)
+    units = signals.unit_signal(roster, wh, span)
+    pre = signals.preassessment_signal(roster, wh, span)
+    tasks = signals.task_signal(roster, wh, span)
     joined = (enrolments
               .join(oa, ["student_pidm", "term_code", "course_number"], "left")
               .join(units, signals.SC, "left")
@@ -103,11 +104,12 @@ def daily_status_one_per_enrolment(wh: Warehouse, as_of, roster: DataFrame | Non
     if roster is None:
         roster = materialize(rosters.active_roster(wh, as_of))
     enrolments = roster.select(DAILY_ENROLMENT).distinct()
+    span = signals.roster_span(roster)
     oa = signals.assessment_signal(wh, "Assessment")
-    units = signals.unit_signal(roster, wh).groupBy(*signals.SC).agg(F.max("unit_atmpt").alias("unit_atmpt"))
-    pre = signals.preassessment_signal(roster, wh).groupBy(*signals.SC).agg(
+    units = signals.unit_signal(roster, wh, span).groupBy(*signals.SC).agg(F.max("unit_atmpt").alias("unit_atmpt"))
+    pre = signals.preassessment_signal(roster, wh, span).groupBy(*signals.SC).agg(
         F.max("preasmt_atmpt").alias("preasmt_atmpt"))
-    tasks = signals.task_signal(roster, wh)
+    tasks = signals.task_signal(roster, wh, span)
     rows = (enrolments
             .join(oa, ["student_pidm", "term_code", "course_number"], "left")
             .join(units, signals.SC, "left")
@@ -132,10 +134,11 @@ def daily_status_by_activity_day(wh: Warehouse, as_of, roster: DataFrame | None
     """
     if roster is None:
         roster = materialize(rosters.active_roster(wh, as_of))
+    span = signals.roster_span(roster)
     oa = signals.assessment_signal(wh, "Assessment")
-    unit_days = signals.unit_days_signal(roster, wh)
-    pre = signals.preassessment_in_term(roster, wh)
-    tasks = signals.task_signal(roster, wh)
+    unit_days = signals.unit_days_signal(roster, wh, span)
+    pre = signals.preassessment_in_term(roster, wh, span)
+    tasks = signals.task_signal(roster, wh, span)
     rows = (roster
             .join(oa, ["student_pidm", "term_code", "course_number"], "left")
             .join(unit_days, signals.TERM, "left")
