@@ -1,4 +1,7 @@
-"""Small hand-built warehouses for edge-case tests."""
+"""Small hand-built warehouses for edge-case tests.
+
+Every student, course, ticket and catalog row here is made up for the tests.
+"""
 
 from __future__ import annotations
 
