@@ -1,28 +1,16 @@
-"""Join helpers: size-checked broadcast, range joins and null-safe keys."""
+"""Size-checked broadcast of join sides."""
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only after a count has proven it holds at most this many
-# rows; beyond it the join falls back to a shuffle join, which adaptive
-# execution may still turn into a broadcast once real sizes are known.
+# A side is broadcast only when a count proves it holds at most this many
+# rows; beyond it the join stays a shuffle join, which adaptive execution may
+# still turn into a broadcast once real sizes are known.
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once
-    the bound is exceeded, so it costs little even when the side is large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def broadcast_within(df: DataFrame, source_rows: int,
                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` when it derives from a table of ``source_rows`` rows.
@@ -31,18 +19,3 @@ def broadcast_within(df: DataFrame, source_rows: int,
     table, so the table's row count bounds the broadcast side.
     """
     return F.broadcast(df) if source_rows <= max_rows else df
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
-    """Join condition equating ``keys`` with NULL equal to NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def keys_on(left: DataFrame, right: DataFrame, keys) -> Column:
-    """Join condition equating ``keys`` (NULL never matches)."""
-    return reduce(lambda a, b: a & b, [left[k] == right[k] for k in keys])
-
-
-def select_joined(left: DataFrame, right: DataFrame, left_cols, right_cols) -> list[Column]:
-    """Projection list after a join written with explicit conditions."""
-    return [left[c] for c in left_cols] + [right[c] for c in right_cols]
