@@ -309,6 +309,11 @@ def assemble_features(spark, source_dir) -> DataFrame:
     return features.enrollment_features(_wh(spark, source_dir))
 
 
+def enrollment_label_model(spark, source_dir) -> DataFrame:
+    """Held-out predictions of a classifier trained on the enrolment features."""
+    return features.enrollment_label_model(_wh(spark, source_dir))
+
+
 # Activity feeds ---------------------------------------------------------
 
 def student_activity_timeline(spark, source_dir) -> DataFrame:
