@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.functions.rules import as_moment, day_of, moment, month_of_term
+from campuslens.functions.rules import as_moment, moment, month_of_term
 from campuslens.sources.warehouse import Warehouse
 
 ACTIVE_ROSTER_COLUMNS = [
@@ -115,7 +115,3 @@ def closed_term_roster(wh: Warehouse, since, as_of) -> DataFrame:
     roster = _roster(wh, assigned, students, with_launch=False)
     return roster.select(CLOSED_ROSTER_COLUMNS).distinct()
 
-
-def reporting_day(as_of):
-    """Calendar day of a reporting moment, as a Column."""
-    return day_of(as_of)

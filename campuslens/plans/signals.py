@@ -74,13 +74,6 @@ def units_by_day(wh: Warehouse, span=None) -> DataFrame:
         .agg(F.sum("n_complete").alias("units"))))
 
 
-def _in_term(day_col: str, point_is_timestamp: bool = False):
-    point = as_moment(day_col) if point_is_timestamp else F.col(day_col)
-    if point_is_timestamp:
-        return point.between(as_moment("term_start_date"), as_moment("term_end_date"))
-    return point.between(F.col("term_start_date"), F.col("term_end_date"))
-
-
 def unit_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
     """Learning-unit flags per student and course, as the set of values seen.
 

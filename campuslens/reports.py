@@ -331,9 +331,12 @@ def out_of_term_activity(spark, source_dir) -> DataFrame:
     return activity.out_of_term_activity(_wh(spark, source_dir))
 
 
-def source_quarantine(spark, source_dir) -> DataFrame:
-    """Rows and quarantined rows per activity feed."""
-    return activity.source_quarantine(_wh(spark, source_dir))
+def source_quarantine(spark, source_dir, out=None) -> DataFrame:
+    """Feed check: writes quarantined rows to a side table; returns rows and quarantined per feed."""
+    from campuslens.jobs import feeds
+
+    counts, _accepted = feeds.quarantine_feeds(_wh(spark, source_dir), _out(spark, out, "quarantine"))
+    return counts
 
 
 def duplicate_activity_audit(spark, source_dir) -> DataFrame:

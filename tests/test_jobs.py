@@ -102,3 +102,31 @@ def test_monthly_course_refresh_appends_outcomes(spark, sf001, scratch_dir):
     assert history.count() == out["outcomes"].count() > 0
     assert out["status_rows"].agg(F.sum("n")).collect()[0][0] == \
         spark.read.parquet(os.path.join(scratch_dir, "closed_term_status")).count()
+
+
+def test_quarantine_sets_aside_rows_missing_a_match_value(spark, scratch_dir):
+    from campuslens.jobs import feeds
+    from tests.builders import D, warehouse
+
+    # Made-up activity rows: two complete, one without a date, one with a blank course.
+    eng = [dict(student_pidm=1, course_number="C1", calendar_date=D(2017, 9, 1), n_complete=1),
+           dict(student_pidm=1, course_number="C1", calendar_date=D(2017, 9, 2), n_complete=0),
+           dict(student_pidm=2, course_number="C1", calendar_date=None, n_complete=3),
+           dict(student_pidm=3, course_number="", calendar_date=D(2017, 9, 3), n_complete=2)]
+    wh = warehouse(spark, engagement=eng)
+    counts, accepted = feeds.quarantine_feeds(wh, scratch_dir)
+    by_table = {r.table_name: (r.n_rows, r.n_quarantined) for r in counts.collect()}
+    assert by_table["engagement"] == (4, 2)
+    side = spark.read.parquet(os.path.join(scratch_dir, "quarantine", "engagement"))
+    assert sorted(r.student_pidm for r in side.collect()) == [2, 3]
+    assert set(side.columns) >= {"table_name", "student_pidm", "course_number"}
+    assert accepted["engagement"].count() == 2
+
+
+def test_quarantine_counts_match_reference_sql(spark, sf001, scratch_dir):
+    from campuslens import reports
+    from tests.oracle import compare
+
+    ok, message = compare(reports.source_quarantine(spark, sf001, out=scratch_dir), sf001,
+                          "source_quarantine")
+    assert ok, message
