@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 STATUSES = ("completed", "attempted", "engaged", "dormant")
 
 
+def moment_text(value) -> str:
+    """A reporting moment as ISO text ``YYYY-MM-DD HH:MM:SS[.ffffff]``, which sorts in time order."""
+    if isinstance(value, _dt.datetime):
+        return value.replace(tzinfo=None).isoformat(sep=" ")
+    if isinstance(value, _dt.date):
+        return value.isoformat() + " 00:00:00"
+    text = str(value).strip()
+    return text + " 00:00:00" if len(text) == 10 else text
+
+
 def moment(value) -> Column:
     """A reporting moment as a ``timestamp_ntz`` literal.
 
@@ -24,15 +34,7 @@ def moment(value) -> Column:
     """
     if isinstance(value, Column):
         return value.cast("timestamp_ntz")
-    if isinstance(value, _dt.datetime):
-        text = value.replace(tzinfo=None).isoformat(sep=" ")
-    elif isinstance(value, _dt.date):
-        text = value.isoformat() + " 00:00:00"
-    else:
-        text = str(value).strip()
-        if len(text) == 10:
-            text += " 00:00:00"
-    return F.lit(text).cast("timestamp_ntz")
+    return F.lit(moment_text(value)).cast("timestamp_ntz")
 
 
 def day_of(value) -> Column:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.functions.rules import moment, recode_team, safe_ratio, week_of_month
+from campuslens.functions.rules import moment, moment_text, recode_team, safe_ratio, week_of_month
 from campuslens.operators.aggregates import approx_distinct_count
 from campuslens.operators.grid import observed_grid
 from campuslens.operators.reuse import materialize
@@ -210,21 +210,31 @@ def dormant_student_outreach(wh: Warehouse, as_of, status: DataFrame | None = No
             .select(key))
 
 
+def _rosters(wh: Warehouse, moments) -> dict:
+    """Active rosters of several moments from one roster join, written once."""
+    base = materialize(rosters.active_roster_base(wh, min(moments, key=moment_text)))
+    return {t: rosters.active_roster_at(base, t) for t in moments}
+
+
 def status_history_backfill(wh: Warehouse, moments) -> DataFrame:
     """The weekly snapshot rebuilt for each past reporting moment, as one table.
 
     Each moment is computed from the tables as given; its rows carry that
-    moment as ``date_run``.  Moment-independent work, such as units per day,
-    is shared between the per-moment plans by exchange reuse.
+    moment as ``date_run``.  The rosters of all moments come from one
+    roster join.
     """
-    parts = [weekly_course_snapshot(wh, t) for t in moments]
+    parts = []
+    for t, roster in _rosters(wh, moments).items():
+        status = materialize(statuses.daily_status(wh, t, roster=roster))
+        parts.append(weekly_course_snapshot(wh, t, summary=daily_course_summary(wh, t, status=status)))
     return reduce(DataFrame.unionByName, parts)
 
 
 def course_status_trend(wh: Warehouse, moments) -> DataFrame:
     """Distinct students per course and status at each reporting moment."""
-    parts = [statuses.daily_status(wh, t).groupBy("date_run", "course_code", "status")
-             .agg(F.countDistinct("student_pidm").alias("n_students")) for t in moments]
+    parts = [statuses.daily_status(wh, t, roster=roster).groupBy("date_run", "course_code", "status")
+             .agg(F.countDistinct("student_pidm").alias("n_students"))
+             for t, roster in _rosters(wh, moments).items()]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -242,9 +252,10 @@ def status_transitions(wh: Warehouse, earlier, later) -> DataFrame:
     program, term, course and term start; unchanged statuses are included.
     """
     key = ["student_pidm", "program_code", "term_code", "course_code", "term_start_date"]
-    a = statuses.daily_status_one_per_enrolment(wh, earlier).select(
+    roster = _rosters(wh, [earlier, later])
+    a = statuses.daily_status_one_per_enrolment(wh, earlier, roster=roster[earlier]).select(
         *key, F.col("status").alias("from_status"))
-    b = statuses.daily_status_one_per_enrolment(wh, later).select(
+    b = statuses.daily_status_one_per_enrolment(wh, later, roster=roster[later]).select(
         *key, F.col("status").alias("to_status"))
     return (a.join(b, key, "inner")
             .groupBy("course_code", "from_status", "to_status")

@@ -86,6 +86,26 @@ def _roster(wh: Warehouse, assigned: DataFrame, students: DataFrame, with_launch
             .join(catalog, ["program_code", "term_code_ctlg"], "inner"))
 
 
+def active_roster_base(wh: Warehouse, earliest) -> DataFrame:
+    """The active roster of the earliest of several moments, without month of term.
+
+    The roster at any later moment t is this table restricted to terms ending
+    after t (see :func:`active_roster_at`), so reports over several moments
+    join the fact tables once.
+    """
+    assigned = _assigned(wh, as_moment("term_end_date") > moment(earliest))
+    students = _student_terms(wh, F.col("active") == 1)
+    roster = _roster(wh, assigned, students, with_launch=True)
+    return roster.select([c for c in ACTIVE_ROSTER_COLUMNS if c != "month_of_term"]).distinct()
+
+
+def active_roster_at(base: DataFrame, as_of, year_aware: bool = False) -> DataFrame:
+    """The active roster at ``as_of`` from a base built for an earlier or equal moment."""
+    return (base.filter(as_moment("term_end_date") > moment(as_of))
+            .withColumn("month_of_term", month_of_term(as_of, "term_start_date", year_aware=year_aware))
+            .select(ACTIVE_ROSTER_COLUMNS))
+
+
 def active_roster(wh: Warehouse, as_of, year_aware: bool = False) -> DataFrame:
     """Assessments assigned to active students in terms not ended at ``as_of``.
 
@@ -95,11 +115,8 @@ def active_roster(wh: Warehouse, as_of, year_aware: bool = False) -> DataFrame:
     program version comes from the curriculum catalog matched on the student's
     catalog term.  ``month_of_term`` ignores years unless ``year_aware``.
     """
-    assigned = _assigned(wh, as_moment("term_end_date") > moment(as_of))
-    students = _student_terms(wh, F.col("active") == 1)
-    roster = _roster(wh, assigned, students, with_launch=True).withColumn(
-        "month_of_term", month_of_term(as_of, "term_start_date", year_aware=year_aware))
-    return roster.select(ACTIVE_ROSTER_COLUMNS).distinct()
+    # Month of term depends only on the term start, so it adds no duplicates.
+    return active_roster_at(active_roster_base(wh, as_of), as_of, year_aware)
 
 
 def closed_term_roster(wh: Warehouse, since, as_of) -> DataFrame:
