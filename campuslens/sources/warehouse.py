@@ -81,6 +81,17 @@ class Warehouse:
             self._shared[key] = materialize(build())
         return self._shared[key]
 
+    def sql(self, text: str, **args) -> DataFrame:
+        """Run Spark SQL over the source tables, registered as temporary views by name.
+
+        Views carry the declared schemas with empty strings as NULL, so ad-hoc
+        queries see the same rows as the reports.  ``args`` are named
+        parameters (``:name`` in the text).
+        """
+        for name in SOURCE_SCHEMAS:
+            self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(text, args=args or None)
+
     def raw(self, name: str) -> DataFrame:
         """Source table ``name`` as stored: declared schema, empty strings kept."""
         return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
