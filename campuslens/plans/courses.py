@@ -36,6 +36,14 @@ SNAPSHOT_COLUMNS = [
     "subject_code", "course_level", "competency_units", "area_of_study", "path_order",
     "suggested_term", "cv_launch",
 ]
+# Column types of the weekly history, in report order.
+SNAPSHOT_SCHEMA = (
+    "date_run timestamp_ntz, status string, course_code string, program_code string, "
+    "month_of_term int, week_of_month int, course_version int, program_version int, n bigint, "
+    "course_title string, pdev_team string, dept_code string, subject_code string, "
+    "course_level int, competency_units int, area_of_study string, path_order int, "
+    "suggested_term int, cv_launch date"
+)
 OUTCOME_COLUMNS = [
     "month_end_date", "term_code", "college_code", "level_code", "program_code",
     "program_version", "course_number", "course_version", "m7_n", "m7_n_completers",

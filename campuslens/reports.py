@@ -382,7 +382,7 @@ def weekly_course_refresh(spark, source_dir, as_of=DEFAULT_AS_OF, prev_as_of=DEF
                                                _out(spark, out, "weekly"))
     if "archived" in result:
         return result["archived"]
-    return spark.createDataFrame([], courses.weekly_course_snapshot(_wh(spark, source_dir), as_of).schema)
+    return spark.createDataFrame([], courses.SNAPSHOT_SCHEMA)
 
 
 def weekly_archive_rerun(spark, source_dir, as_of=DEFAULT_AS_OF, prev_as_of=DEFAULT_EARLIER,

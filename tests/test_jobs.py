@@ -130,3 +130,13 @@ def test_quarantine_counts_match_reference_sql(spark, sf001, scratch_dir):
     ok, message = compare(reports.source_quarantine(spark, sf001, out=scratch_dir), sf001,
                           "source_quarantine")
     assert ok, message
+
+
+def test_first_weekly_run_archives_nothing_and_builds_the_roster(spark, sf001, scratch_dir):
+    from campuslens import reports
+
+    archived = reports.weekly_course_refresh(spark, sf001, prev_as_of=None, out=scratch_dir)
+    assert archived.count() == 0
+    assert archived.columns == courses.SNAPSHOT_COLUMNS
+    assert dict(archived.dtypes) == dict(courses.weekly_course_snapshot(Warehouse(spark, sf001), AS_OF).dtypes)
+    assert spark.read.parquet(os.path.join(scratch_dir, "active_roster")).count() > 0
