@@ -3,33 +3,28 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables.
 
-    On a cluster this is the folder the cluster configures in
-    ``spark.checkpoint.dir``.  Only a local-mode session without the setting
-    gets a fresh scratch folder of its own, since there the local disk is the
-    whole cluster.
+    This is the folder named by ``spark.checkpoint.dir``; a session without
+    that setting uses a folder beside its tables, under
+    ``spark.sql.warehouse.dir``, which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_SETTING, None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="campuslens-checkpoints-")
-        sc.setCheckpointDir(folder)
-        return folder
-    return None
+    if not current:
+        current = os.path.join(spark.conf.get(WAREHOUSE_SETTING), "_intermediate")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -39,12 +34,8 @@ def materialize(df: DataFrame) -> DataFrame:
     feeds several branches of a report: it is computed once instead of per
     branch, its lineage is cut so a lost executor does not recompute it, and
     the planner sees its real size.  A written table is computed in one pass,
-    where ``checkpoint()`` would compute it twice without caching.  Without a
-    checkpoint folder the plan stays lazy and correct.
+    where ``checkpoint()`` would compute it twice without caching.
     """
-    base = checkpoint_dir(df.sparkSession)
-    if base is None:
-        return df
-    path = os.path.join(base, f"materialized-{uuid.uuid4().hex}")
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"materialized-{uuid.uuid4().hex}")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
