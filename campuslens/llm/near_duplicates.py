@@ -14,28 +14,35 @@ from campuslens.llm.textblocks import mix, shingle_sets, text_blocks, words
 from campuslens.operators.reuse import materialize
 
 # Signature length and the number of equal coordinates below which a pair is
-# not looked at.  Two sets of similarity 0.8 agree in fewer than 36 of 64
-# coordinates with a probability of 4e-6, and more similar ones hardly ever.
-COORDINATES = 64
-LEAST_MATCHES = 36
+# not looked at.  A coordinate joins the minima of two hash functions, so that
+# common shingles alone rarely make two texts agree in it: sets of similarity s
+# agree in a share s * s of the coordinates.  At 0.8 they agree in fewer than
+# 16 of 48 with a probability of 4e-6, and more similar sets hardly ever.
+COORDINATES = 48
+LEAST_MATCHES = 16
 LEAST_SIMILARITY = 0.8
 
 _RANDOM = np.random.default_rng(7)
-_FACTORS = _RANDOM.integers(0, 2**31, COORDINATES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_OFFSETS = _RANDOM.integers(0, 2**32, COORDINATES, dtype=np.uint32)
+_FACTORS = _RANDOM.integers(0, 2**63, 2 * COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_OFFSETS = _RANDOM.integers(0, 2**63, 2 * COORDINATES, dtype=np.uint64)
 
-_FINGERPRINT = "doc_id bigint, text_a bigint, text_b bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<int>"
+_FINGERPRINT = "doc_id bigint, text_a bigint, text_b bigint, n_shingles bigint, set_a bigint, set_b bigint, signature array<bigint>"
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of ``COORDINATES`` minima per non-empty set."""
+    """One row of ``COORDINATES`` values per non-empty set, each made of two minima.
+
+    Minima keep 64 bits: those of long texts are small numbers, and of fewer
+    bits they would often agree by chance.
+    """
     full = [s for s in sets if len(s)]
-    out = np.zeros((len(full), COORDINATES), np.uint32)
+    out = np.zeros((len(full), COORDINATES), np.uint64)
     if full:
-        x = (np.concatenate(full) >> np.uint64(32)).astype(np.uint32)
+        x = np.concatenate(full)
         starts = np.cumsum([0, *(len(s) for s in full[:-1])])
-        for k in range(COORDINATES):
-            out[:, k] = np.minimum.reduceat(x * _FACTORS[k] + _OFFSETS[k], starts)
+        for k in range(2 * COORDINATES):
+            least = np.minimum.reduceat(x * _FACTORS[k] + _OFFSETS[k], starts)
+            out[:, k // 2] = mix(out[:, k // 2] + least)
     return out
 
 
@@ -46,7 +53,7 @@ def _fingerprints(shingle_words: int):
                 n = block.stop - block.start
                 sets = shingle_sets(words(block), n, shingle_words)
                 sizes = np.array([len(s) for s in sets], np.int64)
-                signatures = _signatures(sets).view(np.int32)
+                signatures = _signatures(sets).view(np.int64)
                 ends = np.concatenate([[0], np.cumsum(np.where(sizes > 0, COORDINATES, 0))]).astype(np.int32)
                 totals = np.array([[s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)] for s in sets],
                                   np.uint64).view(np.int64).reshape(n, 2)
@@ -129,34 +136,66 @@ def _chunk_links(percent: int):
 CHUNK_SHINGLES = 1 << 16
 
 
+def _families(compared: DataFrame) -> DataFrame:
+    """The leader at the end of each document's chain of best leaders, as ``home``.
+
+    A leader always carries more weight than the documents it leads, so chains
+    end; three doublings follow eight steps, and a chain cut there only makes
+    two families of one.
+    """
+    homes = materialize(
+        compared.filter("common * 2 >= total").groupBy("b")
+        .agg(F.max(F.struct(F.col("common") / F.col("total"), "a")).alias("best"))
+        .select(F.col("b").alias("node"), F.col("best.a").alias("home")))
+    for _ in range(3):
+        above = homes.select(F.col("node").alias("home"), F.col("home").alias("top"))
+        homes = materialize(homes.join(above, "home", "left").select("node", F.coalesce("top", "home").alias("home")))
+    return homes
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sizes of the common and of the total set for pairs of nodes ``a`` and ``b``."""
+    common = F.size(F.array_intersect("left.shingles", "right.shingles"))
+    return (pairs.join(sets.alias("left"), F.col("a") == F.col("left.node"))
+            .join(sets.alias("right"), F.col("b") == F.col("right.node"))
+            .select("a", "b", common.alias("common"),
+                    (F.size("left.shingles") + F.size("right.shingles") - common).alias("total")))
+
+
 def _remaining_links(postings: DataFrame, homes: DataFrame, parts: DataFrame, sets: DataFrame,
                      percent: int) -> DataFrame:
     """Links between documents that share a posting but are not in one component yet.
 
-    Documents belong to the family of the leader that they resemble most.
-    Families with a common posting are compared chunk by chunk on full sets,
-    so a large family is spread over tasks and only links leave them.
+    Documents belong to the family of the leader that they resemble most.  A
+    family is compared chunk by chunk on full sets, so a large one is spread
+    over tasks and only links leave them.  Pairs across families are few and
+    compared one by one.
     """
     rows = materialize(
-        postings.select("token", "node").join(parts, "node", "left").join(homes, "node", "left")
-        .select("token", "node", F.coalesce("component", "node").alias("part"),
+        postings.select("token", "node", "n_shingles").join(parts, "node", "left").join(homes, "node", "left")
+        .select("token", "node", "n_shingles", F.coalesce("component", "node").alias("part"),
                 F.coalesce("home", "node").alias("family")))
     open_tokens = (rows.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                    .filter("low < high").select("token"))
     rows = materialize(rows.join(open_tokens, "token"))
-    members = rows.select("node", "part", "family").distinct().join(sets, "node")
-    chunks = members.groupBy("family").agg(F.sum(F.size("shingles")).alias("size"))
-    members = members.join(chunks, "family").withColumn(
+
+    members = rows.select("node", "n_shingles", "part", "family").distinct()
+    sizes = (members.groupBy("family").agg(F.sum("n_shingles").alias("size"), F.min("part").alias("low"),
+                                           F.max("part").alias("high")).filter("low < high").select("family", "size"))
+    members = members.join(sizes, "family").join(sets, "node").withColumn(
         "chunk", F.pmod(F.hash("node"), F.ceil(F.col("size") / CHUNK_SHINGLES).cast("int")))
     chunks = materialize(members.groupBy("family", "chunk").agg(
         F.collect_list(F.struct("node", "part", "shingles")).alias("members")))
-    of = rows.select("token", "family").distinct()
-    meets = (of.alias("x").join(of.alias("y"), F.expr("x.token = y.token and x.family <= y.family"))
-             .select(F.col("x.family").alias("one"), F.col("y.family").alias("other")).distinct())
-    pairs = (meets.join(chunks.alias("l"), F.expr("one = l.family")).join(chunks.alias("r"), F.expr("other = r.family"))
-             .filter("one < other or l.chunk <= r.chunk")
-             .select(F.col("l.members").alias("left"), F.col("r.members").alias("right")))
-    return pairs.mapInArrow(_chunk_links(percent), "a bigint, b bigint")
+    inside = (chunks.alias("l").join(chunks.alias("r"), F.expr("l.family = r.family and l.chunk <= r.chunk"))
+              .select(F.col("l.members").alias("left"), F.col("r.members").alias("right"))
+              .mapInArrow(_chunk_links(percent), "a bigint, b bigint"))
+
+    across = (rows.alias("x").join(rows.alias("y"), F.expr(
+        f"x.token = y.token and x.family < y.family and x.part <> y.part and "
+        f"least(x.n_shingles, y.n_shingles) * 100 >= greatest(x.n_shingles, y.n_shingles) * {percent}"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    across = _compared(across, sets).filter(F.col("common") * 100 >= F.col("total") * percent).select("a", "b")
+    return inside.unionByName(across)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
@@ -189,14 +228,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same_set = ["n_shingles", "set_a", "set_b"]
     nodes = materialize(rows.filter("n_shingles > 0").dropDuplicates(same_set))
 
-    tokens = nodes.select("node", F.posexplode("signature").alias("place", "value")).select(
-        "node", (F.shiftleft(F.col("place").cast("bigint"), 32) + F.col("value")).alias("token"))
+    tokens = nodes.select("node", "n_shingles", F.explode("signature").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    prefixes = (tokens.join(shared, "token").groupBy("node")
+    prefixes = (tokens.join(shared, "token").groupBy("node", "n_shingles")
                 .agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("found"), F.sum("n").alias("weight"))
                 .filter(F.size("found") >= LEAST_MATCHES)
                 .withColumn("found", F.slice("found", F.lit(1), F.size("found") - (LEAST_MATCHES - 1))))
-    postings = materialize(prefixes.select("node", "weight", F.explode("found.token").alias("token")))
+    postings = materialize(prefixes.select("node", "n_shingles", "weight", F.explode("found.token").alias("token")))
 
     owners = nodes.join(postings.select("node").distinct(), "node").select(
         "node", F.col("doc_id").alias("owner"), "text_a", "text_b")
@@ -207,18 +245,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leaders = postings.groupBy("token").agg(F.max(F.struct("weight", "node")).alias("leader"))
     stars = (postings.join(leaders, "token").select(F.col("leader.node").alias("a"), F.col("node").alias("b"))
              .filter("a <> b").distinct())
-    common = F.size(F.array_intersect("left.shingles", "right.shingles"))
-    compared = materialize(
-        stars.join(sets.alias("left"), F.col("a") == F.col("left.node"))
-        .join(sets.alias("right"), F.col("b") == F.col("right.node"))
-        .select("a", "b", common.alias("common"),
-                (F.size("left.shingles") + F.size("right.shingles") - common).alias("total")))
+    compared = materialize(_compared(stars, sets))
     links = compared.filter(F.col("common") * 100 >= F.col("total") * percent).select("a", "b")
-    homes = (compared.filter("common * 2 >= total").groupBy("b")
-             .agg(F.max(F.struct(F.col("common") / F.col("total"), "a")).alias("best"))
-             .select(F.col("b").alias("node"), F.col("best.a").alias("home")))
     parts = connected_components(links)
-    rest = materialize(_remaining_links(postings, homes, parts, sets, percent))
+    rest = materialize(_remaining_links(postings, _families(compared), parts, sets, percent))
     parts = connected_components(links.unionByName(rest))
 
     classes = nodes.select(*same_set, "node").join(parts, "node", "left").select(
