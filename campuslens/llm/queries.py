@@ -2,11 +2,54 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from campuslens.llm.bpe import BytePairVocabulary, decode_ids, encode_texts
 from campuslens.llm.near_duplicates import near_duplicates
+from campuslens.llm.repeated_passages import remove_repeated_passages
+from campuslens.llm.toxicity import LEAST_SCORE, fit_toxicity, score_toxicity
+
+VOCABULARY_FILE = "byte_bpe_50k.json"
+
+
+def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/{name}.parquet")
+
+
+def _held_out(id_col: str = "doc_id"):
+    """Whether a document belongs to the third that is kept for evaluation."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out third."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, _table(spark, source_dir, "labels").filter(~_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= LEAST_SCORE).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that stand earlier in the corpus."""
+    return remove_repeated_passages(_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of the token ids of every document and of the text decoded from them."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = BytePairVocabulary.read(os.path.join(folder, VOCABULARY_FILE))
+    encoded = encode_texts(_table(spark, source_dir, "documents").select("doc_id", "text"), vocabulary)
+    return decode_ids(encoded.select("doc_id", "ids"), vocabulary).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on two-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{source_dir}/documents.parquet"), shingle_words=2)
+    return near_duplicates(_table(spark, source_dir, "documents"), shingle_words=2)
