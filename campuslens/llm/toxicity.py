@@ -19,7 +19,7 @@ SAMPLE_ROWS = 20_000
 LEXICON_TOKENS = 50_000
 
 PRIOR_DOCUMENTS = 20.0  # weight of the Dirichlet prior, in documents
-STANDARD_ERRORS = 2.0  # by so many, log-odds are lowered before they count
+STANDARD_ERRORS = 3.0  # by so many, log-odds are lowered before they count
 LEAST_GAP_COST = 0.02  # what each token outside the lexicon costs a passage at least
 LEAST_SCORE = 0.7  # documents from this score on count as toxic
 
