@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.llm.bpe import BytePairVocabulary, decode_ids, encode_texts
+from campuslens.llm.decontamination import benchmark_overlaps
 from campuslens.llm.near_duplicates import near_duplicates
 from campuslens.llm.repeated_passages import remove_repeated_passages
 from campuslens.llm.toxicity import LEAST_SCORE, fit_toxicity, score_toxicity
@@ -35,7 +36,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that stand earlier in the corpus."""
-    return remove_repeated_passages(_table(spark, source_dir, "documents")).select(
+    return remove_repeated_passages(_table(spark, source_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
@@ -53,3 +54,8 @@ def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on two-word shingles."""
     return near_duplicates(_table(spark, source_dir, "documents"), shingle_words=2)
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it stands there."""
+    return benchmark_overlaps(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))

@@ -23,7 +23,7 @@ SORTED_BYTES = 1 << 21
 
 # A phrase's place in its text: first window, number of windows, and some bits
 # of the text's hash, which tell texts with the same document id apart.
-_TAG_BITS, _COUNT_BITS = 24, 7
+_TAG_BITS, _COUNT_BITS = 16, 7
 
 
 def _phrases(block: Block, length: int) -> tuple[np.ndarray, ...]:
@@ -61,18 +61,36 @@ def _phrases(block: Block, length: int) -> tuple[np.ndarray, ...]:
     return rolling[place[begin]], phrase, row[begin], begin - block.bounds[row[begin]], end - begin
 
 
+_USE = pa.struct([("place", pa.int64()), ("spot", pa.int64())])
+
+
 def _parse(length: int):
+    """The phrases of each block; where one occurs again, its later uses go along with the first."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column("place").to_numpy(zero_copy_only=False)
-            tag = batch.column("tag").to_numpy(zero_copy_only=False)
+            places = batch.column("place").to_numpy(zero_copy_only=False)
+            tags = batch.column("tag").to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column("text")):
                 trigger, phrase, row, start, count = _phrases(block, length)
-                row = row + block.start
-                spot = (start << (_TAG_BITS + _COUNT_BITS)) | (count << _TAG_BITS) | tag[row]
+                if not len(row):
+                    continue
+                trigger = trigger >> np.uint64(16)  # a chance agreement of triggers only costs a comparison
+                place, tag = places[row + block.start], tags[row + block.start]
+                order = np.lexsort((start, place, phrase, trigger))
+                trigger, phrase, place, start = trigger[order], phrase[order], place[order], start[order]
+                spot = (start << (_TAG_BITS + _COUNT_BITS)) | (count[order] << _TAG_BITS) | tag[order]
+                new = np.ones(len(order), bool)
+                new[1:] = (trigger[1:] != trigger[:-1]) | (phrase[1:] != phrase[:-1])
+                first = np.flatnonzero(new)[np.cumsum(new) - 1]
+                own = (place == place[first]) & (start == start[first])
+                own_row = np.cumsum(own)
+                again = pa.StructArray.from_arrays([pa.array(place[~own]), pa.array(spot[~own])], fields=list(_USE))
+                ends = np.append(0, np.cumsum(np.bincount(own_row[~own] - 1, minlength=own_row[-1]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(trigger.view(np.int64)), pa.array(phrase.view(np.int64)), pa.array(place[row]),
-                     pa.array(spot)], ["trigger", "phrase", "place", "spot"])
+                    [pa.array(trigger[own].view(np.int64)), pa.array(phrase[own].view(np.int64)), pa.array(place[own]),
+                     pa.array(spot[own]), pa.ListArray.from_arrays(pa.array(ends), again)],
+                    ["trigger", "phrase", "place", "spot", "again"])
 
     return run
 
@@ -166,30 +184,26 @@ def _sorted_suffixes(length: int):
     return run
 
 
-def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     """Texts without the bytes of their repeated windows."""
-    for batch in batches:
-        kept, sizes, gone, spans = [], [], [], []
-        for k, text in enumerate(batch.column("text").cast(pa.large_binary())):
-            data, found = text.as_py() or b"", batch.column("removed")[k].values
-            begin = np.zeros(0, np.int64)
-            if found is not None and len(found):
-                begin, end = found.field("start").to_numpy(), found.field("stop").to_numpy()
-                order = np.argsort(begin, kind="stable")
-                begin, end = begin[order], np.maximum.accumulate(end[order])
-                new = np.ones(len(begin), bool)
-                new[1:] = begin[1:] > end[:-1]
-                begin, end = begin[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)]
-            sizes.append(len(data))
-            spans.append(len(begin))
-            if len(begin):
-                inner = zip([0, *end.tolist()], [*begin.tolist(), len(data)])
-                data = b"".join([data[a:b] for a, b in inner])
-            kept.append(data)
-            gone.append(sizes[-1] - len(data))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("row_id"), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, gone, spans))],
-            ["row_id", "kept_bytes", "n_bytes", "n_removed", "n_spans"])
+    kept, sizes, gone, spans = [], [], [], []
+    for text, windows in zip(texts.cast(pa.large_binary()), removed):
+        data, found = text.as_py() or b"", windows.values
+        begin = end = np.zeros(0, np.int64)
+        if found is not None and len(found):
+            begin, end = found.field("start").to_numpy(), found.field("stop").to_numpy()
+            order = np.argsort(begin, kind="stable")
+            begin, end = begin[order], np.maximum.accumulate(end[order])
+            new = np.ones(len(begin), bool)
+            new[1:] = begin[1:] > end[:-1]
+            begin, end = begin[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)]
+        sizes.append(len(data))
+        spans.append(len(begin))
+        data = b"".join([data[a:b] for a, b in zip([0, *end.tolist()], [*begin.tolist(), len(data)])])
+        kept.append(data)
+        gone.append(sizes[-1] - len(data))
+    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, gone, spans))],
+                                      ["kept_bytes", "n_bytes", "n_removed", "n_spans"])
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -199,8 +213,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Texts count as UTF-8 bytes in the order of their ids, a string stands
     earlier in a document with a smaller id or further ahead in the same one,
     and strings are judged on the input, not on what is left of it.  Returns
-    the id, ``kept_bytes`` (the remaining bytes), ``n_bytes``, ``n_removed``
-    and ``n_spans``, the number of removed runs, one row per row of ``docs``.
+    ``docs`` with ``kept_bytes`` (the remaining bytes), ``n_bytes``,
+    ``n_removed`` and ``n_spans``, the number of removed runs; existing
+    columns of these names are replaced.
 
     Method: a rolling hash parses the corpus into phrases such that equal
     windows lie under equal triggers.  Of a phrase that occurs several times
@@ -210,23 +225,29 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     A NULL text is empty, a NULL id comes after all others.  Rows with the
     same id count as one place: neither of two repeated rows removes the
-    other.  Other columns are ignored; an empty table gives an empty result.
+    other.  An empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("row_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("place", F.coalesce("row_id", F.lit(2**63 - 1))).withColumn(
-        "tag", F.xxhash64("text").bitwiseAND((1 << _TAG_BITS) - 1))
-    parsed = texts.mapInArrow(_parse(length), "trigger bigint, phrase bigint, place bigint, spot bigint")
+    place = F.coalesce(F.col(id_col).cast("bigint"), F.lit(2**63 - 1)).alias("place")
+    content = F.coalesce(F.col(text_col), F.lit(""))
+    text_tag = F.xxhash64(content).bitwiseAND((1 << _TAG_BITS) - 1).alias("tag")
+    texts = docs.select(place, text_tag, content.alias("text"))
+    parsed = texts.mapInArrow(_parse(length), "trigger bigint, phrase bigint, place bigint, spot bigint, "
+                                              "again array<struct<place: bigint, spot: bigint>>")
     same = Window.partitionBy("trigger")
     order = Window.partitionBy("trigger", "phrase").orderBy("place", F.shiftright("spot", _TAG_BITS + _COUNT_BITS))
-    uses = (parsed.withColumn("rank", F.rank().over(order))
-            .withColumn("different", F.min("phrase").over(same) < F.max("phrase").over(same))
-            .withColumn("first_uses", F.sum(F.when(F.col("rank") == 1, 1).otherwise(0)).over(same))
-            .filter("rank > 1 or different"))
-    uses = materialize(uses.select(
-        "place", "spot", F.col("spot").bitwiseAND((1 << _TAG_BITS) - 1).alias("tag"), (F.col("rank") > 1).alias("repeated"),
-        "trigger", (F.col("first_uses") > MANY_PHRASES).alias("busy")))
-
-    wanted = uses.filter("not repeated").groupBy("place", "tag").agg(
+    found = (parsed.withColumn("repeated", F.rank().over(order) > 1)
+             .withColumn("different", F.min("phrase").over(same) < F.max("phrase").over(same))
+             .withColumn("busy", F.sum(F.when(~F.col("repeated"), 1).otherwise(0)).over(same) > MANY_PHRASES)
+             .filter("repeated or different or size(again) > 0"))
+    trigger = F.when(~F.col("repeated"), F.col("trigger")).alias("trigger")  # only needed to compare bytes
+    uses = F.concat(F.array(F.struct("place", "spot", "repeated", "busy", trigger)), F.transform("again", lambda x: F.struct(
+        x["place"].alias("place"), x["spot"].alias("spot"), F.lit(True).alias("repeated"), F.lit(False).alias("busy"),
+        F.lit(None).cast("bigint").alias("trigger"))))
+    uses = materialize(found.select("different", F.explode(uses).alias("use")).filter("use.repeated or different")
+                       .select("use.*"))
+    tag = F.col("spot").bitwiseAND((1 << _TAG_BITS) - 1).alias("tag")
+
+    wanted = uses.filter("not repeated").groupBy("place", tag).agg(
         F.collect_list(F.struct("trigger", "spot", "busy")).alias("phrases"))
     dictionary = texts.select("place", "tag", "text").join(wanted, ["place", "tag"]).mapInArrow(
         _dictionary(length), "key bigint, place bigint, tag bigint, start bigint, bytes binary")
@@ -235,11 +256,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     start = F.shiftright("spot", _TAG_BITS + _COUNT_BITS)
     count = F.shiftright("spot", _TAG_BITS).bitwiseAND((1 << _COUNT_BITS) - 1)
-    removed = (uses.filter("repeated").select("place", "tag", start.alias("start"), count.alias("count"))
+    removed = (uses.filter("repeated").select("place", tag, start.alias("start"), count.alias("count"))
                .unionByName(inner).groupBy("place", "tag")
                .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("count") + length - 1).alias("stop")))
                     .alias("removed")))
     removed = materialize(removed)
-    return (texts.join(removed, ["place", "tag"], "left").select("row_id", "text", "removed")
-            .mapInArrow(_without, "row_id bigint, kept_bytes binary, n_bytes bigint, n_removed bigint, n_spans bigint")
-            .withColumnRenamed("row_id", id_col))
+    results = ("kept_bytes", "n_bytes", "n_removed", "n_spans")
+    cut = F.arrow_udf(_without, "struct<kept_bytes: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
+    rows = docs.select(F.struct("*").alias("row"), place, text_tag).join(removed, ["place", "tag"], "left")
+    rows = rows.withColumn("cut", cut(F.col(f"row.{text_col}"), F.col("removed")))
+    return rows.select(*[F.col(f"row.{c}") for c in docs.columns if c not in results], *[f"cut.{c}" for c in results])
