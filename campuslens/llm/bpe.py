@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -17,6 +18,13 @@ from pyspark.sql import functions as F
 # vocabularies define it.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same split for texts of ASCII and accented Latin letters alone, which the
+# standard library finds twice as fast.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_OTHER = re.compile(rf"[^\x00-\x7f{_LATIN}]")
+_LATIN_PIECES = re.compile(
+    rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LATIN}]+| ?[0-9]+| ?[^\t-\r {_LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+
 # Encoded pieces that a Python worker remembers before it starts anew.
 REMEMBERED_PIECES = 400_000
 
@@ -104,7 +112,8 @@ class BytePairVocabulary:
         return known[token]
 
     @cached_property
-    def compatible(self) -> dict[tuple[int, int], bool]:
+    def compatible(self) -> dict[int, bool]:
+        """What :meth:`stands` said of pairs, as far as a worker remembers them."""
         return {}
 
     def stands(self, left: int, right: int) -> bool:
@@ -113,16 +122,12 @@ class BytePairVocabulary:
         They don't if some merge joins what stands at their border before
         either side has moved on.  Of equal merges the leftmost comes first.
         """
-        known = self.compatible.get((left, right))
-        if known is None:
-            known = not any(
-                merged < until_a and merged <= until_b
-                for a, until_a in self.edge(left, 1) for b, until_b in self.edge(right, 0)
-                if (merged := self.merges.get((a, b))) is not None)
-            if len(self.compatible) >= 2 * REMEMBERED_PIECES:
-                self.compatible.clear()
-            self.compatible[left, right] = known
-        return known
+        if len(self.compatible) >= 2 * REMEMBERED_PIECES:
+            self.compatible.clear()
+        return not any(
+            merged < until_a and merged <= until_b
+            for a, until_a in self.edge(left, 1) for b, until_b in self.edge(right, 0)
+            if (merged := self.merges.get((a, b))) is not None)
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece.
@@ -130,11 +135,20 @@ class BytePairVocabulary:
         For every prefix the last token of its encoding is unique: the one
         that ends there and stands next to the last token of what precedes it.
         """
-        last, length = [-1] * (len(piece) + 1), [0] * (len(piece) + 1)
+        last, length, done = [-1] * (len(piece) + 1), [0] * (len(piece) + 1), -1
+        known, base = self.compatible, len(self.tokens)
         for end, (token, size) in self.suffixes.iter(piece.decode("latin-1")):
-            end += 1
-            if last[end] < 0 and (end == size or last[end - size] >= 0 and self.stands(last[end - size], token)):
-                last[end], length[end] = token, size
+            if end == done:
+                continue
+            start = end + 1 - size
+            if start:
+                pair = last[start] * base + token
+                stands = known.get(pair)
+                if stands is None:
+                    stands = known[pair] = self.stands(last[start], token)
+                if not stands:
+                    continue
+            last[end + 1], length[end + 1], done = token, size, end
         ids, at = [], len(piece)
         while at:
             ids.append(last[at])
@@ -148,21 +162,20 @@ class BytePairVocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the strings of special tokens become those tokens."""
-        pieces, special = self._split
+        split, special = self._split
         known, out = self.remembered, []
         for k, stretch in enumerate(special.split(text) if special else [text]):
             if k % 2:
                 out.append(np.int32(self.special[stretch]).tobytes())
                 continue
-            for piece in pieces.findall(stretch):
-                ids = known.get(piece)
-                if ids is None:
-                    ids = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
-                    if len(piece) < 64:
-                        if len(known) >= REMEMBERED_PIECES:
-                            known.clear()
-                        known[piece] = ids
-                out.append(ids)
+            pieces = (split if _OTHER.search(stretch) else _LATIN_PIECES).findall(stretch)
+            new = set(pieces).difference(known)
+            if len(known) + len(new) > REMEMBERED_PIECES:
+                known.clear()
+                new = set(pieces)
+            for piece in new:
+                known[piece] = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
+            out.extend(map(known.__getitem__, pieces))
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -178,7 +191,7 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary, text_col: str
 
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        found = [vocabulary.encode(t.as_py() or "") for t in text]
+        found = [vocabulary.encode(t or "") for t in text.to_pylist()]
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
