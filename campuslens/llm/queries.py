@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.llm.bpe import BytePairVocabulary, decode_ids, encode_texts
+from campuslens.llm.chat import rotate_perspectives
 from campuslens.llm.decontamination import benchmark_overlaps
 from campuslens.llm.near_duplicates import near_duplicates
 from campuslens.llm.repeated_passages import remove_repeated_passages
+from campuslens.llm.sharding import assign_shards
 from campuslens.llm.toxicity import LEAST_SCORE, fit_toxicity, score_toxicity
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -59,3 +61,13 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and how much of it stands there."""
     return benchmark_overlaps(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def chat_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation from the point of view of each participant."""
+    return rotate_perspectives(_table(spark, source_dir, "conversations"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 40 shards by their id, and where they go when one more is added."""
+    return assign_shards(_table(spark, source_dir, "documents"), 40).withColumn("law", F.lit("key"))
