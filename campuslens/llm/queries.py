@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campuslens.llm.archives import read_index, write_archives
 from campuslens.llm.bpe import BytePairVocabulary, decode_ids, encode_texts
 from campuslens.llm.chat import rotate_perspectives
 from campuslens.llm.decontamination import benchmark_overlaps
@@ -14,6 +15,7 @@ from campuslens.llm.near_duplicates import near_duplicates
 from campuslens.llm.repeated_passages import remove_repeated_passages
 from campuslens.llm.sharding import assign_shards
 from campuslens.llm.toxicity import LEAST_SCORE, fit_toxicity, score_toxicity
+from campuslens.sources.sinks import run_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -71,3 +73,12 @@ def chat_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents in 40 shards by their id, and where they go when one more is added."""
     return assign_shards(_table(spark, source_dir, "documents"), 40).withColumn("law", F.lit("key"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page written to archives and found again in their index."""
+    folder = run_folder(spark, "archives")
+    write_archives(_table(spark, source_dir, "pages"), folder)
+    return read_index(spark, folder).select(
+        F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured", "file", "offset", "length")
