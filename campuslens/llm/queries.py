@@ -11,6 +11,7 @@ from campuslens.llm.archives import read_index, write_archives
 from campuslens.llm.bpe import BytePairVocabulary, decode_ids, encode_texts
 from campuslens.llm.chat import rotate_perspectives
 from campuslens.llm.decontamination import benchmark_overlaps
+from campuslens.llm.main_text import extract_main_text, fit_labeller
 from campuslens.llm.near_duplicates import near_duplicates
 from campuslens.llm.repeated_passages import remove_repeated_passages
 from campuslens.llm.sharding import assign_shards
@@ -82,3 +83,10 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_index(spark, folder).select(
         F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to",
         "url_key", "captured", "file", "offset", "length")
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, source_dir, "pages")
+    return extract_main_text(pages, fit_labeller(pages)).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
