@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import moment
+from campuslens.operators.reuse import materialize
 from campuslens.plans import courses, roster, status
 from campuslens.sources.sinks import (
-    append_history, create_tables, period_key, read_history, replace_table, table_exists)
+    append_history, create_tables, period_key, read_history, replace_period, replace_table, table_exists)
 from campuslens.sources.warehouse import Warehouse
 
 WEEKLY_HISTORY = "weekly_course_history"
@@ -64,7 +65,8 @@ def weekly_course_refresh(wh: Warehouse, as_of, prev_as_of, out: str) -> dict[st
     a first run), so history reflects the previous roster.  The archive is
     written per run moment with partition overwrite: a restarted run replaces
     its own partial archive and history keeps exactly one copy per run.
-    Returns the archived rows, the roster, and the two audit reports.
+    An empty snapshot replaces it as well.  Returns the archived rows, the
+    roster, and the two load checks, which are written as tables too.
     """
     spark = wh.spark
     history_path = os.path.join(out, WEEKLY_HISTORY)
@@ -78,21 +80,40 @@ def weekly_course_refresh(wh: Warehouse, as_of, prev_as_of, out: str) -> dict[st
         snapshot = courses.weekly_course_snapshot(wh, prev_as_of, summary=current) \
             if current is not None and not current.isEmpty() \
             else courses.weekly_course_snapshot(wh, prev_as_of)
-        append_history(snapshot.withColumn("run_key", period_key("date_run")), history_path,
-                       "run_key", replace_periods=True)
-        archived = read_history(spark, history_path, courses.SNAPSHOT_COLUMNS) \
-            .filter(F.col("date_run") == moment(prev_as_of))
+        replace_period(snapshot, history_path, "run_key", period_key(prev_as_of))
+        archived = weekly_history(spark, out).filter(F.col("run_key") == period_key(prev_as_of)).drop("run_key")
     new_roster = replace_table(roster.active_roster(wh, as_of), os.path.join(out, "active_roster"))
+    by_month = courses.audit_students_by_term_month(wh, as_of, roster=new_roster)
     result = {"roster": new_roster,
-              "students_by_term_month": courses.audit_students_by_term_month(wh, as_of, roster=new_roster)}
+              "students_by_term_month": replace_table(by_month, os.path.join(out, "check_students_by_term_month"))}
     if table_exists(spark, history_path):
-        history = read_history(spark, history_path, courses.SNAPSHOT_COLUMNS)
-        result["history_rows"] = courses.audit_history_rows(wh, as_of, history=history)
+        rows = courses.audit_history_rows(wh, as_of, history=weekly_history(spark, out))
+        result["history_rows"] = replace_table(rows, os.path.join(out, "check_history_rows"))
     if archived is not None:
         result["archived"] = archived
     return result
 
 
+def weekly_history(spark: SparkSession, out: str) -> DataFrame:
+    """The weekly history with the key of the run that archived each row."""
+    return read_history(spark, os.path.join(out, WEEKLY_HISTORY), [*courses.SNAPSHOT_COLUMNS, "run_key"],
+                        courses.SNAPSHOT_SCHEMA + ", run_key string")
+
+
+def status_history_backfill(wh: Warehouse, moments, out: str) -> DataFrame:
+    """Append the weekly snapshot of each past moment to the weekly history; return those rows.
+
+    A moment listed twice is archived twice.  Rerunning the same list
+    replaces its own snapshots.
+    """
+    keys = []
+    for t, snapshot in zip(moments, courses.snapshots_at(wh, moments)):
+        n = keys.count(period_key(t)) + sum(k.startswith(period_key(t) + "-") for k in keys)
+        keys.append(period_key(t) + (f"-{n + 1}" if n else ""))
+        replace_period(snapshot, os.path.join(out, WEEKLY_HISTORY), "run_key", keys[-1])
+    return weekly_history(wh.spark, out).filter(F.col("run_key").isin(keys)).drop("run_key")
+
+
 def monthly_course_refresh(wh: Warehouse, since, as_of, out: str,
                            replace_periods: bool = False) -> dict[str, DataFrame]:
     """End-of-term roster, statuses and outcomes for terms that ended in the window.
@@ -100,17 +121,19 @@ def monthly_course_refresh(wh: Warehouse, since, as_of, out: str,
     Replaces the closed-term roster and status tables, then appends the
     outcomes to the course history by column name (one partition per term
     end; ``replace_periods`` replaces those term ends instead).  Returns the
-    outcomes and the two load checks.
+    outcomes and the two load checks, which are written as tables too.
     """
     closed = replace_table(roster.closed_term_roster(wh, since, as_of),
                            os.path.join(out, "closed_term_roster"))
     final = replace_table(status.closed_term_status(wh, since, as_of, roster=closed),
                           os.path.join(out, "closed_term_status"))
-    outcomes = courses.monthly_course_outcomes(wh, since, as_of, status=final)
+    outcomes = materialize(courses.monthly_course_outcomes(wh, since, as_of, status=final))
     history_path = os.path.join(out, COURSE_HISTORY)
     append_history(outcomes, history_path, "month_end_date", replace_periods=replace_periods)
+    by_term = closed.groupBy("term_code").agg(F.count(F.lit(1)).alias("n"))
+    by_status = courses.audit_status_rows(wh, since, as_of, status=final)
     return {
         "outcomes": outcomes,
-        "roster_rows_by_term": closed.groupBy("term_code").agg(F.count(F.lit(1)).alias("n")),
-        "status_rows": courses.audit_status_rows(wh, since, as_of, status=final),
+        "roster_rows_by_term": replace_table(by_term, os.path.join(out, "check_roster_rows_by_term")),
+        "status_rows": replace_table(by_status, os.path.join(out, "check_status_rows")),
     }

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import moment
+from campuslens.operators.reuse import materialize
 from campuslens.plans import dictionary, students, targets, tickets
 from campuslens.sources.sinks import append_history, read_history, replace_table, write_documented
 from campuslens.sources.warehouse import Warehouse
@@ -23,7 +24,8 @@ def monthly_student_refresh(wh: Warehouse, since, as_of, out: str,
     combined measures to the program history (one partition per month end).
     With ``replace_periods`` the month ends of the window are replaced
     instead, which makes a rerun or a restart leave one copy of each month
-    end; month ends without new rows keep their earlier rows.
+    end; month ends without new rows keep their earlier rows.  The month ends
+    loaded are written as ``check_periods``.
     """
     replace_table(students.active_students(wh, as_of), os.path.join(out, "active_students"))
     staged = {}
@@ -34,11 +36,11 @@ def monthly_student_refresh(wh: Warehouse, since, as_of, out: str,
         staged[name] = replace_table(plan(wh, since, as_of), os.path.join(out, name))
     families = [staged["monthly_headcount"], staged["monthly_drops"],
                 staged["monthly_retention"], staged["monthly_on_time_progress"]]
-    kpis = students.monthly_program_kpis(wh, since, as_of, families=families)
+    kpis = materialize(students.monthly_program_kpis(wh, since, as_of, families=families))
     append_history(kpis, os.path.join(out, PROGRAM_HISTORY), "prev_month_end",
                    replace_periods=replace_periods)
-    return {"kpis": kpis,
-            "periods": students.audit_periods(wh, since, as_of, drops=staged["monthly_drops"])}
+    periods = students.audit_periods(wh, since, as_of, drops=staged["monthly_drops"])
+    return {"kpis": kpis, "periods": replace_table(periods, os.path.join(out, "check_periods"))}
 
 
 def program_history_in_window(wh: Warehouse, since, as_of, out: str) -> DataFrame:
@@ -88,7 +90,7 @@ def documented_table_write(wh: Warehouse, name: str, out: str) -> DataFrame:
     list has one row per source column, so bringing it to the driver to set
     the schema metadata is bounded by the table's width.
     """
-    source = wh.table(name)
+    source = wh.raw(name)
     comments = dictionary.column_comments(wh, source)
     mapping = {r["column_name"]: r["comment"] for r in comments.collect()}
     write_documented(source, os.path.join(out, name), mapping)

@@ -128,7 +128,7 @@ def duplicate_activity_audit(wh: Warehouse, tables=GROWING_TABLES) -> DataFrame:
     for t in tables:
         rows = wh.raw(t)
         copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
-        parts.append(copies.agg(F.sum("copies").cast("long").alias("n_rows"),
+        parts.append(copies.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("n_rows"),
                                 F.count(F.lit(1)).alias("n_distinct"))
                      .select(F.lit(t).alias("table_name"), "n_rows", "n_distinct",
                              (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated")))

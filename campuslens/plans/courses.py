@@ -94,18 +94,17 @@ def daily_course_summary(wh: Warehouse, as_of, status: DataFrame | None = None)
     return _summary_from_counts(wh, status, counts, as_of)
 
 
-def daily_course_summary_approx(wh: Warehouse, as_of, status: DataFrame | None = None,
-                                relative_error: float = 0.01) -> DataFrame:
+def daily_course_summary_approx(wh: Warehouse, as_of, status: DataFrame | None = None) -> DataFrame:
     """:func:`daily_course_summary` with estimated distinct-student counts.
 
-    Rows and all other columns are exact; ``n`` is a double estimated with
-    HyperLogLog (exact for small cohorts, see
+    Rows and all other columns are exact; ``n`` is a double estimated by a
+    sketch per cohort (see
     :func:`campuslens.operators.aggregates.approx_distinct_count`), and
     zero-filled rows stay exactly 0.
     """
     if status is None:
         status = materialize(statuses.daily_status(wh, as_of))
-    counts = approx_distinct_count(status, [*COHORT, *VERSIONS], "student_pidm", "n", relative_error)
+    counts = approx_distinct_count(status, [*COHORT, *VERSIONS], "student_pidm", "n")
     out = _summary_from_counts(wh, status, counts, as_of)
     return out.withColumn("n", F.col("n").cast("double"))
 
@@ -231,11 +230,16 @@ def status_history_backfill(wh: Warehouse, moments) -> DataFrame:
     moment as ``date_run``.  The rosters of all moments come from one
     roster join.
     """
-    parts = []
+    return reduce(DataFrame.unionByName, snapshots_at(wh, moments))
+
+
+def snapshots_at(wh: Warehouse, moments) -> list[DataFrame]:
+    """The weekly snapshot of each moment in the list; a repeated moment has its snapshot repeated."""
+    snapshots = {}
     for t, roster in _rosters(wh, moments).items():
         status = materialize(statuses.daily_status(wh, t, roster=roster))
-        parts.append(weekly_course_snapshot(wh, t, summary=daily_course_summary(wh, t, status=status)))
-    return reduce(DataFrame.unionByName, parts)
+        snapshots[t] = weekly_course_snapshot(wh, t, summary=daily_course_summary(wh, t, status=status))
+    return [snapshots[t] for t in moments]
 
 
 def course_status_trend(wh: Warehouse, moments) -> DataFrame:
@@ -246,6 +250,53 @@ def course_status_trend(wh: Warehouse, moments) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def course_engagement_funnel(wh: Warehouse, as_of) -> DataFrame:
+    """Per course and month of term, the share of enrolments that reached each stage.
+
+    An enrolment is a student in a term, whatever the program, with its
+    furthest status.  The month of term counts across years, so terms begun
+    last year don't share a month with terms still to begin.
+    """
+    roster = materialize(rosters.active_roster(wh, as_of, year_aware=True))
+    stage = {"dormant": 0, "engaged": 1, "attempted": 2, "completed": 3}
+    reached = F.create_map(*[F.lit(x) for pair in stage.items() for x in pair])[F.col("status")]
+    enrolments = (statuses.daily_status_one_per_enrolment(wh, as_of, roster=roster)
+                  .groupBy("course_code", "month_of_term", "student_pidm", "term_code").agg(F.max(reached).alias("stage")))
+
+    def share(least: int) -> F.Column:
+        return F.avg((F.col("stage") >= least).cast("double"))
+
+    return enrolments.groupBy("course_code", "month_of_term").agg(
+        F.count(F.lit(1)).alias("n_enrolments"), share(1).alias("engaged_share"),
+        share(2).alias("attempted_share"), share(3).alias("completed_share"))
+
+
+def curriculum_pace(wh: Warehouse, as_of, since="0001-01-01") -> DataFrame:
+    """Per program version and course, how students' completion terms compare with the suggested one.
+
+    A student's completion term is the first in which the course was
+    completed, over all closed terms.  Guide courses that nobody completed
+    stay with counts of 0.
+    """
+    key = ["program_code", "program_version", "course_number"]
+    done = (statuses.closed_term_status(wh, since, as_of)
+            .filter((F.col("status") == "completed") & F.col("term_sequence").isNotNull())
+            .groupBy(*key, "student_pidm").agg(F.min("term_sequence").alias("term"))
+            .groupBy(*key, "term").agg(F.count(F.lit(1)).alias("n")))
+    guide = wh.program_guide.select(*key, "suggested_term").distinct()
+    rows = guide.join(done, [guide[k].eqNullSafe(done[k]) for k in key], "left").select(
+        *[guide[k] for k in key], "suggested_term", "n", (F.col("term") - F.col("suggested_term")).alias("delay"))
+
+    def students(when: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).cast("bigint")
+
+    known = F.when(F.col("delay").isNotNull(), F.col("n"))
+    return rows.groupBy(*key, "suggested_term").agg(
+        students(F.lit(True)).alias("n_completed"), students(F.col("delay") < 0).alias("n_early"),
+        students(F.col("delay") == 0).alias("n_on_time"), students(F.col("delay") > 0).alias("n_late"),
+        (F.sum(F.col("delay") * F.col("n")) / F.sum(known)).cast("double").alias("mean_delay"))
+
+
 def audit_status_rows(wh: Warehouse, since, as_of, status: DataFrame | None = None) -> DataFrame:
     """Rows per status in the end-of-term status table (a load check)."""
     if status is None:

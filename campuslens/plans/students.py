@@ -157,6 +157,27 @@ def active_students(wh: Warehouse, as_of) -> DataFrame:
     ).distinct()
 
 
+def term_retention_cohorts(wh: Warehouse) -> DataFrame:
+    """Retention of each start-term cohort over its following terms.
+
+    A student's cohort in a program is the term of their first term there;
+    students without one form a cohort of their own.  Rows equal in student,
+    program and month end are copies and count once.
+    """
+    student = ["student_pidm", "program_code"]
+    rows = wh.student_month.select(*student, "month_end_date", "term_code", "term_sequence", "term_start_date",
+                                   "t2t_reten_denom", "t2t_reten_numer").dropDuplicates([*student, "month_end_date"])
+    first = F.struct(F.col("term_start_date").isNull(), "term_start_date", "term_code")
+    starts = (wh.student_month.filter(F.col("term_sequence") == 1).groupBy(*student)
+              .agg(F.min(first)["term_code"].alias("start_term_code")))
+    counted = rows.filter(F.col("t2t_reten_denom") == 1)
+    joined = counted.join(starts, [counted[k].eqNullSafe(starts[k]) for k in student], "left")
+    retained = F.count(F.when(F.col("t2t_reten_numer") == 1, 1))
+    return joined.groupBy("start_term_code", "term_sequence").agg(
+        F.count(F.lit(1)).alias("n_t2t_denom"), retained.alias("n_t2t_retains"),
+        (retained / F.count(F.lit(1))).alias("retention_rate"))
+
+
 def audit_periods(wh: Warehouse, since, as_of, drops: DataFrame | None = None) -> DataFrame:
     """Month ends loaded by the drop measures, ascending with NULL last."""
     drops = drops if drops is not None else monthly_drops(wh, since, as_of)
@@ -171,8 +192,7 @@ def kpi_totals(kpis: DataFrame, keys) -> DataFrame:
 
 
 
-def approx_active_students_by_college(wh: Warehouse, relative_error: float = 0.005) -> DataFrame:
+def approx_active_students_by_college(wh: Warehouse) -> DataFrame:
     """Estimated distinct active students per month end and college (exact for small groups)."""
     return approx_distinct_count(wh.student_month.filter(F.col("active") == 1),
-                                 ["month_end_date", "college_code"], "student_pidm", "n_active",
-                                 relative_error)
+                                 ["month_end_date", "college_code"], "student_pidm", "n_active")

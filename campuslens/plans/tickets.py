@@ -11,6 +11,9 @@ DEFAULT_FEEDBACK_PREFIX = "https://feedback.example/"
 DEFAULT_ISSUE_PREFIX = "https://issues.example/"
 TICKET_COLUMNS = ["tool", "ticket_link", "ticket_name", "end_date", "status", "assigned_to",
                   "type", "subtype", "pdev_team", "course_number"]
+# Column types of the ticket table, in report order.
+TICKET_SCHEMA = ("tool string, ticket_link string, ticket_name string, end_date date, status string, assigned_to string, "
+                 "type string, subtype string, pdev_team string, course_number string")
 
 
 def _link(prefix: str, ident) -> F.Column:

@@ -2,7 +2,8 @@
 
 Each function takes a SparkSession and the folder holding the source tables
 (``<folder>/<table>.parquet``), reads them with their declared schemas and
-returns the report as a lazy DataFrame.  Reporting parameters are keyword
+returns the report as a DataFrame; reports on statuses write shared
+intermediates while they are built.  Reporting parameters are keyword
 arguments; their defaults describe one reporting run in the autumn 2017
 term calendar (reporting moment 2017-10-15 12:00, window from 2017-07-01).
 Production runs pass their own ``as_of`` — reports never read the clock.
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslens.plans import activity, courses, dictionary, features, roster, signals
+from campuslens.plans import activity, courses, dictionary, features, milestones, roster, signals
 from campuslens.plans import status, students, targets, tickets
 from campuslens.sources.warehouse import Warehouse
 
@@ -128,9 +129,11 @@ def dormant_student_outreach(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFram
     return courses.dormant_student_outreach(_wh(spark, source_dir), as_of)
 
 
-def status_history_backfill(spark, source_dir, moments=DEFAULT_MOMENTS) -> DataFrame:
-    """Weekly course history rebuilt for a series of reporting moments."""
-    return courses.status_history_backfill(_wh(spark, source_dir), moments)
+def status_history_backfill(spark, source_dir, moments=DEFAULT_MOMENTS, out=None) -> DataFrame:
+    """Backfill job: the weekly snapshot of each past moment appended to history; returns those rows."""
+    from campuslens.jobs import courses as course_jobs
+
+    return course_jobs.status_history_backfill(_wh(spark, source_dir), moments, _out(spark, out, "backfill"))
 
 
 def course_status_trend(spark, source_dir, moments=DEFAULT_MOMENTS) -> DataFrame:
@@ -158,6 +161,21 @@ def audit_history_rows(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return courses.audit_history_rows(_wh(spark, source_dir), as_of)
 
 
+def course_engagement_funnel(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of enrolments per course and month of term that reached each stage."""
+    return courses.course_engagement_funnel(_wh(spark, source_dir), as_of)
+
+
+def curriculum_pace(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Completion terms against the suggested term per program version and course."""
+    return courses.curriculum_pace(_wh(spark, source_dir), as_of)
+
+
+def enrollment_milestones(spark, source_dir, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """First unit, pre-assessment, assessment and returned task of each closed enrolment."""
+    return milestones.enrollment_milestones(_wh(spark, source_dir), since, as_of)
+
+
 # Program measures -------------------------------------------------------
 
 def active_students(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -200,6 +218,11 @@ def program_kpi_rates(spark, source_dir, since=DEFAULT_SINCE, as_of=DEFAULT_AS_O
     return students.program_kpi_rates(_wh(spark, source_dir), since, as_of)
 
 
+def term_retention_cohorts(spark, source_dir) -> DataFrame:
+    """Term-to-term retention of each start-term cohort."""
+    return students.term_retention_cohorts(_wh(spark, source_dir))
+
+
 def audit_periods(spark, source_dir, since=DEFAULT_SINCE, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Month ends loaded by the drop measures, sorted."""
     return students.audit_periods(_wh(spark, source_dir), since, as_of)

@@ -9,14 +9,20 @@ it again.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from campuslens.functions.rules import moment_text
 from campuslens.operators.reuse import checkpoint_dir
 
 
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the table at ``path`` has finished; a stopped one leaves a folder without the mark."""
+    return table_exists(spark, os.path.join(path, "_SUCCESS"))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists at ``path`` (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm
@@ -61,9 +67,15 @@ def append_history(df: DataFrame, path: str, period_col: str, replace_periods: b
         writer.mode("append").parquet(path)
 
 
-def read_history(spark: SparkSession, path: str, columns) -> DataFrame:
-    """A history table with its columns in report order."""
-    return spark.read.parquet(path).select(*columns)
+def replace_period(df: DataFrame, path: str, period_col: str, period: str) -> None:
+    """Make ``df`` the only rows of one period of a history table, even if it has none."""
+    df.write.mode("overwrite").parquet(os.path.join(path, f"{period_col}={period}"))
+
+
+def read_history(spark: SparkSession, path: str, columns, schema: str | None = None) -> DataFrame:
+    """A history table with its columns in report order; with ``schema`` it may be empty."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).select(*columns)
 
 
 def with_comments(df: DataFrame, comments: dict[str, str | None]) -> DataFrame:
@@ -88,12 +100,9 @@ def run_folder(spark: SparkSession, name: str = "run") -> str:
     Jobs write where their caller says; this is the default when a caller
     gives no output folder.
     """
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise ValueError("no output folder given and spark.checkpoint.dir is not set")
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def period_key(col: str):
+def period_key(as_of) -> str:
     """Text key of a run moment, safe as a partition value (e.g. 20171015T120000)."""
-    return F.date_format(F.col(col), "yyyyMMdd'T'HHmmss")
+    return re.sub(r"[-:]", "", moment_text(as_of)).replace(" ", "T").replace(".", "_")

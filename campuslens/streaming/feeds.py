@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from campuslens.sources.schemas import schema_of
+from campuslens.sources.sinks import table_exists
 from campuslens.sources.warehouse import blanks_to_null
 
 
@@ -37,11 +38,15 @@ def read_feed(spark: SparkSession, folder: str, table: str,
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows to partition ``batch_id`` of a changelog.
 
-    Partition overwrite makes a replayed batch replace its earlier output.
+    A replayed batch replaces its earlier output, even by no rows.
     """
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.partitionBy("batch_id").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+
+def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches of a changelog; one that has no rows yet is an empty table."""
+    schema = f"{schema}, batch_id bigint"
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def latest_by_key(changelog: DataFrame, keys, value_cols) -> DataFrame:

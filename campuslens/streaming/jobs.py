@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from campuslens.plans import roster as rosters
 from campuslens.plans import status as statuses
 from campuslens.plans import tickets
-from campuslens.sources.sinks import replace_table, table_exists
+from campuslens.sources.sinks import replace_table, table_complete
 from campuslens.sources.warehouse import Warehouse
-from campuslens.streaming.feeds import latest_by_key, read_feed, run_until_caught_up, write_batch
+from campuslens.streaming.feeds import latest_by_key, read_changelog, read_feed, run_until_caught_up, write_batch
 
 UNIT_KEYS = ["student_pidm", "course_number", "calendar_date"]
 RETURN_KEYS = ["student_pidm", "assessment_code"]
 TICKET_KEYS = ["tool", "ticket_name"]
+UNIT_TOTALS = "student_pidm bigint, course_number string, calendar_date date, n_rows bigint, units bigint"
+TASK_RETURNS = "student_pidm bigint, assessment_code string, n_returned bigint, first_returned timestamp_ntz"
 
 
 def _start(stream, out: str, name: str, sink, mode: str = "append", trigger=None):
@@ -55,7 +57,7 @@ def engagement_stream_units(spark: SparkSession, landing: str, out: str,
 
 def current_unit_totals(spark: SparkSession, out: str) -> DataFrame:
     """Newest running totals per student, course and day."""
-    return latest_by_key(spark.read.parquet(os.path.join(out, "unit_totals")), UNIT_KEYS,
+    return latest_by_key(read_changelog(spark, os.path.join(out, "unit_totals"), UNIT_TOTALS), UNIT_KEYS,
                          ["n_rows", "units"])
 
 
@@ -84,7 +86,7 @@ def task_stream_returns(spark: SparkSession, landing: str, out: str,
 
 def current_task_returns(spark: SparkSession, out: str) -> DataFrame:
     """Newest returned-task counts per student and assessment."""
-    return latest_by_key(spark.read.parquet(os.path.join(out, "task_returns")), RETURN_KEYS,
+    return latest_by_key(read_changelog(spark, os.path.join(out, "task_returns"), TASK_RETURNS), RETURN_KEYS,
                          ["n_returned", "first_returned"])
 
 
@@ -120,7 +122,7 @@ def ticket_stream_current(spark: SparkSession, landing: str, out: str,
 def current_tickets(spark: SparkSession, out: str) -> DataFrame:
     """The current row of every ticket, in the unified ticket schema."""
     values = [c for c in tickets.TICKET_COLUMNS if c not in TICKET_KEYS]
-    latest = latest_by_key(spark.read.parquet(os.path.join(out, "tickets")), TICKET_KEYS, values)
+    latest = latest_by_key(read_changelog(spark, os.path.join(out, "tickets"), tickets.TICKET_SCHEMA), TICKET_KEYS, values)
     return latest.select(tickets.TICKET_COLUMNS)
 
 
@@ -160,10 +162,10 @@ def activity_stream_status(wh: Warehouse, landing: str, as_of, out: str,
     roster_path = os.path.join(out, "roster")
     log_path = os.path.join(out, "activity_log")
     status_path = os.path.join(out, "status_changes")
-    if not table_exists(spark, roster_path):
+    if not table_complete(spark, roster_path):
         replace_table(rosters.active_roster(wh, as_of), roster_path)
     roster = spark.read.parquet(roster_path)
-    if not table_exists(spark, os.path.join(status_path, "batch_id=-1")):
+    if not table_complete(spark, os.path.join(status_path, "batch_id=-1")):
         empty = {name: wh.table(name).limit(0) for name in ACTIVITY_FEEDS}
         write_batch(statuses.status_of_roster(roster, _ActivityOverlay(wh, empty), as_of),
                     status_path, -1)

@@ -26,6 +26,15 @@ def test_active_students_by_college_within_two_percent(spark, sf001):
           ["month_end_date", "college_code"], "n_active", 0.02)
 
 
+def test_large_groups_are_estimated_by_the_sketch(spark):
+    from campuslens.operators.aggregates import approx_distinct_count
+
+    rows = spark.range(400_000).select((F.col("id") % 2).alias("g"), (F.col("id") % 300_000).alias("v"))
+    got = {r.g: r.n for r in approx_distinct_count(rows, ["g"], "v", "n").collect()}
+    assert all(abs(n - 150_000) <= 0.02 * 150_000 for n in got.values()), got
+    assert any(n != 150_000 for n in got.values())
+
+
 def test_summary_estimates_within_five_percent_and_zero_rows_exact(spark, sf001):
     exact = reports.daily_course_summary(spark, sf001).groupBy().agg(
         F.count(F.lit(1)).alias("rows"), F.sum("n").alias("n")).collect()[0]

@@ -30,7 +30,8 @@ def test_daily_refresh_is_repeatable(spark, sf001, scratch_dir):
 
 def test_detail_refresh_refuses_to_overwrite(spark, sf001, scratch_dir):
     wh = Warehouse(spark, sf001)
-    course_jobs.daily_detail_refresh(wh, AS_OF, scratch_dir)
+    written = course_jobs.daily_detail_refresh(wh, AS_OF, scratch_dir)
+    assert same_rows(written, courses.daily_student_detail(wh, AS_OF))
     detail = os.path.join(scratch_dir, "daily_student_detail")
     before = sorted(os.listdir(detail))
     with pytest.raises(FileExistsError):
@@ -79,7 +80,8 @@ def test_documented_table_keeps_rows_and_carries_comments(spark, sf001, scratch_
     wh = Warehouse(spark, sf001)
     comments = program_jobs.documented_table_write(wh, "student_month", scratch_dir)
     written = spark.read.parquet(os.path.join(scratch_dir, "student_month"))
-    assert same_rows(written, wh.student_month)
+    assert same_rows(written, wh.raw("student_month"))
+    assert written.filter("marital_status = ''").count() > 0  # blank text stays blank
     want = {r.column_name: r.comment for r in comments.collect()}
     got = {f.name: f.metadata.get("comment") for f in written.schema.fields}
     assert got == want
@@ -132,6 +134,33 @@ def test_quarantine_counts_match_reference_sql(spark, sf001, scratch_dir):
     assert ok, message
 
 
+def test_empty_snapshot_replaces_a_partial_archive_and_the_roster_is_rebuilt(spark, sf001, scratch_dir):
+    wh = Warehouse(spark, sf001)
+    late = "2030-01-01 00:00:00"  # no term is open then
+    stale = courses.weekly_course_snapshot(wh, PREV).limit(5)
+    stale.write.parquet(os.path.join(scratch_dir, course_jobs.WEEKLY_HISTORY, "run_key=20300101T000000"))
+    result = course_jobs.weekly_course_refresh(wh, AS_OF, late, scratch_dir)
+    assert result["archived"].count() == 0
+    assert result["roster"].count() > 0
+
+
+def test_backfill_archives_each_listed_moment_repeats_included(spark, sf001, scratch_dir):
+    wh = Warehouse(spark, sf001)
+    rows = course_jobs.status_history_backfill(wh, [PREV, AS_OF, PREV], scratch_dir)
+    once = {t: courses.weekly_course_snapshot(wh, t) for t in (PREV, AS_OF)}
+    assert same_rows(rows, once[PREV].unionByName(once[AS_OF]).unionByName(once[PREV]))
+    assert course_jobs.weekly_history(spark, scratch_dir).count() == rows.count()
+
+
+def test_targets_and_tickets_jobs_write_their_reports(spark, sf001, scratch_dir):
+    from campuslens.plans import targets, tickets
+
+    wh = Warehouse(spark, sf001)
+    assert same_rows(program_jobs.monthly_targets_refresh(wh, AS_OF, scratch_dir), targets.college_targets(wh, AS_OF))
+    assert same_rows(spark.read.parquet(os.path.join(scratch_dir, "program_targets")), targets.program_targets(wh))
+    assert same_rows(program_jobs.monthly_tickets_refresh(wh, scratch_dir), tickets.unified_tickets(wh))
+
+
 def test_first_weekly_run_archives_nothing_and_builds_the_roster(spark, sf001, scratch_dir):
     from campuslens import reports
 

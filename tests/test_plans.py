@@ -4,7 +4,7 @@ import pytest
 
 from campuslens import reports
 
-REPORTS = ["daily_course_summary", "daily_student_detail", "monthly_course_outcomes",
+REPORTS = ["active_roster", "daily_status", "daily_course_summary", "daily_student_detail", "monthly_course_outcomes",
            "monthly_program_kpis", "college_targets", "unified_tickets",
            "dictionary_conflicts", "student_activity_timeline", "out_of_term_activity",
            "engagement_weekly_units", "active_students"]
@@ -27,14 +27,22 @@ def test_roster_filters_reach_the_parquet_scan(spark, sf001):
     text = plan_text(reports.active_roster(spark, sf001))
     assert "EqualTo(course_assign,1)" in text
     assert "EqualTo(active,1)" in text
-    assert "GreaterThan(term_end_date" in text or "term_end_date" in text
+    assert "GreaterThan(term_end_date" in text or "GreaterThanOrEqual(term_end_date" in text
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    text = plan_text(reports.engagement_weekly_units(spark, sf001))
-    assert "ReadSchema: struct<student_pidm:bigint,course_number:string,calendar_date:date,n_complete:int>" in text
+    text = plan_text(reports.approx_course_month_students(spark, sf001))
+    assert "ReadSchema: struct<month_end_date:date,c_id:string,s_id:bigint>" in text
 
 
 def test_dimensions_are_broadcast_and_facts_are_not(spark, sf001):
-    text = plan_text(reports.active_roster(spark, sf001))
-    assert "BroadcastExchange" in text
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # the test tables are all small enough to be broadcast by size
+    try:
+        text = plan_text(reports.active_roster(spark, sf001))
+    finally:
+        spark.conf.set(threshold, usual)
+    tree = text.split("\n(1) ")[0].splitlines()
+    assert sum("BroadcastHashJoin" in line for line in tree) == 2  # course and program catalogue
+    assert sum("SortMergeJoin" in line for line in tree) == 1  # results with students

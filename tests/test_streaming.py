@@ -93,3 +93,25 @@ def test_statuses_follow_late_activity(spark, sf001, scratch_dir):
         land(spark, pieces[1], landing, name, 1)
     got = jobs.activity_stream_status(wh, landing, AS_OF, out)
     assert rows(got) == rows(status.daily_status(wh, AS_OF))
+
+
+def test_a_feed_without_returned_tasks_gives_an_empty_result(spark, scratch_dir):
+    # A made-up submission that was never returned.
+    import datetime as dt
+
+    from campuslens.sources.schemas import schema_of
+    from campuslens.streaming import jobs as streams
+
+    landing = os.path.join(scratch_dir, "landing")
+    spark.createDataFrame([(1, 1, "A", dt.datetime(2017, 9, 1), 0)], schema_of("task_submission")).write.parquet(
+        os.path.join(landing, "task_submission.parquet"))
+    assert streams.task_stream_returns(spark, landing, os.path.join(scratch_dir, "out")).count() == 0
+
+
+def test_restart_after_a_stop_while_the_roster_was_written(spark, sf001, scratch_dir):
+    from campuslens.sources.warehouse import Warehouse
+    from campuslens.streaming import jobs as streams
+
+    os.makedirs(os.path.join(scratch_dir, "roster", "_temporary", "0"))
+    rows = streams.activity_stream_status(Warehouse(spark, sf001), sf001, "2017-10-15 12:00:00", scratch_dir)
+    assert rows.count() > 0
