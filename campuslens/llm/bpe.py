@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import dataclass, field
+from array import array
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import cached_property
 
 import ahocorasick
@@ -26,7 +28,7 @@ _LATIN_PIECES = re.compile(
     rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LATIN}]+| ?[0-9]+| ?[^\t-\r {_LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 
 # Encoded pieces that a Python worker remembers before it starts anew.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 800_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -36,6 +38,20 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
 
 
+class _Pieces(dict):
+    """Token ids of pieces, each encoded when it is first asked for."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        ids = self[piece] = array("i", self.encode(piece.encode())).tobytes()
+        return ids
+
+
 @dataclass
 class BytePairVocabulary:
     """Tokens, merges and special tokens of a byte-level BPE tokenizer.
@@ -46,7 +62,6 @@ class BytePairVocabulary:
     tokens: list[bytes]
     parts: dict[int, tuple[int, int]]
     special: dict[str, int]
-    remembered: dict[str, bytes] = field(default_factory=dict)
 
     @classmethod
     def read(cls, path: str) -> BytePairVocabulary:
@@ -74,19 +89,27 @@ class BytePairVocabulary:
 
     def __setstate__(self, state: tuple) -> None:
         self.tokens, self.parts, self.special = state
-        self.remembered = {}
+
+    @cached_property
+    def pieces(self) -> _Pieces:
+        return _Pieces(self.encode_piece)
 
     @cached_property
     def merges(self) -> dict[tuple[int, int], int]:
         return {pair: merged for merged, pair in self.parts.items()}
 
+    @cached_property
+    def sizes(self) -> list[int]:
+        """The length of each token in bytes."""
+        return list(map(len, self.tokens))
+
     @cached_property
     def suffixes(self) -> ahocorasick.Automaton:
         """Finds, at each end position, every token that ends there."""
-        found = ahocorasick.Automaton()
+        found = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for k, token in enumerate(self.tokens):
             if token and (len(token) == 1 or k in self.parts):
-                found.add_word(token.decode("latin-1"), (k, len(token)))
+                found.add_word(token.decode("latin-1"), k)
         found.make_automaton()
         return found
 
@@ -122,7 +145,7 @@ class BytePairVocabulary:
         They don't if some merge joins what stands at their border before
         either side has moved on.  Of equal merges the leftmost comes first.
         """
-        if len(self.compatible) >= 2 * REMEMBERED_PIECES:
+        if len(self.compatible) >= REMEMBERED_PIECES:
             self.compatible.clear()
         return not any(
             merged < until_a and merged <= until_b
@@ -135,25 +158,28 @@ class BytePairVocabulary:
         For every prefix the last token of its encoding is unique: the one
         that ends there and stands next to the last token of what precedes it.
         """
-        last, length, done = [-1] * (len(piece) + 1), [0] * (len(piece) + 1), -1
-        known, base = self.compatible, len(self.tokens)
-        for end, (token, size) in self.suffixes.iter(piece.decode("latin-1")):
+        last, done = [0] * (len(piece) + 1), -1  # the token that ends at each place
+        known, base, sizes = self.compatible, len(self.tokens), self.sizes
+        stands = known.get
+        for end, token in self.suffixes.iter(piece.decode("latin-1")):
             if end == done:
                 continue
-            start = end + 1 - size
+            start = end + 1 - sizes[token]
             if start:
                 pair = last[start] * base + token
-                stands = known.get(pair)
-                if stands is None:
-                    stands = known[pair] = self.stands(last[start], token)
-                if not stands:
+                apart = stands(pair)
+                if apart is None:
+                    apart = known[pair] = self.stands(last[start], token)
+                if not apart:
                     continue
-            last[end + 1], length[end + 1], done = token, size, end
+            last[end + 1], done = token, end
         ids, at = [], len(piece)
         while at:
-            ids.append(last[at])
-            at -= length[at]
-        return ids[::-1]
+            token = last[at]
+            ids.append(token)
+            at -= sizes[token]
+        ids.reverse()
+        return ids
 
     @cached_property
     def _split(self) -> tuple[regex.Pattern, regex.Pattern | None]:
@@ -163,19 +189,12 @@ class BytePairVocabulary:
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; the strings of special tokens become those tokens."""
         split, special = self._split
-        known, out = self.remembered, []
+        ids_of, out = self.pieces.__getitem__, []
         for k, stretch in enumerate(special.split(text) if special else [text]):
             if k % 2:
                 out.append(np.int32(self.special[stretch]).tobytes())
                 continue
-            pieces = (split if _OTHER.search(stretch) else _LATIN_PIECES).findall(stretch)
-            new = set(pieces).difference(known)
-            if len(known) + len(new) > REMEMBERED_PIECES:
-                known.clear()
-                new = set(pieces)
-            for piece in new:
-                known[piece] = np.array(self.encode_piece(piece.encode()), np.int32).tobytes()
-            out.extend(map(known.__getitem__, pieces))
+            out.extend(map(ids_of, (split if _OTHER.search(stretch) else _LATIN_PIECES).findall(stretch)))
         return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -198,6 +217,20 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary, text_col: str
     return docs.withColumn("ids", encode(F.col(text_col)))
 
 
+def round_trip(docs: DataFrame, vocabulary: BytePairVocabulary, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` as by :func:`encode_texts` and the text ``decoded`` from them, in one pass."""
+    kind = pa.list_(pa.int32())
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def run(text: pa.Array) -> pa.Array:
+        found = [vocabulary.encode(t or "") for t in text.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array(found, kind), pa.array([vocabulary.decode(x) for x in found], pa.string())],
+                                          ["ids", "decoded"])
+
+    tripped = docs.withColumn("__trip", run(F.col(text_col)))
+    return tripped.withColumn("ids", F.col("__trip.ids")).withColumn("decoded", F.col("__trip.decoded")).drop("__trip")
+
+
 def decode_ids(encoded: DataFrame, vocabulary: BytePairVocabulary, ids_col: str = "ids") -> DataFrame:
     """``encoded`` with the text of its token ids in ``decoded``; NULL ids give an empty text."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.llm.archives import read_index, write_archives
-from campuslens.llm.bpe import BytePairVocabulary, decode_ids, encode_texts
+from campuslens.llm.bpe import BytePairVocabulary, round_trip
 from campuslens.llm.chat import rotate_perspectives
 from campuslens.llm.decontamination import benchmark_overlaps
 from campuslens.llm.main_text import extract_main_text, fit_labeller
@@ -49,8 +49,7 @@ def token_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     """Digests of the token ids of every document and of the text decoded from them."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = BytePairVocabulary.read(os.path.join(folder, VOCABULARY_FILE))
-    encoded = encode_texts(_table(spark, source_dir, "documents").select("doc_id", "text"), vocabulary)
-    return decode_ids(encoded.select("doc_id", "ids"), vocabulary).select(
+    return round_trip(_table(spark, source_dir, "documents").select("doc_id", "text"), vocabulary).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
