@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -60,7 +61,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     kind = F.when(F.col("first") < F.col("id"), "revisit").otherwise("response")
     block = F.concat(F.lit(_HTTP), F.when(kind == "revisit", "").otherwise(F.col("html")))
     (rows.select(_record(kind, block).alias("value")).write.option("lineSep", "\r\n\r\n")
-     .option("maxRecordsPerFile", FILE_RECORDS).text(folder))
+     .option("maxRecordsPerFile", FILE_RECORDS).option("compression", "gzip").text(folder))
 
 
 def url_key(url: str) -> str:
@@ -87,6 +88,8 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             data, at, found = content.as_buffer().to_pybytes(), 0, []
+            if data.startswith(b"\x1f\x8b"):
+                data = gzip.decompress(data)
             while at < len(data):
                 head = data.index(b"\r\n\r\n", at)
                 fields = dict(line.split(": ", 1) for line in data[at:head].decode().split("\r\n")[1:] if ": " in line)
@@ -177,7 +180,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     the whole sort key, so that even the captures of one URL spread over
     tasks, and each range merges its pieces; ranges follow one another, which
     puts every URL's history in order.  An entry has the record's type,
-    target, payload size and digest, and its file, offset and length.
+    target, payload size and digest, and its file, offset and length; places
+    in a compressed file are those of its decompressed bytes.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     entries = files.mapInArrow(_entries, _INDEX)
