@@ -1,4 +1,4 @@
-"""Shared operators: bounded broadcast, zero-filled grid and hybrid distinct counts."""
+"""Shared operators: bounded broadcast, zero-filled grid and distinct-count sketches."""
 
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ def test_grid_keeps_null_axis_values_without_a_join(spark):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_hybrid_distinct_count_is_exact_for_small_groups_and_null_keys(spark):
+def test_distinct_count_holds_small_groups_and_null_keys(spark):
     rows = [(None, i % 7) for i in range(40)] + [("k", i) for i in range(30)] + [("k", 3)]
     df = spark.createDataFrame(rows, "key string, v int")
     got = {r.key: r.n for r in approx_distinct_count(df, ["key"], "v", "n").collect()}
