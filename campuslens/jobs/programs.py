@@ -28,12 +28,13 @@ def monthly_student_refresh(wh: Warehouse, since, as_of, out: str,
     loaded are written as ``check_periods``.
     """
     replace_table(students.active_students(wh, as_of), os.path.join(out, "active_students"))
+    months = materialize(students.student_flags(wh, since, as_of))
     staged = {}
     for name, plan in (("monthly_headcount", students.monthly_headcount),
                        ("monthly_drops", students.monthly_drops),
                        ("monthly_retention", students.monthly_retention),
                        ("monthly_on_time_progress", students.monthly_on_time_progress)):
-        staged[name] = replace_table(plan(wh, since, as_of), os.path.join(out, name))
+        staged[name] = replace_table(plan(wh, since, as_of, months), os.path.join(out, name))
     families = [staged["monthly_headcount"], staged["monthly_drops"],
                 staged["monthly_retention"], staged["monthly_on_time_progress"]]
     kpis = materialize(students.monthly_program_kpis(wh, since, as_of, families=families))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from campuslens.functions.rules import (
     as_moment, collapse_marital_status, moment, prev_month_end, safe_ratio, term_month)
 from campuslens.operators.aggregates import approx_distinct_count
+from campuslens.operators.reuse import materialize
 from campuslens.plans.roster import program_catalog
 from campuslens.sources.warehouse import Warehouse
 
@@ -34,60 +35,71 @@ ACTIVE_STUDENT_COLUMNS = [
 ]
 
 
-def _months_in_window(wh: Warehouse, since, as_of, keep) -> DataFrame:
-    rows = wh.student_month.filter(
-        as_moment("month_end_date").between(moment(since), moment(as_of)) & keep)
+# Student-month flags that the measure families count.
+MONTH_FLAGS = ["active", "new_start", "grad", "return_from_drop", "drops", "student_month_retention_den",
+               "t2t_reten_denom", "t2t_reten_numer", "term_otp"]
+
+
+def student_flags(wh: Warehouse, since, as_of) -> DataFrame:
+    """Distinct student-months of the window with their program version and flags.
+
+    All measure families count from these rows, so callers of several
+    families write them once.
+    """
+    rows = wh.student_month.filter(as_moment("month_end_date").between(moment(since), moment(as_of)))
     catalog = wh.dimension(program_catalog(wh), "program_guide")
-    return rows.join(catalog, ["program_code", "term_code_ctlg"], "inner") \
-        .withColumn("prev_month_end", F.col("month_end_date"))
+    return (rows.join(catalog, ["program_code", "term_code_ctlg"], "inner")
+            .withColumn("prev_month_end", F.col("month_end_date"))
+            .select(*KEYS, "student_pidm", *MONTH_FLAGS).distinct())
 
 
-def _family(wh: Warehouse, since, as_of, keep, flags, measures) -> DataFrame:
-    tuples = _months_in_window(wh, since, as_of, keep).select(*KEYS, "student_pidm", *flags).distinct()
-    return tuples.groupBy(*KEYS).agg(*measures)
+def _family(wh: Warehouse, since, as_of, months: DataFrame | None, keep, flags, measures) -> DataFrame:
+    months = student_flags(wh, since, as_of) if months is None else months
+    return months.filter(keep).select(*KEYS, "student_pidm", *flags).distinct().groupBy(*KEYS).agg(*measures)
 
 
-def monthly_drops(wh: Warehouse, since, as_of) -> DataFrame:
+def monthly_drops(wh: Warehouse, since, as_of, months: DataFrame | None = None) -> DataFrame:
     """Drops, returns from drop and the drop denominator per month and program.
 
     Only months with a return from drop or a retention-denominator flag are
     used, so a drop without either is not counted.
     """
     keep = (F.col("return_from_drop") == 1) | (F.col("student_month_retention_den") == 1)
-    return _family(wh, since, as_of, keep,
+    return _family(wh, since, as_of, months, keep,
                    ["return_from_drop", "drops", "student_month_retention_den"],
                    [F.sum("return_from_drop").cast("long").alias("n_drop_returns"),
                     F.sum("drops").cast("long").alias("n_drops"),
                     F.sum("student_month_retention_den").cast("long").alias("n_drop_denom")])
 
 
-def monthly_retention(wh: Warehouse, since, as_of) -> DataFrame:
+def monthly_retention(wh: Warehouse, since, as_of, months: DataFrame | None = None) -> DataFrame:
     """Term-to-term retention numerator and denominator per month and program."""
-    return _family(wh, since, as_of, F.col("t2t_reten_denom") == 1,
+    return _family(wh, since, as_of, months, F.col("t2t_reten_denom") == 1,
                    ["t2t_reten_denom", "t2t_reten_numer"],
                    [F.sum("t2t_reten_numer").cast("long").alias("n_t2t_retains"),
                     F.sum("t2t_reten_denom").cast("long").alias("n_t2t_denom")])
 
 
-def monthly_headcount(wh: Warehouse, since, as_of) -> DataFrame:
+def monthly_headcount(wh: Warehouse, since, as_of, months: DataFrame | None = None) -> DataFrame:
     """Active students, new starts and graduates per month and program."""
     keep = (F.col("active") == 1) | (F.col("new_start") == 1) | (F.col("grad") == 1)
-    return _family(wh, since, as_of, keep, ["active", "new_start", "grad"],
+    return _family(wh, since, as_of, months, keep, ["active", "new_start", "grad"],
                    [F.sum("active").cast("long").alias("n_actives"),
                     F.sum("new_start").cast("long").alias("n_newbies"),
                     F.sum("grad").cast("long").alias("n_grads")])
 
 
-def monthly_on_time_progress(wh: Warehouse, since, as_of) -> DataFrame:
+def monthly_on_time_progress(wh: Warehouse, since, as_of, months: DataFrame | None = None) -> DataFrame:
     """On-time progress numerator and denominator per month and program."""
-    return _family(wh, since, as_of, F.col("term_otp").isNotNull(), ["term_otp"],
+    return _family(wh, since, as_of, months, F.col("term_otp").isNotNull(), ["term_otp"],
                    [F.count(F.lit(1)).alias("n_otp_denom"),
                     F.sum("term_otp").cast("long").alias("n_otp")])
 
 
 def _families(wh: Warehouse, since, as_of) -> list[DataFrame]:
-    return [monthly_headcount(wh, since, as_of), monthly_drops(wh, since, as_of),
-            monthly_retention(wh, since, as_of), monthly_on_time_progress(wh, since, as_of)]
+    months = materialize(student_flags(wh, since, as_of))
+    return [plan(wh, since, as_of, months) for plan in
+            (monthly_headcount, monthly_drops, monthly_retention, monthly_on_time_progress)]
 
 
 def monthly_program_kpis(wh: Warehouse, since, as_of, families: list[DataFrame] | None = None) -> DataFrame:

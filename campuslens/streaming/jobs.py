@@ -128,6 +128,9 @@ def current_tickets(spark: SparkSession, out: str) -> DataFrame:
 
 # Enrolment statuses ------------------------------------------------------
 
+# The activity log is cut by student, so a batch reads only what its students may have logged.
+LOG_BUCKETS = 256
+ACTIVITY_LOG = "feed string, row string, student_pidm bigint, bucket int"
 ACTIVITY_FEEDS = ("engagement", "objective_attempt", "task_submission")
 
 
@@ -177,9 +180,12 @@ def activity_stream_status(wh: Warehouse, landing: str, as_of, out: str,
     stream = feeds[0].unionByName(feeds[1]).unionByName(feeds[2])
 
     def sink(batch: DataFrame, bid: int):
-        write_batch(batch, log_path, bid)
-        logged = spark.read.parquet(log_path).filter(F.col("batch_id") <= bid)
+        batch = batch.withColumn("bucket", F.pmod(F.hash("student_pidm"), F.lit(LOG_BUCKETS)))
+        batch.write.partitionBy("bucket").mode("overwrite").parquet(os.path.join(log_path, f"batch_id={bid}"))
         touched = batch.select("student_pidm").distinct()
+        buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        logged = read_changelog(spark, log_path, ACTIVITY_LOG).filter(
+            (F.col("batch_id") <= bid) & F.col("bucket").isin(buckets))
         overlay = {}
         for name in ACTIVITY_FEEDS:
             schema = wh.table(name).schema
