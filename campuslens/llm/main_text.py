@@ -262,7 +262,7 @@ def layout(texts: list[str], draw: random.Random) -> tuple[list[Leaf], list[int]
 
 def fit_labeller(pages: DataFrame, html_col: str = "html", sample_pages: int = SAMPLE_PAGES) -> BlockLabeller:
     """Train a labeller on random layouts filled with texts of at most ``sample_pages`` pages."""
-    rows = pages.select(html_col).dropna().orderBy(F.xxhash64(html_col)).limit(sample_pages).collect()
+    rows = pages.select(html_col).dropna().limit(sample_pages).collect()
     texts = sorted({leaf.text for row in rows for leaf in leaves(row[0])}) or ["A line of text."]
     draw = random.Random(3)
     made = [layout(texts, draw) for _ in range(TRAINING_PAGES)]

@@ -159,7 +159,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     Labels without id or value are ignored; of repeated labels the largest
     counts.  Without any labels every document later scores 0.5.
     """
-    sample = (labels.select(F.col(id_col).alias("key"), F.col(label_col).cast("int").alias("toxic")).dropna()
+    known = labels.select(F.col(id_col).alias("key"), F.col(label_col).cast("int").alias("toxic")).dropna()
+    share = min(1.0, 2 * sample_rows / max(known.count(), 1))  # about twice the sample, before the best hashes are taken
+    sample = (known.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000)
               .groupBy("key").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("key"), "key").limit(sample_rows))
     labelled = materialize(
         docs.join(F.broadcast(sample), docs[id_col] == sample["key"])
