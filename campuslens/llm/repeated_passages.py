@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campuslens.llm.textblocks import _BASE, _BYTE_CODES, _INVERSE, Block, _powers, mix, text_blocks
+from campuslens.llm.textblocks import BASE, BYTE_CODES, INVERSE, Block, known_powers, mix, text_blocks
 from campuslens.operators.reuse import materialize
 
 PASSAGE_BYTES = 100
@@ -38,8 +38,8 @@ def _phrases(block: Block, length: int) -> tuple[np.ndarray, ...]:
     if n < length:
         return none.view(np.uint64), none.view(np.uint64), none, none, none
     total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[block.data] * _powers(_BASE, n), out=total[1:])
-    back = _powers(_INVERSE, n)
+    np.cumsum(BYTE_CODES[block.data] * known_powers(BASE, n), out=total[1:])
+    back = known_powers(INVERSE, n)
     rolling = mix((total[TRIGGER_BYTES:] - total[:-TRIGGER_BYTES]) * back[:n - TRIGGER_BYTES + 1])
     low = np.uint64(2**32 - 1)
     least = (rolling & ~low) | (low - np.arange(len(rolling), dtype=np.uint64))

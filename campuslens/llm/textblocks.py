@@ -15,9 +15,11 @@ BLOCK_BYTES = 1 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.default_rng(20240229)
-_BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BASE = 0xD1342543DE82EF95  # odd, so its powers can be inverted modulo 2**64
-_INVERSE = pow(_BASE, -1, 2**64)
+# Values of bytes and the base of polynomial hashes modulo 2**64: the hash of
+# any stretch of text follows from running totals.
+BYTE_CODES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BASE = 0xD1342543DE82EF95  # odd, so its powers can be inverted modulo 2**64
+INVERSE = pow(BASE, -1, 2**64)
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -72,7 +74,7 @@ def powers(base: int, n: int) -> np.ndarray:
 _POWERS: dict[int, np.ndarray] = {}
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def known_powers(base: int, n: int) -> np.ndarray:
     """Like :func:`powers`, kept between blocks of ordinary size."""
     if n > 2 * BLOCK_BYTES:
         return powers(base, n)
@@ -107,11 +109,11 @@ def words(block: Block, kept: np.ndarray | None = None) -> Words:
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    codes = _BYTE_CODES[_LOWER[block.data]] * _powers(_BASE, len(block.data))
+    codes = BYTE_CODES[_LOWER[block.data]] * known_powers(BASE, len(block.data))
     codes[~inside] = 0
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes, out=total[1:])
-    hashes = mix((total[ends] - total[begins]) * _powers(_INVERSE, len(block.data))[begins])
+    hashes = mix((total[ends] - total[begins]) * known_powers(INVERSE, len(block.data))[begins])
     rows = np.searchsorted(block.bounds, begins, "right") - 1
     return Words(hashes, rows, begins, ends)
 

@@ -75,7 +75,7 @@ def passages_by_brute_force(rows, length):
     return sorted(out, key=str)
 
 
-def test_repeated_passages_match_brute_force(spark, monkeypatch):
+def test_repeated_passages_match_brute_force(spark):
     rows = made_up_documents()
     found = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA).repartition(3))
     assert found.columns[:4] == ["doc_id", "text", "node", "tag"]

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ def text_of(draw, n):
 
 def test_passages_are_the_maximal_segments():
     scores = {2: 3.0, 3: 1.0, 9: 2.0, 30: 5.0}
-    found = passages(*map(__import__("numpy").array, (list(scores), list(scores.values()))), 0.5)
+    found = passages(np.array(list(scores)), np.array(list(scores.values())), 0.5)
     assert [(a, b) for a, b, _ in found] == [(2, 3), (9, 9), (30, 30)]
-    joined = passages(*map(__import__("numpy").array, ([2, 3, 5], [3.0, 1.0, 2.0])), 0.5)
+    joined = passages(np.array([2, 3, 5]), np.array([3.0, 1.0, 2.0]), 0.5)
     assert joined == [(2, 5, 5.5)]
 
 
