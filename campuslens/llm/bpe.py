@@ -8,6 +8,7 @@ from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -28,7 +29,7 @@ _LATIN_PIECES = re.compile(
     rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LATIN}]+| ?[0-9]+| ?[^\t-\r {_LATIN}0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 
 # Encoded pieces that a Python worker remembers before it starts anew.
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 600_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -84,11 +85,13 @@ class BytePairVocabulary:
             parts[merged], last = (ids[left], ids[right]), merged
         return cls(tokens, parts, special)
 
-    def __getstate__(self) -> tuple:
-        return self.tokens, self.parts, self.special
+    def __reduce__(self) -> tuple:
+        return _in_worker, (self.digest, self.tokens, self.parts, self.special)
 
-    def __setstate__(self, state: tuple) -> None:
-        self.tokens, self.parts, self.special = state
+    @cached_property
+    def digest(self) -> str:
+        """Tells vocabularies apart, whatever file they were read from."""
+        return sha256(repr((self.tokens, sorted(self.parts.items()), sorted(self.special.items()))).encode()).hexdigest()
 
     @cached_property
     def pieces(self) -> _Pieces:
@@ -202,6 +205,17 @@ class BytePairVocabulary:
         return b"".join(map(self.tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
+_VOCABULARIES: dict[str, BytePairVocabulary] = {}
+
+
+def _in_worker(digest: str, *content) -> BytePairVocabulary:
+    """The vocabulary that a Python worker kept from its earlier tasks, with all that it remembers."""
+    if digest not in _VOCABULARIES:
+        _VOCABULARIES.clear()
+        _VOCABULARIES[digest] = BytePairVocabulary(*content)
+    return _VOCABULARIES[digest]
+
+
 def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary, text_col: str = "text") -> DataFrame:
     """``docs`` with the token ids of every whole text in ``ids``.
 
