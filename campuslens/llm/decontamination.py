@@ -16,10 +16,14 @@ from campuslens.llm.textblocks import mix, text_blocks, words
 # agrees with its source under one of the two masks.
 MASKS = ("1111", "10001011")
 LEAST_WORDS = 5  # shorter benchmark items can't be told from chance
-LEAST_SHARE = 0.8  # of an item's words must stand in a document, in place
+LEAST_RUN = 8  # words of an item that make a leak where they stand in a document; all of a shorter item
+# Of these words one in five may differ.  Counted in fifths, a run of words is
+# long enough in common as long as its equal words outweigh the others.
+EQUAL, DIFFERENT = 1, -4
 # Benchmark texts are searched for in blocks of about this many characters,
 # which bounds what the driver and each task hold of them.
 BLOCK_CHARS = 16_000_000
+PAIR_WORDS = 2_000_000  # words of items that are compared at once
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -65,66 +69,91 @@ class _Items:
             table[seeds & np.uint64((1 << self.bits) - 1)] = True
             self.likely.append(table)
 
-    def hits(self, hashes: np.ndarray) -> np.ndarray:
-        """Distinct (item, position of its first word) pairs that share a seed with the words."""
-        out = [np.zeros((0, 2), np.int64)]
+    def hits(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Distinct (item, position of its first word, row) triples that share a seed with the words of a row."""
+        out = [np.zeros((0, 3), np.int64)]
         for mask, (seeds, places), likely in zip(MASKS, self.seeds, self.likely):
             found = _seeds(hashes, mask)
             at = np.flatnonzero(likely[found & np.uint64((1 << self.bits) - 1)])
+            at = at[rows[at] == rows[at + len(mask) - 1]]
             low, high = np.searchsorted(seeds, found[at], "left"), np.searchsorted(seeds, found[at], "right")
             n = high - low
             place = places[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
             item = self.owner[place]
-            out.append(np.stack([item, np.repeat(at, n) - (place - self.starts[item])], 1))
+            at = np.repeat(at, n)
+            out.append(np.stack([item, at - (place - self.starts[item]), rows[at]], 1))
         return np.unique(np.concatenate(out), axis=0)
 
 
+def _longest_runs(equal: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length and equal words of the longest run with four in five words equal, for each stretch of ``size`` flags."""
+    # running totals of each stretch, with a zero ahead; a run is good if the total doesn't fall over it
+    heads = np.cumsum(size + 1) - (size + 1)
+    steps = np.zeros(len(equal) + len(size), np.int64)
+    stretch = np.repeat(np.arange(len(size)), size + 1)
+    inner = np.ones(len(steps), bool)
+    inner[heads] = False
+    steps[inner] = np.where(equal, EQUAL, DIFFERENT)
+    total = np.cumsum(steps)
+    total -= total[heads][stretch]
+    # the earliest place with a total as low; stretches are set so far apart that none finds another's
+    apart = stretch * (10 * int(size.max(initial=0)) + 10)
+    begin = np.searchsorted(-np.minimum.accumulate(total - apart), apart - total, "left")
+    length = np.arange(len(steps)) - begin
+    longest = np.maximum.reduceat(length, heads)
+    ends = np.flatnonzero(length == longest[stretch])
+    end = ends[np.searchsorted(ends, heads)]
+    count = np.cumsum(steps == EQUAL)
+    return end - longest - heads, longest, count[end] - count[end - longest]
+
+
 def _search(items: _Items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
                 found = words(block, _WORD)
-                item, first = items.hits(found.hashes).T
-                if not len(item):
-                    continue
-                # compare the whole item with the words in place, as far as they are of the same document
-                size = items.sizes[item]
-                pair = np.repeat(np.arange(len(item)), size)
-                inner = np.arange(len(pair)) - np.repeat(np.cumsum(size) - size, size)
-                place = first[pair] + inner
-                inside = (place >= 0) & (place < len(found.hashes))
-                place = np.clip(place, 0, max(len(found.hashes) - 1, 0))
-                equal = inside & (found.hashes[place] == items.hashes[items.starts[item[pair]] + inner])
-                row = found.rows[place]
-                # the document that holds most of the equal words, by runs of one row within a pair
-                run_start = np.ones(len(pair), bool)
-                run_start[1:] = (pair[1:] != pair[:-1]) | (row[1:] != row[:-1])
-                runs = np.flatnonzero(run_start)
-                matched = np.add.reduceat(equal.astype(np.int64), runs)
-                good = matched >= np.ceil(LEAST_SHARE * size[pair[runs]] - 1e-9)
-                runs, matched = runs[good], matched[good]
-                which = pair[runs]
-                rows = row[runs]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(rows + block.start)), pa.array(items.ids[item[which]]),
-                     pa.array(np.maximum(first[which] - np.searchsorted(found.rows, rows), 0)), pa.array(matched),
-                     pa.array(size[which])], ["doc_id", "item_id", "first_word", "matched_words", "item_words"])
+                hits = items.hits(found.hashes, found.rows)
+                bounds = np.cumsum(items.sizes[hits[:, 0]]) // PAIR_WORDS
+                for part in np.split(hits, np.flatnonzero(np.diff(bounds)) + 1):
+                    if not len(part):
+                        continue
+                    # compare the item with the words in place, as far as they are of the same document
+                    item, first, row = part.T
+                    size = items.sizes[item]
+                    pair = np.repeat(np.arange(len(item)), size)
+                    inner = np.arange(len(pair)) - np.repeat(np.cumsum(size) - size, size)
+                    place = first[pair] + inner
+                    inside = (place >= 0) & (place < len(found.hashes))
+                    place = np.clip(place, 0, len(found.hashes) - 1)
+                    equal = (inside & (found.rows[place] == row[pair])
+                             & (found.hashes[place] == items.hashes[items.starts[item[pair]] + inner]))
+                    start, length, matched = _longest_runs(equal, size)
+                    good = length >= np.minimum(size, LEAST_RUN)
+                    item, row, size, matched = item[good], row[good], size[good], matched[good]
+                    begin = np.maximum((first + start)[good] - np.searchsorted(found.rows, row), 0)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array(row + block.start)), pa.array(items.ids[item]),
+                         pa.array(begin), pa.array(matched), pa.array(size)],
+                        ["doc_id", "item_id", "first_word", "matched_words", "item_words"])
 
     return run
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Benchmark items that stand in training documents, with up to a fifth of their words replaced.
+    """Benchmark items that stand in training documents, whole or in part, with up to a fifth of the words replaced.
 
-    Returns one row per document and item: their ids, ``first_word`` (where
-    the item begins in the document), ``matched_words`` and ``item_words``;
-    of several places of an item in a document the best counts.  Words are
-    runs of letters and digits with A-Z in lower case.
+    A part counts from ``LEAST_RUN`` words on, whatever its share of the item,
+    so that a question without its answer is found too; a shorter item counts
+    as a whole.  Returns one row per document and item: their ids,
+    ``first_word`` (where the common part begins in the document),
+    ``matched_words`` (its equal words) and ``item_words``; of several parts
+    of an item in a document the best counts.  Words are runs of letters and
+    digits with A-Z in lower case.
 
     Every window of words is hashed under fixed masks that leave out some
     positions, on both sides; a common hash fixes how the item lies on the
-    document, and then all its words are compared in place.
+    document, and then the longest run of words that agree is looked for.
 
     The documents are never shuffled: the benchmark goes to them in blocks of
     bounded size, each of which is searched for in all documents.  Items of

@@ -66,6 +66,14 @@ def test_benchmark_items_are_found_with_a_fifth_of_their_words_replaced(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_parts_of_benchmark_items_are_found(spark):
+    words = [f"word{k}" for k in range(100)]
+    docs = {1: words[20:80], 2: [*words[:50], "inserted", *words[50:]], 3: ["ahead", *words[92:]], 4: words[:5], 5: words[::2]}
+    found = benchmark_overlaps(spark.createDataFrame([(k, " ".join(x)) for k, x in docs.items()], "doc_id bigint, text string"),
+                               spark.createDataFrame([(7, " ".join(words))], "item_id bigint, text string"))
+    assert {r.doc_id: r.matched_words for r in found.collect()} == {1: 60, 2: 50, 3: 8}
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
