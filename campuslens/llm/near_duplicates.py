@@ -132,8 +132,10 @@ def _chunk_links(percent: int):
     return run
 
 
-# Documents of one family are compared in chunks of about this many shingles.
+# Documents of one family are compared in chunks of about this many shingles
+# and members; a task holds a count for each pair of members of two chunks.
 CHUNK_SHINGLES = 1 << 16
+CHUNK_MEMBERS = 1_000
 
 
 def _families(compared: DataFrame) -> DataFrame:
@@ -180,10 +182,10 @@ def _remaining_links(postings: DataFrame, homes: DataFrame, parts: DataFrame, se
     rows = materialize(rows.join(open_tokens, "token"))
 
     members = rows.select("node", "n_shingles", "part", "family").distinct()
-    sizes = (members.groupBy("family").agg(F.sum("n_shingles").alias("size"), F.min("part").alias("low"),
-                                           F.max("part").alias("high")).filter("low < high").select("family", "size"))
-    members = members.join(sizes, "family").join(sets, "node").withColumn(
-        "chunk", F.pmod(F.hash("node"), F.ceil(F.col("size") / CHUNK_SHINGLES).cast("int")))
+    n_chunks = F.ceil(F.greatest(F.sum("n_shingles") / CHUNK_SHINGLES, F.count(F.lit(1)) / CHUNK_MEMBERS)).cast("int")
+    sizes = (members.groupBy("family").agg(n_chunks.alias("n_chunks"), F.min("part").alias("low"),
+                                           F.max("part").alias("high")).filter("low < high").select("family", "n_chunks"))
+    members = members.join(sizes, "family").join(sets, "node").withColumn("chunk", F.pmod(F.hash("node"), "n_chunks"))
     chunks = materialize(members.groupBy("family", "chunk").agg(
         F.collect_list(F.struct("node", "part", "shingles")).alias("members")))
     inside = (chunks.alias("l").join(chunks.alias("r"), F.expr("l.family = r.family and l.chunk <= r.chunk"))

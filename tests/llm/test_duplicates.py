@@ -3,7 +3,9 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from campuslens.llm.near_duplicates import near_duplicates
 from campuslens.llm.repeated_passages import remove_repeated_passages
@@ -57,6 +59,28 @@ def test_near_duplicates_match_brute_force(spark, size):
     assert sorted(map(tuple, found.collect()), key=str) == groups_by_brute_force(rows, size)
 
 
+def test_large_families_of_short_texts_are_compared_in_small_chunks(spark, monkeypatch):
+    import campuslens.llm.near_duplicates as module
+
+    def chunk_sizes(percent):
+        def run(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(k).value_lengths().cast(pa.int64()) for k in ("left", "right")], ["a", "b"])
+
+        return run
+
+    monkeypatch.setattr(module, "_chunk_links", chunk_sizes)
+    nodes = spark.range(5000).withColumnRenamed("id", "node")
+    found = module._remaining_links(
+        nodes.select(F.lit(1).alias("token"), "node", F.lit(3).alias("n_shingles")),
+        nodes.select("node", F.lit(0).cast("bigint").alias("home")),
+        spark.createDataFrame([], "node bigint, component bigint"),
+        nodes.select("node", F.array(F.lit(1), F.lit(2), F.col("node") + 3).alias("shingles")), 80).collect()
+    assert max(max(r) for r in found) < 1500
+    assert len(found) == 15  # five chunks, each with itself and every other
+
+
 def passages_by_brute_force(rows, length):
     texts = [((i is None, i or 0), (text or "").encode()) for i, text, *_ in rows]
     first = {}
