@@ -9,16 +9,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.llm.textblocks import mix, text_blocks, words
+from campuslens.llm.textblocks import mix, text_blocks, unspaced, words
 
 # Positions of a window whose words are hashed; the others may differ.  With
 # up to a fifth of its words replaced, any passage of ten words or more still
 # agrees with its source under one of the two masks.
 MASKS = ("1111", "10001011")
-LEAST_WORDS = 5  # shorter benchmark items can't be told from chance
+# Items of few words have masks of their own, by the number of words: up to
+# four words must all agree, and of five to seven any one may differ.
+SHORT_MASKS = {"1": (1, 1), "11": (2, 2), "111": (3, 3), "11011": (5, 7), "10111": (5, 5), "11101": (5, 5)}
 LEAST_RUN = 8  # words of an item that make a leak where they stand in a document; all of a shorter item
-# Of these words one in five may differ.  Counted in fifths, a run of words is
-# long enough in common as long as its equal words outweigh the others.
+# In scripts without spaces each character counts as a word, and so many of
+# them as one word of a run.
+WORD_CHARACTERS = 3
+# One in five words of a run may differ: counted like this, its equal words
+# outweigh the others.
 EQUAL, DIFFERENT = 1, -4
 # Benchmark texts are searched for in blocks of about this many characters,
 # which bounds what the driver and each task hold of them.
@@ -44,27 +49,33 @@ class _Items:
 
     def __init__(self, ids: list[int], texts: list[str]):
         self.ids = np.array(ids, np.int64)
-        hashes, sizes = [], []
+        hashes, sizes, characters = [], [], []
         for block in text_blocks(pa.array(texts, pa.large_string())):
-            found = words(block, _WORD)
+            found = words(block, _WORD, characters=True)
             hashes.append(found.hashes)
             sizes.append(np.bincount(found.rows, minlength=block.stop - block.start))
+            alone = np.searchsorted(block.bounds, unspaced(block.data)[0], "right") - 1
+            characters.append(np.bincount(alone, minlength=block.stop - block.start))
         self.hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
         self.sizes = np.concatenate([np.zeros(0, np.int64), *sizes]).astype(np.int64)
+        share = np.concatenate([np.zeros(0, np.int64), *characters]) / np.maximum(self.sizes, 1)
+        self.least = np.minimum(self.sizes, np.ceil(LEAST_RUN * (1 + (WORD_CHARACTERS - 1) * share)).astype(np.int64))
         self.starts = np.cumsum(self.sizes) - self.sizes
         owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.seeds = []
-        for mask in MASKS:
+        for mask, (low, high) in ({m: (4, len(self.hashes)) for m in MASKS} | SHORT_MASKS).items():
             seeds = _seeds(self.hashes, mask)
             place = np.arange(len(seeds))
-            own = (owner[place] == owner[place + len(mask) - 1]) & (self.sizes[owner[place]] >= LEAST_WORDS)
-            order = np.argsort(seeds[own], kind="stable")
-            self.seeds.append((seeds[own][order], place[own][order]))
+            size = self.sizes[owner[place]]
+            own = (owner[place] == owner[place + len(mask) - 1]) & (size >= low) & (size <= high)
+            if own.any():
+                order = np.argsort(seeds[own], kind="stable")
+                self.seeds.append((mask, seeds[own][order], place[own][order]))
         self.owner = owner
         # most windows of a document are ruled out by a table of seed endings
         self.bits = max(16, int(np.ceil(np.log2(64 * max(len(self.hashes), 1)))))
         self.likely = []
-        for seeds, _ in self.seeds:
+        for _, seeds, _ in self.seeds:
             table = np.zeros(1 << self.bits, bool)
             table[seeds & np.uint64((1 << self.bits) - 1)] = True
             self.likely.append(table)
@@ -72,7 +83,7 @@ class _Items:
     def hits(self, hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Distinct (item, position of its first word, row) triples that share a seed with the words of a row."""
         out = [np.zeros((0, 3), np.int64)]
-        for mask, (seeds, places), likely in zip(MASKS, self.seeds, self.likely):
+        for (mask, seeds, places), likely in zip(self.seeds, self.likely):
             found = _seeds(hashes, mask)
             at = np.flatnonzero(likely[found & np.uint64((1 << self.bits) - 1)])
             at = at[rows[at] == rows[at + len(mask) - 1]]
@@ -111,7 +122,7 @@ def _search(items: _Items):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                found = words(block, _WORD)
+                found = words(block, _WORD, characters=True)
                 hits = items.hits(found.hashes, found.rows)
                 bounds = np.cumsum(items.sizes[hits[:, 0]]) // PAIR_WORDS
                 for part in np.split(hits, np.flatnonzero(np.diff(bounds)) + 1):
@@ -128,7 +139,7 @@ def _search(items: _Items):
                     equal = (inside & (found.rows[place] == row[pair])
                              & (found.hashes[place] == items.hashes[items.starts[item[pair]] + inner]))
                     start, length, matched = _longest_runs(equal, size)
-                    good = length >= np.minimum(size, LEAST_RUN)
+                    good = length >= items.least[item]
                     item, row, size, matched = item[good], row[good], size[good], matched[good]
                     begin = np.maximum((first + start)[good] - np.searchsorted(found.rows, row), 0)
                     yield pa.RecordBatch.from_arrays(
@@ -149,16 +160,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     ``first_word`` (where the common part begins in the document),
     ``matched_words`` (its equal words) and ``item_words``; of several parts
     of an item in a document the best counts.  Words are runs of letters and
-    digits with A-Z in lower case.
+    digits with A-Z in lower case, and single characters in scripts without
+    spaces.  Items of up to four words must stand in a document unchanged.
 
     Every window of words is hashed under fixed masks that leave out some
     positions, on both sides; a common hash fixes how the item lies on the
     document, and then the longest run of words that agree is looked for.
 
     The documents are never shuffled: the benchmark goes to them in blocks of
-    bounded size, each of which is searched for in all documents.  Items of
-    fewer than five words, or with a NULL id or text, match nothing, and so do
-    NULL and empty documents.  Documents with a NULL id are reported under it.
+    bounded size, each of which is searched for in all documents.  Items without
+    words, or with a NULL id or text, match nothing, and so do NULL and empty
+    documents.  Documents with a NULL id are reported under it.
     """
     items = benchmark.select(F.col(item_col).cast("bigint").alias("item_id"), F.col(item_text_col).alias("text")).dropna()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0

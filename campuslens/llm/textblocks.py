@@ -27,6 +27,14 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+# First and last code points of scripts written without spaces between words:
+# Thai to Tibetan, Burmese, Khmer, Tai, Balinese, Chinese and Japanese, Yi,
+# Javanese, more of Burmese and Tai, and compatible and half-width forms.
+_UNSPACED = np.array([(0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19FF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+                      (0x2E80, 0x312F), (0x3190, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAADF), (0xF900, 0xFAFF), (0xFE30, 0xFE4F),
+                      (0xFF00, 0xFF9F)]) + [0, 1]
+
+
 class Block(NamedTuple):
     """Rows ``start`` to ``stop`` of a batch: their UTF-8 bytes, and where each text begins and ends."""
 
@@ -92,10 +100,21 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
-def words(block: Block, kept: np.ndarray | None = None) -> Words:
+def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte offsets of the characters of scripts that don't put spaces between words."""
+    at = np.flatnonzero(data[:-2] >= 0xE0)
+    lead, second, third = (data[at + k].astype(np.int64) for k in range(3))
+    code = (lead & 15) << 12 | (second & 63) << 6 | (third & 63)
+    rare = (lead == 0xF0) & (second >= 0xA0) & (at + 4 <= len(data))  # ideographs of four bytes
+    own = (lead < 0xF0) & (np.searchsorted(_UNSPACED.ravel(), code, "right") % 2 == 1) | rare
+    return at[own], at[own] + np.where(rare, 4, 3)[own]
+
+
+def words(block: Block, kept: np.ndarray | None = None, characters: bool = False) -> Words:
     """Words between ASCII white space, hashed after lower-casing A-Z.
 
-    ``kept`` may mark other word bytes by a table of 256 flags.
+    ``kept`` may mark other word bytes by a table of 256 flags.  With
+    ``characters`` each character of a script without spaces is a word.
     """
     if not len(block.data):
         none = np.zeros(0, np.int64)
@@ -108,6 +127,12 @@ def words(block: Block, kept: np.ndarray | None = None) -> Words:
     edges = block.bounds[(block.bounds > 0) & (block.bounds < len(inside))]  # a new text begins a new word
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
+    if characters:
+        begin, end = unspaced(block.data)
+        edges = np.concatenate([begin, end])
+        edges = edges[(edges > 0) & (edges < len(inside))]
+        first[edges] = inside[edges]
+        last[edges - 1] = inside[edges - 1]
     begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     codes = BYTE_CODES[_LOWER[block.data]] * known_powers(BASE, len(block.data))
     codes[~inside] = 0

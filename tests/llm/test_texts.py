@@ -74,6 +74,18 @@ def test_parts_of_benchmark_items_are_found(spark):
     assert {r.doc_id: r.matched_words for r in found.collect()} == {1: 60, 2: 50, 3: 8}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    draw = random.Random(3)
+    chinese, thai = ("".join(chr(draw.randrange(*span)) for _ in range(60)) for span in ((0x4E00, 0x9FA5), (0x0E01, 0x0E2F)))
+    items = {1: "Paris", 2: "north by east", 3: "a b c d e", 4: "f g h i j k l", 5: chinese, 6: thai, 7: "m n o p q r"}
+    docs = {1: "in paris.", 2: "north by west", 3: "x a b new d e", 4: "f g h new j k l x", 5: f"前{chinese[10:50]}后", 6: f"x{thai}ก",
+            7: "m n new p q r", 8: "go north by east", 9: "a new c d e", 10: "a b c new e", 11: "a new c new e", 12: chinese[:9]}
+    found = benchmark_overlaps(spark.createDataFrame(list(docs.items()), "doc_id bigint, text string"),
+                               spark.createDataFrame(list(items.items()), "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {
+        (1, 1), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7), (8, 2), (9, 3), (10, 3)}
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
