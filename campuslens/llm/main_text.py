@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -31,7 +32,7 @@ _SCOPES = frozenset("article aside body div footer form header main nav section
 
 @dataclass
 class Leaf:
-    """A run of text between block borders: words on its tag path, its text, and how much of it is links."""
+    """A run of text between block borders: distinct words on its tag path, its text, and how much of it is links."""
 
     path: list[str]
     text: str
@@ -45,21 +46,30 @@ class _Leaves(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.leaves: list[Leaf] = []
         self.open: list[tuple[str, list[str]]] = []
+        self.path: Counter[str] = Counter()  # words of all open elements, however deep
         self.text: list[str] = []
         self.linked = 0
 
     def border(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = [word for _, words in self.open[-8:] for word in words]
-            self.leaves.append(Leaf(path, text, self.linked / len(text)))
+            self.leaves.append(Leaf(list(self.path), text, self.linked / len(text)))
         self.text, self.linked = [], 0
 
+    def close_from(self, k: int) -> None:
+        """Close the open elements from the ``k``-th on."""
+        for _, words in self.open[k:]:
+            for word in words:
+                self.path[word] -= 1
+                if not self.path[word]:
+                    del self.path[word]
+        del self.open[k:]
+
     def close_open(self, tags: set[str] | frozenset[str]) -> None:
         """Close the nearest of ``tags``, unless a container stands in between."""
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] in tags:
-                del self.open[k:]
+                self.close_from(k)
                 return
             if self.open[k][0] in _SCOPES:
                 return
@@ -73,13 +83,14 @@ class _Leaves(HTMLParser):
         if tag not in _EMPTY:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             self.open.append((tag, [tag, *("." + w for w in re.split(r"[^a-z]+", named) if w)]))
+            self.path.update(self.open[-1][1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.border()
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:
-                del self.open[k:]
+                self.close_from(k)
                 return
 
     def handle_data(self, data: str) -> None:
@@ -218,6 +229,8 @@ _MAIN = ["article", "article", "article", "main", "section story", "div content"
 _ASIDE = ["nav", "nav", "div menu", "ul breadcrumb", "header", "div site header", "footer", "footer", "div footer", "aside", "div sidebar",
           "div ad", "div ad", "div advert banner", "div sponsored", "div cookie notice", "div notice", "div alert", "form", "form newsletter",
           "div comments", "section comment list", "div comment", "div related", "div share social"]
+# Elements that say nothing about their text, nested in any of these.
+_NEUTRAL = ["div", "div", "div", "div wrapper", "div inner", "div row", "section"]
 
 
 def layout(texts: list[str], draw: random.Random) -> tuple[list[Leaf], list[int]]:
@@ -226,10 +239,11 @@ def layout(texts: list[str], draw: random.Random) -> tuple[list[Leaf], list[int]
     labels: list[int] = []
 
     def element(kind: str, inner: Callable[[], None]) -> None:
-        tag, *names = kind.split()
-        out.append(f'<{tag} class="{"-".join(names)}">' if names else f"<{tag}>")
+        depth = draw.randint(1, 14) if draw.random() < 0.3 else 0
+        nested = [k.split() for k in [kind, *(draw.choice(_NEUTRAL) for _ in range(depth))]]
+        out.extend(f'<{tag} class="{"-".join(names)}">' if names else f"<{tag}>" for tag, *names in nested)
         inner()
-        out.append(f"</{tag}>")
+        out.extend(f"</{tag}>" for tag, *_ in reversed(nested))
 
     def blocks(n: int, label: int, tags: list[str]) -> None:
         for _ in range(n):

@@ -60,6 +60,10 @@ def test_labeller_on_layouts_that_it_has_not_seen(spark):
             "<article><h1>Cedar &amp; maple</h1><p>A tree  is\n tall.<p>It <b>grows</b>.</article><footer>&copy; us</footer>")
     rows = spark.createDataFrame([(html,), (None,), ("",)], "html string")
     assert [r.main_text for r in extract_main_text(rows, labeller).collect()] == ["Cedar & maple\nA tree is tall.\nIt grows.", "", ""]
+    deep = "<div>" * 9 + "".join(f"<p>{t}</p>" for t in texts[:6]) + "</div>" * 9
+    pages = [f"<body><nav><a>Home</a></nav><{tag}>{deep}</{tag.split()[0]}>" for tag in ("article", "div class=comments")]
+    found = extract_main_text(spark.createDataFrame([(p,) for p in pages], "html string"), labeller).collect()
+    assert [r.main_text for r in found] == ["\n".join(texts[:6]), ""]
 
 
 def test_every_participant_becomes_the_assistant(spark):
