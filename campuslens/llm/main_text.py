@@ -25,6 +25,7 @@ _BLOCKS = frozenset(
     "tr ul".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HIDDEN = frozenset("head noscript script style template title".split())
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
               "option": {"option"}}
 _SCOPES = frozenset("article aside body div footer form header main nav section table td ul ol".split())
@@ -65,6 +66,12 @@ class _Leaves(HTMLParser):
                     del self.path[word]
         del self.open[k:]
 
+    def close_head(self, tag: str) -> None:
+        """Close a head without an end tag where ``tag``, or text if it is empty, can't stand in it."""
+        tags = [name for name, _ in self.open[:4]] if tag == "body" else [name for name, _ in self.open[-1:]]
+        if "head" in tags and tag not in _IN_HEAD:
+            self.close_from(next(k for k, (name, _) in enumerate(self.open) if name == "head"))
+
     def close_open(self, tags: set[str] | frozenset[str]) -> None:
         """Close the nearest of ``tags``, unless a container stands in between."""
         for k in range(len(self.open) - 1, -1, -1):
@@ -75,6 +82,7 @@ class _Leaves(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        self.close_head(tag)
         if tag == "br":
             self.text.append(" ")
         if tag in _BLOCKS:
@@ -94,6 +102,8 @@ class _Leaves(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.close_head("")
         if not any(tag in _HIDDEN for tag, _ in self.open):
             self.text.append(data)
             if any(tag == "a" for tag, _ in self.open):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from campuslens.llm.archives import LoserTree, _order, read_index, url_key, write_archives
 from campuslens.llm.chat import rotate_perspectives
-from campuslens.llm.main_text import extract_main_text, fit_labeller, layout
+from campuslens.llm.main_text import extract_main_text, fit_labeller, layout, leaves
 from campuslens.llm.sharding import assign_shards, jump_shard
 
 
@@ -66,6 +66,16 @@ def test_labeller_on_layouts_that_it_has_not_seen(spark):
     assert [r.main_text for r in found] == ["\n".join(texts[:6]), ""]
 
 
+def test_a_head_may_lack_its_end_tag():
+    def text(html):
+        return [leaf.text for leaf in leaves(html)]
+
+    assert text("<html><head><title>x</title><body><article>One<p>Two</article>") == ["One", "Two"]
+    assert text("<head><meta charset=utf-8><title>x</title><p>One") == ["One"]
+    assert text("<head><title>x</title>One<p>Two") == ["One", "Two"]
+    assert text("<head><noscript><img src=a>no</noscript><style>p {}</style><title>x</title></head><p>One") == ["One"]
+
+
 def test_every_participant_becomes_the_assistant(spark):
     turns = [(1, 0, "system", "Be kind.", 0), (1, 1, "ann", "Hi", 0), (1, 2, "bob", None, 0), (1, 3, "cy", "Yo", 0), (1, 3, "cy", "Yo", 0),
              (2, None, None, "lost", 0), (None, 1, "ann", "x", 0), (3, 5, "ann", "a", 0), (3, 2005, "ann", "b", 0)]
