@@ -21,9 +21,8 @@ MANY_PHRASES = 2_000
 # Bytes of phrases whose suffixes a task sorts at once.
 SORTED_BYTES = 1 << 21
 
-# A phrase's place in its text: first window, number of windows, and some bits
-# of the text's hash, which tell texts with the same document id apart.
-_TAG_BITS, _COUNT_BITS = 16, 7
+# A phrase's spot in its text: first window and number of windows.
+_COUNT_BITS = 7
 
 
 def _phrases(block: Block, length: int) -> tuple[np.ndarray, ...]:
@@ -61,7 +60,7 @@ def _phrases(block: Block, length: int) -> tuple[np.ndarray, ...]:
     return rolling[place[begin]], phrase, row[begin], begin - block.bounds[row[begin]], end - begin
 
 
-_USE = pa.struct([("place", pa.int64()), ("spot", pa.int64())])
+_USE = pa.struct([("place", pa.int64()), ("tag", pa.int64()), ("spot", pa.int64())])
 
 
 def _parse(length: int):
@@ -78,26 +77,26 @@ def _parse(length: int):
                 trigger = trigger >> np.uint64(16)  # a chance agreement of triggers only costs a comparison
                 place, tag = places[row + block.start], tags[row + block.start]
                 order = np.lexsort((start, place, phrase, trigger))
-                trigger, phrase, place, start = trigger[order], phrase[order], place[order], start[order]
-                spot = (start << (_TAG_BITS + _COUNT_BITS)) | (count[order] << _TAG_BITS) | tag[order]
+                trigger, phrase, place, tag, start = trigger[order], phrase[order], place[order], tag[order], start[order]
+                spot = (start << _COUNT_BITS) | count[order]
                 new = np.ones(len(order), bool)
                 new[1:] = (trigger[1:] != trigger[:-1]) | (phrase[1:] != phrase[:-1])
                 first = np.flatnonzero(new)[np.cumsum(new) - 1]
                 own = (place == place[first]) & (start == start[first])
                 own_row = np.cumsum(own)
-                again = pa.StructArray.from_arrays([pa.array(place[~own]), pa.array(spot[~own])], fields=list(_USE))
+                again = pa.StructArray.from_arrays([pa.array(x[~own]) for x in (place, tag, spot)], fields=list(_USE))
                 ends = np.append(0, np.cumsum(np.bincount(own_row[~own] - 1, minlength=own_row[-1]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(trigger[own].view(np.int64)), pa.array(phrase[own].view(np.int64)), pa.array(place[own]),
-                     pa.array(spot[own]), pa.ListArray.from_arrays(pa.array(ends), again)],
-                    ["trigger", "phrase", "place", "spot", "again"])
+                     pa.array(tag[own]), pa.array(spot[own]), pa.ListArray.from_arrays(pa.array(ends), again)],
+                    ["trigger", "phrase", "place", "tag", "spot", "again"])
 
     return run
 
 
 def _unpack(spot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First window and number of windows."""
-    return spot >> (_TAG_BITS + _COUNT_BITS), (spot >> _TAG_BITS) & ((1 << _COUNT_BITS) - 1)
+    return spot >> _COUNT_BITS, spot & ((1 << _COUNT_BITS) - 1)
 
 
 def _dictionary(length: int):
@@ -229,34 +228,35 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     place = F.coalesce(F.col(id_col).cast("bigint"), F.lit(2**63 - 1)).alias("place")
     content = F.coalesce(F.col(text_col), F.lit(""))
-    text_tag = F.xxhash64(content).bitwiseAND((1 << _TAG_BITS) - 1).alias("tag")
+    # texts at one place are told apart by their hashes; where every text has a place of its own, none are carried along
+    shared = not docs.groupBy(place).count().filter("count > 1").isEmpty()
+    text_tag = (F.xxhash64(content) if shared else F.lit(0).cast("bigint")).alias("tag")
     texts = docs.select(place, text_tag, content.alias("text"))
-    parsed = texts.mapInArrow(_parse(length), "trigger bigint, phrase bigint, place bigint, spot bigint, "
-                                              "again array<struct<place: bigint, spot: bigint>>")
+    parsed = texts.mapInArrow(_parse(length), "trigger bigint, phrase bigint, place bigint, tag bigint, spot bigint, "
+                                              "again array<struct<place: bigint, tag: bigint, spot: bigint>>")
     same = Window.partitionBy("trigger")
-    order = Window.partitionBy("trigger", "phrase").orderBy("place", F.shiftright("spot", _TAG_BITS + _COUNT_BITS))
+    order = Window.partitionBy("trigger", "phrase").orderBy("place", F.shiftright("spot", _COUNT_BITS))
     found = (parsed.withColumn("repeated", F.rank().over(order) > 1)
              .withColumn("different", F.min("phrase").over(same) < F.max("phrase").over(same))
              .withColumn("busy", F.sum(F.when(~F.col("repeated"), 1).otherwise(0)).over(same) > MANY_PHRASES)
              .filter("repeated or different or size(again) > 0"))
     trigger = F.when(~F.col("repeated"), F.col("trigger")).alias("trigger")  # only needed to compare bytes
-    uses = F.concat(F.array(F.struct("place", "spot", "repeated", "busy", trigger)), F.transform("again", lambda x: F.struct(
-        x["place"].alias("place"), x["spot"].alias("spot"), F.lit(True).alias("repeated"), F.lit(False).alias("busy"),
+    uses = F.concat(F.array(F.struct("place", "tag", "spot", "repeated", "busy", trigger)), F.transform("again", lambda x: F.struct(
+        x["place"].alias("place"), x["tag"].alias("tag"), x["spot"].alias("spot"), F.lit(True).alias("repeated"), F.lit(False).alias("busy"),
         F.lit(None).cast("bigint").alias("trigger"))))
     uses = materialize(found.select("different", F.explode(uses).alias("use")).filter("use.repeated or different")
                        .select("use.*"))
-    tag = F.col("spot").bitwiseAND((1 << _TAG_BITS) - 1).alias("tag")
 
-    wanted = uses.filter("not repeated").groupBy("place", tag).agg(
+    wanted = uses.filter("not repeated").groupBy("place", "tag").agg(
         F.collect_list(F.struct("trigger", "spot", "busy")).alias("phrases"))
     dictionary = texts.select("place", "tag", "text").join(wanted, ["place", "tag"]).mapInArrow(
         _dictionary(length), "key bigint, place bigint, tag bigint, start bigint, bytes binary")
     inner = dictionary.repartition("key").sortWithinPartitions("key").mapInArrow(
         _sorted_suffixes(length), "place bigint, tag bigint, start bigint, count bigint")
 
-    start = F.shiftright("spot", _TAG_BITS + _COUNT_BITS)
-    count = F.shiftright("spot", _TAG_BITS).bitwiseAND((1 << _COUNT_BITS) - 1)
-    removed = (uses.filter("repeated").select("place", tag, start.alias("start"), count.alias("count"))
+    start = F.shiftright("spot", _COUNT_BITS)
+    count = F.col("spot").bitwiseAND((1 << _COUNT_BITS) - 1)
+    removed = (uses.filter("repeated").select("place", "tag", start.alias("start"), count.alias("count"))
                .unionByName(inner).groupBy("place", "tag")
                .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("count") + length - 1).alias("stop")))
                     .alias("removed")))

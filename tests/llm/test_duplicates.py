@@ -107,6 +107,16 @@ def test_repeated_passages_match_brute_force(spark):
     assert sorted(got, key=str) == passages_by_brute_force(rows, 100)
 
 
+def test_many_texts_without_an_id_keep_their_own_removals(spark):
+    draw = random.Random(6)
+    shared = [sentence(draw, 30) for _ in range(40)]
+    rows = [(None, f"{sentence(draw, draw.randrange(30))} {draw.choice(shared)}", "node", 1) for _ in range(3000)]
+    rows += [(k, text, "node", 1) for k, text in enumerate(shared)]
+    got = [(r.doc_id, bytes(r.kept_bytes), r.n_bytes, r.n_removed, r.n_spans)
+           for r in remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got, key=str) == passages_by_brute_force(rows, 100)
+
+
 def test_busy_triggers_are_compared_window_by_window(spark, monkeypatch):
     import campuslens.llm.repeated_passages as module
 
