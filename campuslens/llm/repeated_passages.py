@@ -183,7 +183,16 @@ def _sorted_suffixes(length: int):
     return run
 
 
-def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
+def _widened(data: bytes, begin: int, end: int) -> tuple[int, int]:
+    """A span of UTF-8 bytes with the whole of the characters at its borders."""
+    while 0 < begin < len(data) and data[begin] & 0xC0 == 0x80:
+        begin -= 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    return begin, end
+
+
+def _without(texts: pa.Array, removed: pa.Array, whole_characters: bool = False) -> pa.Array:
     """Texts without the bytes of their repeated windows."""
     kept, sizes, gone, spans = [], [], [], []
     for text, windows in zip(texts.cast(pa.large_binary()), removed):
@@ -198,7 +207,10 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
             begin, end = begin[new], end[np.append(np.flatnonzero(new)[1:] - 1, len(end) - 1)]
         sizes.append(len(data))
         spans.append(len(begin))
-        data = b"".join([data[a:b] for a, b in zip([0, *end.tolist()], [*begin.tolist(), len(data)])])
+        cuts = list(zip(begin.tolist(), end.tolist()))
+        if whole_characters:
+            cuts = [_widened(data, a, b) for a, b in cuts]
+        data = b"".join([data[a:b] for a, b in zip([0, *(b for _, b in cuts)], [*(a for a, _ in cuts), len(data)])])
         kept.append(data)
         gone.append(sizes[-1] - len(data))
     return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, gone, spans))],
@@ -206,7 +218,7 @@ def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             length: int = PASSAGE_BYTES) -> DataFrame:
+                             length: int = PASSAGE_BYTES, whole_characters: bool = False) -> DataFrame:
     """Cut from every text the bytes under ``length``-byte strings that stand earlier in the corpus.
 
     Texts count as UTF-8 bytes in the order of their ids, a string stands
@@ -214,7 +226,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     and strings are judged on the input, not on what is left of it.  Returns
     ``docs`` with ``kept_bytes`` (the remaining bytes), ``n_bytes``,
     ``n_removed`` and ``n_spans``, the number of removed runs; existing
-    columns of these names are replaced.
+    columns of these names are replaced.  With ``whole_characters`` a character
+    that a removed run cuts in half goes with it, so that text remains.
 
     Method: a rolling hash parses the corpus into phrases such that equal
     windows lie under equal triggers.  Of a phrase that occurs several times
@@ -262,7 +275,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     .alias("removed")))
     removed = materialize(removed)
     results = ("kept_bytes", "n_bytes", "n_removed", "n_spans")
-    cut = F.arrow_udf(_without, "struct<kept_bytes: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
+
+    def without(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        return _without(texts, removed, whole_characters)
+
+    cut = F.arrow_udf(without, "struct<kept_bytes: binary, n_bytes: bigint, n_removed: bigint, n_spans: bigint>")
     rows = docs.select(F.struct("*").alias("row"), place, text_tag).join(removed, ["place", "tag"], "left")
     rows = rows.withColumn("cut", cut(F.col(f"row.{text_col}"), F.col("removed")))
     return rows.select(*[F.col(f"row.{c}") for c in docs.columns if c not in results], *[f"cut.{c}" for c in results])

@@ -43,9 +43,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut 100-byte strings that stand earlier in the corpus; a character cut in half goes with them."""
-    cut = remove_repeated_passages(docs)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit("�"), F.lit("")))
+    cut = remove_repeated_passages(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept_bytes").cast("string"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 

@@ -117,6 +117,17 @@ def test_many_texts_without_an_id_keep_their_own_removals(spark):
     assert sorted(got, key=str) == passages_by_brute_force(rows, 100)
 
 
+def test_only_characters_at_the_borders_of_a_cut_go_with_it(spark):
+    import corpus_pipeline
+
+    passage = "".join(chr(0x4E00 + 7 * k) for k in range(40))
+    # made up for the test: 一 and 丁 share their first two bytes, and U+FFFD stands in the source
+    rows = [(1, f"é{passage}一"), (2, f"a\ufffdb è{passage}丁 c\ufffd")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, n_chars bigint")
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: rows[0][1], 2: "a\ufffdb è c\ufffd"}
+
+
 def test_busy_triggers_are_compared_window_by_window(spark, monkeypatch):
     import campuslens.llm.repeated_passages as module
 
