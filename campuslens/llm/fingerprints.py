@@ -54,6 +54,11 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(total == 0, 1.0).otherwise(common / total)
 
 
-def containment(one: Column, other: Column) -> Column:
-    """Estimated share of the first text's shingles that the other one holds too."""
-    return F.when(F.size(one) == 0, 1.0).otherwise(F.size(F.array_intersect(one, other)) / F.size(one))
+def containment(one: Column, other: Column, fraction: int = FRACTION) -> Column:
+    """Estimated share of the first text's shingles that the other one holds too.
+
+    Only hashes below the threshold of the sketches can tell: a longer text
+    doesn't keep others.  NULL if a text with words has none of them.
+    """
+    low = F.filter(one, lambda x: x < -(2**63) + 2**64 // fraction)
+    return F.when(F.size(one) == 0, 1.0).when(F.size(low) > 0, F.size(F.array_intersect(low, other)) / F.size(low))

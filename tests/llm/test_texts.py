@@ -117,3 +117,10 @@ def test_fingerprints_estimate_similarity_between_unequal_texts(spark):
                        fingerprint(F.col("x")).alias("f"), fingerprint(F.col("y")).alias("g")).collect()
     assert all(abs(r.alike - r.l) < 0.06 for r in got)
     assert got[0].c == 1.0 and got[2].f == got[2].g != "" and got[3].f == ""
+
+
+def test_short_texts_inside_a_long_one_are_never_called_absent(spark):
+    words = [f"word{k}" for k in range(600)]
+    rows = [(" ".join(words[k:k + 14]), " ".join(words)) for k in range(0, 580, 10)]
+    frame = spark.createDataFrame(rows, "a string, b string").select(containment(sketch(F.col("a")), sketch(F.col("b"))).alias("c"))
+    assert {r.c for r in frame.collect()} == {None, 1.0}
