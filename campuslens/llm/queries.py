@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,17 @@ from campuslens.llm.archives import read_index, write_archives
 from campuslens.llm.bpe import BytePairVocabulary, round_trip
 from campuslens.llm.chat import rotate_perspectives
 from campuslens.llm.decontamination import benchmark_overlaps
+from campuslens.llm.lexical_search import rank_documents
 from campuslens.llm.main_text import extract_main_text, fit_labeller
 from campuslens.llm.near_duplicates import near_duplicates
+from campuslens.llm.packing import encode_words, pack_sequences
 from campuslens.llm.repeated_passages import remove_repeated_passages
 from campuslens.llm.sharding import assign_shards
 from campuslens.llm.toxicity import LEAST_SCORE, fit_toxicity, score_toxicity
 from campuslens.sources.sinks import run_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -89,3 +94,22 @@ def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = _table(spark, source_dir, "pages")
     return extract_main_text(pages, fit_labeller(pages)).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("bigint").alias("n_chars"))
+
+
+def lexical_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), 20)
+
+
+@F.arrow_udf("bigint")
+def _ids_checksum(ids: pa.Array) -> pa.Array:
+    """CRC-32 of token ids as little-endian 32-bit numbers."""
+    return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in ids])
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document's tokens in training sequences of 4,096 tokens."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE), encoding="utf-8") as file:
+        encoded = encode_words(_table(spark, source_dir, "documents").select("doc_id", "text"), file.read(), end_id=1)
+    return pack_sequences(encoded.drop("text"), 4096).select(
+        "doc_id", "piece", "start", "length", _ids_checksum("ids").alias("ids_crc32"), "sequence_id", "offset")

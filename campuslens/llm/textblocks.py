@@ -110,8 +110,8 @@ def unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[own], at[own] + np.where(rare, 4, 3)[own]
 
 
-def words(block: Block, kept: np.ndarray | None = None, characters: bool = False) -> Words:
-    """Words between ASCII white space, hashed after lower-casing A-Z.
+def words(block: Block, kept: np.ndarray | None = None, characters: bool = False, lower: bool = True) -> Words:
+    """Words between ASCII white space, hashed after lower-casing A-Z unless ``lower`` is off.
 
     ``kept`` may mark other word bytes by a table of 256 flags.  With
     ``characters`` each character of a script without spaces is a word.
@@ -134,7 +134,7 @@ def words(block: Block, kept: np.ndarray | None = None, characters: bool = False
         first[edges] = inside[edges]
         last[edges - 1] = inside[edges - 1]
     begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    codes = BYTE_CODES[_LOWER[block.data]] * known_powers(BASE, len(block.data))
+    codes = BYTE_CODES[_LOWER[block.data] if lower else block.data] * known_powers(BASE, len(block.data))
     codes[~inside] = 0
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes, out=total[1:])
