@@ -32,7 +32,7 @@ _LATIN_PIECES = re.compile(
 REMEMBERED_PIECES = 600_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in vocabulary files."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [b for b in range(256) if b not in plain]
@@ -69,7 +69,7 @@ class BytePairVocabulary:
         """Read a tokenizer's JSON file."""
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        letters, ids = _byte_letters(), content["model"]["vocab"]
+        letters, ids = byte_letters(), content["model"]["vocab"]
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         tokens = [b""] * (1 + max([*ids.values(), *special.values()]))
         for text, k in ids.items():

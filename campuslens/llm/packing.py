@@ -2,39 +2,60 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from campuslens.llm.bpe import byte_letters
 from campuslens.llm.textblocks import Block, text_blocks, words
+from campuslens.operators.joins import broadcast_within
 from campuslens.operators.reuse import materialize
 
-REMEMBERED_WORDS = 1_000_000  # encoded words that a Python worker keeps before it starts anew
+REMEMBERED_WORDS = 500_000  # encoded words that a Python worker keeps before it starts anew
 
 _WORD = np.ones(256, bool)
 _WORD[[10, 32]] = False
+# Words of these letters and signs are split and merged here, at a sixth of
+# the library's time; it encodes all others.
+_PLAIN = re.compile("[!-;=-~À-ÖØ-öø-ÿ]*")
+_PIECES = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9\n]+")
+_END, _NEXT = "\ue000", 257  # stands for the end of a piece; its token alone, for the end of a word
 
 
 class _WordEncoder:
     """Encodes each distinct word of a block of texts once, and new ones together."""
 
     def __init__(self, tokenizer: str):
-        self.encode = Tokenizer.from_str(tokenizer).encode
+        self.library = Tokenizer.from_str(tokenizer)
         self.known: dict[int, bytes] = {}  # token ids by the hash of a word
+        model, letters = json.loads(tokenizer)["model"], byte_letters()
+        merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        ranks = {bytes([b]): b for b in range(256)} | {_END.encode()[:2]: 256, _END.encode(): _NEXT}
+        self.ids = np.zeros(len(ranks) + 256 + len(merged), np.int32)
+        for token in [*letters, *(letter + "</w>" for letter in letters), *merged]:
+            stem = token.removesuffix("</w>")
+            value = bytes(letters[c] for c in stem) + (b"" if stem == token else _END.encode())
+            self.ids[ranks.setdefault(value, len(ranks))] = model["vocab"][token]
+        self.merge = tiktoken.Encoding("words", pat_str=f"[^{_END}]*{_END}", mergeable_ranks=ranks, special_tokens={})
 
     def learn(self, hashes: list[int], new: list[str]) -> None:
-        """Remember the token ids of words; a token belongs to the word in which it starts."""
-        found = self.encode(" ".join(new), add_special_tokens=False)
-        ends = np.cumsum([len(word) + 1 for word in new])
-        at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
-        cuts = (np.searchsorted(at, ends) * 4).tolist()
-        ids = np.array(found.ids, np.int32).tobytes()
-        self.known.update(zip(hashes, map(ids.__getitem__, map(slice, [0, *cuts], cuts))))
+        """Remember the token ids of words."""
+        plain = [k for k, word in enumerate(new) if _PLAIN.fullmatch(word)]
+        pieces = _PIECES.sub(rf"\g<0>{_END}", "\n".join([*(new[k] for k in plain), ""]).lower()).replace("\n", _END)
+        ranks = self.merge.encode_to_numpy(pieces, disallowed_special=())
+        ids, ends = self.ids[ranks].tobytes(), np.flatnonzero(ranks == _NEXT) * 4
+        starts = np.append(0, ends + 4)[:len(ends)]
+        self.known.update(zip((hashes[k] for k in plain), map(ids.__getitem__, map(slice, starts.tolist(), ends.tolist()))))
+        for k in set(range(len(new))).difference(plain):
+            self.known[hashes[k]] = np.array(self.library.encode(new[k], add_special_tokens=False).ids, np.int32).tobytes()
 
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each text, and the tokens of all."""
@@ -62,10 +83,11 @@ def _word_encoder(tokenizer: str) -> _WordEncoder:
 def encode_words(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "text") -> DataFrame:
     """``docs`` with the token ids of every whole text and a closing ``end_id`` in ``ids``.
 
-    ``tokenizer`` is the content of a tokenizer's JSON file that drops white
-    space, so that each word between spaces can be encoded on its own.  NULL
-    and empty texts have the closing id alone.  An existing column ``ids`` is
-    replaced.
+    ``tokenizer`` is the content of the JSON file of a byte-level BPE tokenizer
+    that lower-cases, drops white space and marks the ends of words by
+    ``</w>``, so that each word between spaces can be encoded on its own.
+    NULL and empty texts have the closing id alone.  An existing column
+    ``ids`` is replaced.
     """
 
     @F.arrow_udf("array<int>")
@@ -182,9 +204,10 @@ def pack_sequences(encoded: DataFrame, size: int, ids_col: str = "ids") -> DataF
     pieces = materialize(pieces.withColumn("__task", F.spark_partition_id()).withColumn("__nth", number("length")))
 
     tasks = pieces.groupBy("length", "__task").agg(F.count(F.lit(1)).alias("n"))
-    counts = np.zeros(size + 1, np.int64)
-    for length, n in tasks.groupBy("length").agg(F.sum("n")).collect():  # at most one row per length
+    counts, n_rows = np.zeros(size + 1, np.int64), 0
+    for length, n, rows in tasks.groupBy("length").agg(F.sum("n"), F.count(F.lit(1))).collect():  # at most one row per length
         counts[length] = n
+        n_rows += rows
     plan = best_two_fit(counts)
     runs = plan[:, 0] << 44 | plan[:, 1]
 
@@ -196,6 +219,7 @@ def pack_sequences(encoded: DataFrame, size: int, ids_col: str = "ids") -> DataF
         return pa.StructArray.from_arrays([pa.array(sequence + nth), pa.array(offset + turn * length)], ["sequence_id", "offset"])
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("__task")) - F.col("n")
-    ranked = pieces.join(tasks.select("length", "__task", before.alias("__before")), ["length", "__task"])
+    tasks = broadcast_within(tasks.select("length", "__task", before.alias("__before")), n_rows)
+    ranked = pieces.join(tasks, ["length", "__task"])
     return (ranked.withColumn("__place", place("length", F.col("__nth") + F.col("__before")))
             .select(*own, "piece", "start", ids_col, "length", "__place.sequence_id", "__place.offset"))
