@@ -129,9 +129,9 @@ def best_two_fit(counts: np.ndarray) -> np.ndarray:
     together, so the work depends on the number of lengths, not of pieces.
 
     Each row of the result places a run of pieces of one length: length, rank
-    of the first piece among those of this length, number of sequences, first
-    sequence, and offset.  The pieces are dealt to these sequences in turn,
-    each further turn behind the one before.  Rows ascend by length and rank.
+    of the first piece among those of this length, pieces in each sequence,
+    number of sequences, first sequence, and offset.  The pieces are dealt to
+    these sequences in turn, each further turn behind the one before.
     """
     left, size = counts.astype(np.int64), len(counts) - 1
     used, rows, n_sequences = np.zeros_like(left), [], 0
@@ -156,12 +156,12 @@ def best_two_fit(counts: np.ndarray) -> np.ndarray:
         times = 1 + min(int(left[length]) // n for length, n in taken.items())
         offset = 0
         for length, n in taken.items():
-            rows.append((length, int(used[length]), times, n_sequences, offset))
+            rows.append((length, int(used[length]), n, times, n_sequences, offset))
             left[length] -= n * (times - 1)
             used[length] += n * times
             offset += n * length
         n_sequences += times
-    return np.array(sorted(rows), np.int64).reshape(-1, 5)
+    return np.array(rows, np.int64).reshape(-1, 6)
 
 
 def _numbered(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -208,18 +208,17 @@ def pack_sequences(encoded: DataFrame, size: int, ids_col: str = "ids") -> DataF
     for length, n, rows in tasks.groupBy("length").agg(F.sum("n"), F.count(F.lit(1))).collect():  # at most one row per length
         counts[length] = n
         n_rows += rows
-    plan = best_two_fit(counts)
-    runs = plan[:, 0] << 44 | plan[:, 1]
-
-    @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
-    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
-        length, rank = length.to_numpy(zero_copy_only=False), rank.to_numpy(zero_copy_only=False)
-        _, first, times, sequence, offset = plan[np.searchsorted(runs, length << 44 | rank, "right") - 1].T
-        turn, nth = np.divmod(rank - first, times)
-        return pa.StructArray.from_arrays([pa.array(sequence + nth), pa.array(offset + turn * length)], ["sequence_id", "offset"])
+    plan = best_two_fit(counts)  # a few rows for each length, so it can go to every task
+    names = ["length", "__first", "__copies", "__times", "__sequence", "__offset"]
+    runs = encoded.sparkSession.createDataFrame(pa.table(dict(zip(names, map(pa.array, plan.T)))))
+    turn = F.floor((F.col("__rank") - F.col("__first")) / F.col("__times"))
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("__task")) - F.col("n")
     tasks = broadcast_within(tasks.select("length", "__task", before.alias("__before")), n_rows)
-    ranked = pieces.join(tasks, ["length", "__task"])
-    return (ranked.withColumn("__place", place("length", F.col("__nth") + F.col("__before")))
-            .select(*own, "piece", "start", ids_col, "length", "__place.sequence_id", "__place.offset"))
+    ranked = pieces.join(tasks, ["length", "__task"]).withColumn("__rank", F.col("__nth") + F.col("__before"))
+    inside = F.col("__rank").between(F.col("__first"), F.col("__last"))
+    runs = runs.withColumn("__last", F.col("__first") + F.col("__times") * F.col("__copies") - 1)
+    return (ranked.join(F.broadcast(runs), "length").filter(inside)
+            .select(*own, "piece", "start", ids_col, "length",
+                    (F.col("__sequence") + F.col("__rank") - F.col("__first") - turn * F.col("__times")).alias("sequence_id"),
+                    (F.col("__offset") + turn * F.col("length")).alias("offset")))

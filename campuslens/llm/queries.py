@@ -20,6 +20,7 @@ from campuslens.llm.packing import encode_words, pack_sequences
 from campuslens.llm.repeated_passages import remove_repeated_passages
 from campuslens.llm.sharding import assign_shards
 from campuslens.llm.toxicity import LEAST_SCORE, fit_toxicity, score_toxicity
+from campuslens.operators.reuse import materialize
 from campuslens.sources.sinks import run_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -111,5 +112,6 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     """The place of every document's tokens in training sequences of 4,096 tokens."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE), encoding="utf-8") as file:
         encoded = encode_words(_table(spark, source_dir, "documents").select("doc_id", "text"), file.read(), end_id=1)
-    return pack_sequences(encoded.drop("text"), 4096).select(
+    encoded = materialize(encoded.drop("text"))  # so that Python workers with the tokenizer need no others beside them
+    return pack_sequences(encoded, 4096).select(
         "doc_id", "piece", "start", "length", _ids_checksum("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.llm.textblocks import shingle_sets, text_blocks, words
+from campuslens.llm.textblocks import Block, lower_case, mix, shingle_sets, text_blocks, words
 from campuslens.operators.reuse import materialize
 
 # At most this many labelled documents are used for fitting, and at most this
@@ -18,7 +18,12 @@ from campuslens.operators.reuse import materialize
 SAMPLE_ROWS = 20_000
 LEXICON_TOKENS = 50_000
 
+# Word beginnings of so many bytes are tokens beside the whole words, so that
+# compounds and inflected forms speak for what they share.
+BEGINNINGS = (4, 5, 6, 7, 8)
+
 PRIOR_DOCUMENTS = 20.0  # weight of the Dirichlet prior, in documents
+LEAST_PRIOR = 0.5  # documents of either kind that every token is taken to stand in beforehand
 STANDARD_ERRORS = 3.0  # by so many, log-odds are lowered before they count
 LEAST_GAP_COST = 0.02  # what each token outside the lexicon costs a passage at least
 LEAST_SCORE = 0.7  # documents from this score on count as toxic
@@ -64,24 +69,42 @@ def passages(places: np.ndarray, scores: np.ndarray, gap_cost: float) -> list[tu
     return [(first, last, after - before) for first, last, before, after in found]
 
 
+def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of each word of a block, and its text: a column for words and one for each length of beginnings.
+
+    Words that are no longer than a beginning have a 0 there.
+    """
+    found = words(block, _LETTERS)
+    data = np.concatenate([lower_case(block.data), np.zeros(max(BEGINNINGS), np.uint8)])
+    tokens, start = np.zeros((len(found.hashes), 1 + len(BEGINNINGS)), np.uint64), np.zeros(len(found.hashes), np.uint64)
+    tokens[:, 0] = found.hashes
+    for k in range(max(BEGINNINGS)):
+        start |= data[found.begins + k].astype(np.uint64) << np.uint64(8 * k)
+        if k + 1 in BEGINNINGS:
+            tokens[:, 1 + BEGINNINGS.index(k + 1)] = np.where(found.ends - found.begins > k + 1, mix(start + np.uint64(k + 1)), 0)
+    return tokens, found.rows
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per token: toxic and clean documents that hold it, and how often clean ones use it."""
+    """Per token: toxic and clean documents that hold it, and how often either kind uses it."""
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
         for block in text_blocks(batch.column("text")):
-            found = words(block, _LETTERS)
-            label = toxic[block.start:block.stop][found.rows]
-            order = np.lexsort((found.rows, found.hashes))
-            token, row, label = found.hashes[order], found.rows[order], label[order]
+            tokens, rows = _tokens(block)
+            rows = np.repeat(rows, tokens.shape[1])[tokens.ravel() > 0]
+            tokens = tokens.ravel()[tokens.ravel() > 0]
+            label = toxic[block.start:block.stop][rows]
+            order = np.lexsort((rows, tokens))
+            token, row, label = tokens[order], rows[order], label[order]
             new = np.ones(len(token), bool)
             new[1:] = token[1:] != token[:-1]
             once = new.copy()
             once[1:] |= row[1:] != row[:-1]
             starts = np.flatnonzero(new)
             if len(starts):
-                sums = [np.add.reduceat(x.astype(np.int64), starts) for x in (once & label, once & ~label, ~label)]
+                sums = [np.add.reduceat(x.astype(np.int64), starts) for x in (once & label, once & ~label, label, ~label)]
                 yield pa.RecordBatch.from_arrays([pa.array(token[starts].view(np.int64)), *map(pa.array, sums)],
-                                                 ["token", "in_toxic", "in_clean", "uses"])
+                                                 ["token", "in_toxic", "in_clean", "toxic_uses", "clean_uses"])
 
 
 def _evidence(found: list[tuple[int, int, float]], n_tokens: int, decay: float) -> float:
@@ -93,22 +116,52 @@ def _evidence(found: list[tuple[int, int, float]], n_tokens: int, decay: float)
     return sum(max(0.0, decay * score - np.log(max(n_tokens, 1))) for _, _, score in found)
 
 
-def _scan(column: pa.Array, tokens: np.ndarray, scores: np.ndarray, gap_cost: float) -> Iterator[tuple[list, int]]:
-    """Passages and number of tokens of each text."""
-    for block in text_blocks(column):
-        n = block.stop - block.start
-        found = words(block, _LETTERS)
-        bounds = np.searchsorted(found.rows, np.arange(n + 1))
-        place = np.minimum(np.searchsorted(tokens, found.hashes), max(len(tokens) - 1, 0))
-        hits = np.flatnonzero(tokens[place] == found.hashes) if len(tokens) else np.zeros(0, np.int64)
-        cuts = np.searchsorted(hits, bounds)
-        for k in range(n):
-            mine = hits[cuts[k]:cuts[k + 1]]
-            yield (passages(mine - bounds[k], scores[place[mine]], gap_cost) if len(mine) else []), int(
-                bounds[k + 1] - bounds[k])
+class _Lexicon:
+    """Scores of the words of texts: of each word's tokens the best one counts."""
+
+    def __init__(self, tokens: np.ndarray, scores: np.ndarray):
+        self.tokens, self.scores = tokens, scores
+        self.likely = np.zeros(1 << 20, bool)  # rules out most tokens before they are looked up
+        self.likely[tokens % np.uint64(1 << 20)] = True
+
+    def best(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of the words with a score, which entry of the lexicon gives it, and the text of every word."""
+        tokens, rows = _tokens(block)
+        place, column = np.nonzero(self.likely[tokens % np.uint64(1 << 20)])
+        token = tokens[place, column]
+        entry = np.minimum(np.searchsorted(self.tokens, token), max(len(self.tokens) - 1, 0))
+        known = self.tokens[entry] == token if len(self.tokens) else np.zeros(0, bool)
+        place, entry = place[known], entry[known]
+        order = np.lexsort((-self.scores[entry], place))
+        place, entry = place[order], entry[order]
+        first = np.ones(len(place), bool)
+        first[1:] = place[1:] != place[:-1]
+        return place[first], entry[first], rows
+
+    def scan(self, column: pa.Array, gap_cost: float) -> Iterator[tuple[list, int]]:
+        """Passages and number of words of each text."""
+        for block in text_blocks(column):
+            n = block.stop - block.start
+            place, entry, rows = self.best(block)
+            bounds = np.searchsorted(rows, np.arange(n + 1))
+            cuts = np.searchsorted(place, bounds)
+            for k in range(n):
+                mine = slice(cuts[k], cuts[k + 1])
+                found = passages(place[mine] - bounds[k], self.scores[entry[mine]], gap_cost) if cuts[k] < cuts[k + 1] else []
+                yield found, int(bounds[k + 1] - bounds[k])
+
+    def uses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How many words have their score from each entry, and how many (entry -1) have none."""
+        total = np.zeros(len(self.tokens) + 1, np.int64)
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                _, entry, rows = self.best(block)
+                total += np.bincount(entry, minlength=len(total))
+                total[-1] += len(rows) - len(entry)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(np.arange(len(total) - 1), -1)), pa.array(total)], ["entry", "uses"])
 
 
-def _calibrate(scores: np.ndarray, uses: np.ndarray, total: float) -> tuple[float, float]:
+def _calibrate(scores: np.ndarray, uses: np.ndarray, total: int) -> tuple[float, float]:
     """Gap cost, and the rate at which chance segments of clean text become rarer with their score.
 
     The gap cost makes clean text lose twice what its tokens score.  The rate
@@ -137,9 +190,9 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _sketch(text: pa.Array) -> pa.Array:
-    """The smallest hash of three words in a row, on which near copies of a text mostly agree."""
-    least = [int(s[0]) if len(s) else 0 for block in text_blocks(text)
-             for s in shingle_sets(words(block, _LETTERS), block.stop - block.start, 3)]
+    """A hash of the three smallest hashes of three words in a row, on which only near copies of a text agree."""
+    least = [int(mix(s[:3] * np.array([1, 3, 5][:len(s)], np.uint64)).sum()) if len(s) else 0
+             for block in text_blocks(text) for s in shingle_sets(words(block, _LETTERS), block.stop - block.start, 3)]
     return pa.array(np.array(least, np.uint64).view(np.int64))
 
 
@@ -148,10 +201,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn token log-odds and their calibration from labelled documents.
 
     At most ``sample_rows`` labelled documents are used, chosen by a hash of
-    their id.  A token's score is its log-odds of standing in a toxic rather
-    than a clean document under a Dirichlet prior that follows its overall
-    frequency, lowered by ``STANDARD_ERRORS`` standard errors; tokens above
-    zero form the lexicon, the best ``LEXICON_TOKENS`` of them.
+    their id.  Tokens are words and their beginnings.  A token's score is its
+    log-odds of being used by a toxic rather than a clean document under a
+    Dirichlet prior that follows its overall frequency, lowered by
+    ``STANDARD_ERRORS`` standard errors, which follow the number of documents
+    that hold it; tokens above zero form the lexicon, the best
+    ``LEXICON_TOKENS`` of them.
 
     Of near copies only one counts, as their words would otherwise seem to
     speak for whatever label the copies share.
@@ -164,8 +219,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = (known.filter(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000)
               .groupBy("key").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("key"), "key").limit(sample_rows))
     labelled = materialize(
-        docs.join(F.broadcast(sample), docs[id_col] == sample["key"])
-        .select("key", "toxic", docs[text_col].alias("text")).withColumn("sketch", F.arrow_udf(_sketch, "bigint")("text"))
+        docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).join(F.broadcast(sample), "key").withColumn("sketch", F.arrow_udf(_sketch, "bigint")("text"))
         .groupBy("sketch")
         .agg(F.min_by(F.struct("text", "toxic"), F.struct("key", "text")).alias("one")).select("one.*"))
     sizes = {r["toxic"]: r["n"] for r in labelled.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -173,23 +227,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     if not toxic or not clean:
         none = np.zeros(0)
         return ToxicityModel(none.astype(np.uint64), none, LEAST_GAP_COST, 1.0, 0.0, 0.0 if toxic == clean else (4.0 if toxic else -4.0))
-    counts = labelled.mapInArrow(_counts, "token bigint, in_toxic bigint, in_clean bigint, uses bigint")
-    counts = counts.groupBy("token").agg(*[F.sum(c).alias(c) for c in ("in_toxic", "in_clean", "uses")])
-    prior = (F.col("in_toxic") + F.col("in_clean")) * (PRIOR_DOCUMENTS / (toxic + clean))
-    a, b = F.col("in_toxic") + prior, F.col("in_clean") + prior
-    odds = (F.log(a / (toxic + PRIOR_DOCUMENTS - F.least(a, F.lit(toxic + PRIOR_DOCUMENTS - 0.5))))
-            - F.log(b / (clean + PRIOR_DOCUMENTS - F.least(b, F.lit(clean + PRIOR_DOCUMENTS - 0.5)))))
-    lexicon = (counts.withColumn("score", odds - STANDARD_ERRORS * F.sqrt(1 / a + 1 / b)).filter("score > 0")
-               .orderBy(F.desc("score"), "token").limit(LEXICON_TOKENS).toPandas())
-    tokens = lexicon["token"].to_numpy(np.int64).view(np.uint64)
+    sums = ["in_toxic", "in_clean", "toxic_uses", "clean_uses"]
+    counts = labelled.mapInArrow(_counts, "token bigint, " + ", ".join(f"{c} bigint" for c in sums))
+    counts = counts.groupBy("token").agg(*[F.sum(c).alias(c) for c in sums])
+    prior = LEAST_PRIOR + (F.col("in_toxic") + F.col("in_clean")) * (PRIOR_DOCUMENTS / (toxic + clean))
+    odds = F.log((F.col("toxic_uses") + prior) / toxic) - F.log((F.col("clean_uses") + prior) / clean)
+    error = F.sqrt(1 / (F.col("in_toxic") + prior) + 1 / (F.col("in_clean") + prior))
+    found = (counts.withColumn("score", odds - STANDARD_ERRORS * error).filter("score > 0")
+             .orderBy(F.desc("score"), "token").limit(LEXICON_TOKENS).toPandas())
+    tokens = found["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
-    tokens, scores = tokens[order], lexicon["score"].to_numpy(float)[order]
-    used = labelled.filter("toxic = 0").agg(F.sum(F.size(F.split("text", " ")))).first()[0] or 1
-    gap_cost, decay = _calibrate(scores, lexicon["uses"].to_numpy(float)[order], float(used))
+    tokens, scores = tokens[order], found["score"].to_numpy(float)[order]
+    lexicon = _Lexicon(tokens, scores)
+    used = np.zeros(len(tokens) + 1)
+    uses = labelled.filter("toxic = 0").mapInArrow(lexicon.uses, "entry bigint, uses bigint")
+    for entry, n in uses.groupBy("entry").agg(F.sum("uses")).collect():  # at most one row per entry
+        used[entry] = n
+    gap_cost, decay = _calibrate(scores, used[:-1], used.sum())
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [_evidence(found, n, decay) for found, n in _scan(batch.column("text"), tokens, scores, gap_cost)]
+            values = [_evidence(found, n, decay) for found, n in lexicon.scan(batch.column("text"), gap_cost)]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(values, pa.float64())],
                                              ["toxic", "evidence"])
 
@@ -207,7 +265,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     texts have no passages and get the score of a text without evidence.
     Existing columns named ``toxicity`` or ``passages`` are replaced.
     """
-    tokens, scores, gap_cost, decay = model.tokens, model.scores, model.gap_cost, model.decay
+    lexicon, gap_cost, decay = _Lexicon(model.tokens, model.scores), model.gap_cost, model.decay
     slope, offset = model.slope, model.offset
     kind = "struct<toxicity: double, passages: array<struct<first_token: int, last_token: int, score: double>>>"
     passage = pa.list_(pa.struct([("first_token", pa.int32()), ("last_token", pa.int32()), ("score", pa.float64())]))
@@ -215,7 +273,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     @F.arrow_udf(kind)
     def rate(text: pa.Array) -> pa.Array:
         values, spans = [], []
-        for found, n in _scan(text, tokens, scores, gap_cost):
+        for found, n in lexicon.scan(text, gap_cost):
             x = slope * np.log1p(_evidence(found, n, decay)) + offset
             values.append(float(1 / (1 + np.exp(-x))))
             spans.append([{"first_token": a, "last_token": b, "score": s} for a, b, s in found])

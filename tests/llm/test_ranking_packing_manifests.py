@@ -90,12 +90,10 @@ def test_sequences_hold_every_piece_once(lengths):
     size = 10
     rows = best_two_fit(np.bincount(lengths, minlength=size + 1) if lengths else np.zeros(size + 1, int))
     held, seen = defaultdict(list), Counter()
-    for length, first, times, sequence, offset in rows.tolist():
+    for length, first, copies, times, sequence, offset in rows.tolist():
         assert first == seen[length]
-        following = [r[1] for r in rows.tolist() if r[0] == length and r[1] > first]
-        n = (min(following) if following else lengths.count(length)) - first
-        seen[length] += n
-        for k in range(n):
+        seen[length] += copies * times
+        for k in range(copies * times):
             held[sequence + k % times].append((offset + k // times * length, length))
     assert seen == Counter(lengths)
     for pieces in held.values():
@@ -110,8 +108,8 @@ def test_sequences_hold_every_piece_once(lengths):
 def test_two_documents_replace_the_shortest():
     # filled greedily, 6 + 3 leave one token unused and three sequences; 6 + (2 + 2) leave none
     rows = best_two_fit(np.bincount([6, 3, 2, 2, 5, 2], minlength=11))
-    first = sorted(r[0] for r in rows.tolist() if r[3] == 0)
-    assert first == [2, 6] and rows[:, 3].max() == 1
+    first = sorted(r[0] for r in rows.tolist() if r[4] == 0 for _ in range(r[2]))
+    assert first == [2, 2, 6] and rows[:, 4].max() == 1
 
 
 def test_pieces_keep_their_tokens_and_columns(spark):

@@ -46,6 +46,23 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.toxicity for r in score_toxicity(docs, unlabelled).collect()} == {0.5}
 
 
+def test_toxic_words_that_share_only_their_beginnings(spark):
+    draw = random.Random(5)
+    rows = []
+    for k in range(1500):  # two invented languages; each toxic word of the second occurs about once
+        toxic, second = k % 7 == 0, k % 3 == 0
+        words = [("é" + w if second else w) for w in text_of(draw, draw.randrange(30, 200)).split()]
+        for _ in range(5 if toxic else k % 10 == 0):  # a clean text may hold one such word
+            ending = "".join(draw.choice("aeioukst") for _ in range(6))
+            words.insert(draw.randrange(len(words)), draw.choice(["grumv", "Knölt"]) + ending if second else draw.choice(["blorg", "quib"]))
+        rows.append((k, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    scored = score_toxicity(docs, fit_toxicity(docs, docs.filter("doc_id % 2 = 0"))).filter("doc_id % 2 = 1").collect()
+    found = [r for r in scored if r.toxicity >= 0.7]
+    assert sum(r.toxic for r in found) >= 0.95 * sum(r[2] for r in rows if r[0] % 2)
+    assert sum(1 - r.toxic for r in found) <= 0.01 * len(scored)
+
+
 def test_benchmark_items_are_found_with_a_fifth_of_their_words_replaced(spark):
     draw = random.Random(8)
     items = [(k, text_of(draw, draw.randrange(10, 50))) for k in range(30)] + [(30, None), (31, "too short"), (None, "x " * 9)]
