@@ -19,7 +19,8 @@ from campuslens.llm.textblocks import Block, text_blocks, words
 from campuslens.operators.joins import broadcast_within
 from campuslens.operators.reuse import materialize
 
-REMEMBERED_WORDS = 500_000  # encoded words that a Python worker keeps before it starts anew
+REMEMBERED_WORDS = 400_000  # encoded words that a Python worker keeps before it starts anew
+BLOCK_BYTES = 1 << 19  # of texts whose words are encoded together
 
 _WORD = np.ones(256, bool)
 _WORD[[10, 32]] = False
@@ -35,7 +36,7 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: str):
         self.library = Tokenizer.from_str(tokenizer)
-        self.known: dict[int, bytes] = {}  # token ids by the hash of a word
+        self.forget()
         model, letters = json.loads(tokenizer)["model"], byte_letters()
         merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         ranks = {bytes([b]): b for b in range(256)} | {_END.encode()[:2]: 256, _END.encode(): _NEXT}
@@ -46,32 +47,40 @@ class _WordEncoder:
             self.ids[ranks.setdefault(value, len(ranks))] = model["vocab"][token]
         self.merge = tiktoken.Encoding("words", pat_str=f"[^{_END}]*{_END}", mergeable_ranks=ranks, special_tokens={})
 
-    def learn(self, hashes: list[int], new: list[str]) -> None:
+    def forget(self) -> None:
+        """Start without known words: their ascending hashes, and where their tokens begin and how many they are."""
+        self.hashes, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def learn(self, hashes: np.ndarray, new: list[str]) -> None:
         """Remember the token ids of words."""
         plain = [k for k, word in enumerate(new) if _PLAIN.fullmatch(word)]
         pieces = _PIECES.sub(rf"\g<0>{_END}", "\n".join([*(new[k] for k in plain), ""]).lower()).replace("\n", _END)
         ranks = self.merge.encode_to_numpy(pieces, disallowed_special=())
-        ids, ends = self.ids[ranks].tobytes(), np.flatnonzero(ranks == _NEXT) * 4
-        starts = np.append(0, ends + 4)[:len(ends)]
-        self.known.update(zip((hashes[k] for k in plain), map(ids.__getitem__, map(slice, starts.tolist(), ends.tolist()))))
-        for k in set(range(len(new))).difference(plain):
-            self.known[hashes[k]] = np.array(self.library.encode(new[k], add_special_tokens=False).ids, np.int32).tobytes()
+        rest = sorted(set(range(len(new))).difference(plain))
+        others = [np.array(self.library.encode(new[k], add_special_tokens=False).ids, np.int32) for k in rest]
+        sizes = np.concatenate([np.diff(np.flatnonzero(ranks == _NEXT), prepend=-1) - 1, np.array([len(x) for x in others], np.int64)])
+        starts = len(self.tokens) + np.cumsum(sizes) - sizes
+        self.tokens = np.concatenate([self.tokens, self.ids[ranks[ranks != _NEXT]], *others])
+        known = np.concatenate([self.hashes, hashes[plain + rest]])
+        order = np.argsort(known, kind="stable")
+        self.hashes = known[order]
+        self.starts, self.sizes = np.concatenate([self.starts, starts])[order], np.concatenate([self.sizes, sizes])[order]
 
     def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each text, and the tokens of all."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if len(self.hashes) > REMEMBERED_WORDS:
+            self.forget()
         found = words(block, _WORD, lower=False)
         distinct, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
-        keys, data = distinct.tolist(), block.data.tobytes()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        spans = zip(found.begins[first[new]].tolist(), found.ends[first[new]].tolist())
-        self.learn([keys[k] for k in new], [data[a:b].decode() for a, b in spans])
-        ids = list(map(self.known.__getitem__, keys))
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat, start, n = np.frombuffer(b"".join(ids), np.int32), (np.cumsum(size) - size)[which], size[which]
-        place = np.arange(n.sum()) + np.repeat(start - (np.cumsum(n) - n), n)
-        return np.bincount(found.rows, n, block.stop - block.start).astype(np.int64), flat[place]
+        new = first[~np.isin(distinct, self.hashes, assume_unique=True)]
+        if len(new):
+            data = block.data.tobytes()
+            self.learn(found.hashes[new], [data[a:b].decode() for a, b in zip(found.begins[new].tolist(), found.ends[new].tolist())])
+        place = np.searchsorted(self.hashes, distinct)[which]
+        start, n = self.starts[place], self.sizes[place]
+        token = np.arange(n.sum()) + np.repeat(start - (np.cumsum(n) - n), n)
+        return np.bincount(found.rows, n, block.stop - block.start).astype(np.int64), self.tokens[token]
 
 
 @lru_cache(maxsize=1)
@@ -93,7 +102,8 @@ def encode_words(docs: DataFrame, tokenizer: str, end_id: int, text_col: str = "
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
         encoder, sizes, parts = _word_encoder(tokenizer), [np.zeros(1, np.int64)], [np.zeros(0, np.int32)]
-        for block in text_blocks(text):
+        pa.default_memory_pool().release_unused()  # of earlier batches; tasks share an executor's memory
+        for block in text_blocks(text, BLOCK_BYTES):
             size, ids = encoder(block)
             closed = np.full(len(ids) + len(size), end_id, np.int32)
             closed[np.arange(len(ids)) + np.repeat(np.arange(len(size)), size)] = ids
