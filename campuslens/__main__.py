@@ -1,6 +1,6 @@
 """Command line: run one report over a folder of tables and write it as Parquet.
 
-    python -m campuslens daily_course_summary /warehouse/lax /reports/lax/summary \
+    python -m campuslens daily_course_summary /warehouse/campus /reports/campus/summary \
         --param as_of="2017-10-27 07:00:00"
 """
 

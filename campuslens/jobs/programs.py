@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import moment
@@ -14,6 +14,7 @@ from campuslens.sources.sinks import append_history, read_history, replace_table
 from campuslens.sources.warehouse import Warehouse
 
 PROGRAM_HISTORY = "program_history"
+STUDENT_SUMMARIES = "student_summaries"
 
 
 def monthly_student_refresh(wh: Warehouse, since, as_of, out: str,
@@ -96,3 +97,15 @@ def documented_table_write(wh: Warehouse, name: str, out: str) -> DataFrame:
     mapping = {r["column_name"]: r["comment"] for r in comments.collect()}
     write_documented(source, os.path.join(out, name), mapping)
     return comments
+
+
+def student_summary_refresh(wh: Warehouse, out: str) -> None:
+    """Store the student summaries of the months that the warehouse holds; months stored before are replaced."""
+    append_history(students.student_summaries(wh), os.path.join(out, STUDENT_SUMMARIES), "month_end_date", replace_periods=True)
+
+
+def active_students_any_period(spark: SparkSession, out: str, first_month=None, last_month=None) -> DataFrame:
+    """Distinct active students of a range of month ends, from the stored summaries alone."""
+    path = os.path.join(out, STUDENT_SUMMARIES)
+    summaries = read_history(spark, path, ["month_end_date", "college_code", "n_active_rows", "students"], students.SUMMARY_SCHEMA)
+    return students.active_students_any_period(summaries, first_month, last_month)

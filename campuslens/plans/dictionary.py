@@ -67,18 +67,23 @@ def dictionary_all_candidates(wh: Warehouse, pattern: str | None = None,
                               exclude=()) -> DataFrame:
     """Every stored comment that could fill an undocumented base-table column.
 
-    Base tables are table names with a ``TABLE`` row under some owner; each
-    such owner's table row multiplies the output.  Ambiguous names list all
-    their distinct comments.
+    Base tables are table names with a ``TABLE`` row under some owner.  Owners
+    are not matched, so each candidate repeats once for every owner with such
+    a row and every catalog row, of any owner, of the table and column.
+    Ambiguous names list all their distinct comments.
     """
     catalog = wh.column_catalog
     tables = catalog.filter(F.col("object_type") == "TABLE").select("owner", "table_name") \
         .distinct().select("table_name")
-    missing = catalog.filter(F.col("comments").isNull())
+    missing = catalog
     if pattern is not None:
         missing = missing.filter(F.col("column_name").like(pattern))
     if exclude:
         missing = missing.filter(~F.col("column_name").isin(list(exclude)))
+    # one row per table and column, repeated for each pair of an undocumented and any catalog row of it
+    missing = missing.groupBy("table_name", "column_name").agg(
+        ((F.count(F.lit(1)) - F.count("comments")) * F.count(F.lit(1))).alias("times"))
+    missing = missing.withColumn("time", F.explode(F.sequence(F.lit(1), F.nullif("times", F.lit(0)))))
     stored = (catalog.filter(F.col("comments").isNotNull())
               .select("column_name", F.col("comments").alias("comments_stored")).distinct())
     return (missing.join(tables, ["table_name"], "inner")
@@ -87,6 +92,62 @@ def dictionary_all_candidates(wh: Warehouse, pattern: str | None = None,
                     "comments_stored"))
 
 
+def dictionary_merge_proposals(wh: Warehouse) -> DataFrame:
+    """One comment for each name whose conflicting comments differ only in case or white space.
+
+    The comment that most catalog rows carry is proposed, the first in binary
+    order if several do.  Names with comments of different meaning get none
+    and need a review.  Nothing is applied.
+    """
+    tidy = F.lower(F.trim(F.regexp_replace("comments", r"[ \t\r\n]+", " ")))
+    comments = wh.column_catalog.groupBy("column_name", "comments").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("comments").isNotNull()
+    names = comments.groupBy("column_name").agg(
+        F.count("comments").alias("n_comments"), F.countDistinct(tidy).alias("n_meanings"), F.sum("n").alias("rows"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "comments"))).alias("master")).filter("n_comments >= 2")
+    agreed = F.col("n_meanings") == 1
+    return names.select("column_name", "n_comments", "n_meanings", F.when(agreed, F.col("master.comments")).alias("master_comment"),
+                        F.when(agreed, F.col("rows") + F.col("master.n")).otherwise(0).alias("n_rows_changed"))
+
+
+def _segments(size: F.Column, parts: int, part: F.Column) -> tuple[F.Column, F.Column]:
+    """Start (from 0) and length of one of ``parts`` segments of a name of ``size`` characters."""
+    short = F.floor(size / parts).cast("int")
+    longer = size - short * parts  # so many segments, the last ones, have one more character
+    return part * short + F.greatest(part - (parts - longer), F.lit(0)), short + (part >= parts - longer).cast("int")
+
+
+def dictionary_similar_names(wh: Warehouse, max_edits: int = 2) -> DataFrame:
+    """Documented names within ``max_edits`` edits of each name that has undocumented columns.
+
+    A name is cut into one segment more than there may be edits.  At least
+    one of them then stands unchanged in every similar name, moved by no more
+    than ``max_edits`` characters, so names are joined on segments and only
+    pairs that share one are compared.
+    """
+    parts = max_edits + 1
+    single = comment_variety(wh).filter("n_comments = 1").select(F.col("column_name").alias("similar_name"), "comments_stored")
+    missing = wh.column_catalog.filter("comments is null").groupBy("column_name").agg(F.count(F.lit(1)).alias("n_undocumented"))
+
+    size = F.length("similar_name")
+    start, length = _segments(size, parts, F.col("part"))
+    stored = (single.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+              .select("similar_name", "part", size.alias("size"), F.substring("similar_name", start + 1, length).alias("segment")))
+
+    around = F.sequence(F.lit(-max_edits), F.lit(max_edits))
+    start, length = _segments(F.col("size"), parts, F.col("part"))
+    at = start + F.col("shift")
+    sought = (missing.select("column_name", F.explode(F.transform(around, lambda d: F.length("column_name") + d)).alias("size"))
+              .filter("size > 0").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max_edits))))
+              .withColumn("shift", F.explode(around)).filter((at >= 0) & (at + length <= F.length("column_name")))
+              .select("column_name", "size", "part", F.substring("column_name", at + 1, length).alias("segment")).distinct())
+    pairs = sought.join(stored, ["size", "part", "segment"]).filter("column_name <> similar_name").select(
+        "column_name", "similar_name").distinct()
+    edits = F.levenshtein("column_name", "similar_name", max_edits)  # -1 beyond
+    return (pairs.withColumn("edits", edits).filter("edits >= 0").join(missing, "column_name").join(single, "similar_name")
+            .select("column_name", "similar_name", "edits", "n_undocumented", "comments_stored"))
+
+
 def column_comments(wh: Warehouse, source: DataFrame) -> DataFrame:
     """The unambiguous catalog comment for each column of ``source``, in column order.
 

@@ -8,6 +8,9 @@ range joins below carry one row per student, course and day rather than raw
 
 from __future__ import annotations
 
+import datetime as dt
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,46 +21,55 @@ SC = ["student_pidm", "course_number"]
 TERM = ["student_pidm", "course_number", "term_start_date", "term_end_date"]
 
 
-def roster_span(roster: DataFrame):
-    """(earliest term start, latest term end) over a roster, or None if it is empty.
+class Span(NamedTuple):
+    """Earliest term start, latest term end and the term codes of a roster."""
+
+    start: dt.date
+    end: dt.date
+    term_codes: list[str]
+
+
+def roster_span(roster: DataFrame) -> Span | None:
+    """The span of a roster, or None if it is empty.
 
-    Activity outside this span can never pair with a roster term, so feeds
-    are filtered to it before they are aggregated; as literal bounds the
-    filters reach the Parquet scan and skip row groups and date partitions
-    of older history.
+    Activity and results outside of it can never pair with a roster term, so
+    feeds are filtered to it before they are aggregated; as literal bounds
+    and a literal list of terms the filters reach the Parquet scan and skip
+    row groups and date partitions of older history.
     """
-    row = roster.agg(F.min("term_start_date").alias("lo"), F.max("term_end_date").alias("hi")).first()
-    return (row.lo, row.hi) if row is not None and row.lo is not None else None
+    row = roster.agg(F.min("term_start_date"), F.max("term_end_date"), F.sort_array(F.collect_set("term_code"))).first()
+    return Span(*row) if row is not None and row[0] is not None else None
 
 
 def _within(df: DataFrame, col: str, span, upper: bool = True) -> DataFrame:
     if span is None:
         return df.limit(0)
-    lo, hi = span
-    cond = F.col(col) >= F.lit(lo)
+    cond = F.col(col) >= F.lit(span.start)
     if upper:
-        cond = cond & (F.col(col) < F.date_add(F.lit(hi), 1))
+        cond = cond & (F.col(col) < F.date_add(F.lit(span.end), 1))
     return df.filter(cond)
 
 
-def assessment_signal(wh: Warehouse, category: str | None = "Assessment") -> DataFrame:
+def assessment_signal(wh: Warehouse, category: str | None = "Assessment", span: Span | None = None) -> DataFrame:
     """Objective-assessment attempt and completion per student, term and course.
 
     ``oa_atmpt`` is the maximum of pass + fail (NULL if either is NULL, so
     only a clean 1 counts later) and ``completed`` the maximum completion
     flag.  Only rows whose category equals ``category`` exactly are used, or
-    every row when it is None.
+    every row when it is None; with ``span`` only results of its terms.
     """
     def build():
         rows = wh.assessment_result
         if category is not None:
             rows = rows.filter(F.col("assessment_category") == category)
+        if span is not None:
+            rows = rows.filter(F.col("term_code").isin(span.term_codes))
         return rows.groupBy("student_pidm", "term_code", "course_number").agg(
             F.max(F.col("assessment_pass") + F.col("assessment_fail")).alias("oa_atmpt"),
             F.max("course_completion").alias("completed"),
         )
 
-    return wh.shared(f"assessment_signal:{category}", build)
+    return build() if span is not None else wh.shared(f"assessment_signal:{category}", build)
 
 
 def units_by_day(wh: Warehouse, span=None) -> DataFrame:

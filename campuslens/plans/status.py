@@ -51,7 +51,7 @@ def _with_signals(roster: DataFrame, enrolment_cols, wh: Warehouse, category) ->
     # shuffle.
     enrolments = roster.select(enrolment_cols).distinct()
     span = signals.roster_span(roster)
-    oa = signals.assessment_signal(wh, category)
+    oa = signals.assessment_signal(wh, category, span)
     units = signals.unit_signal(roster, wh, span)
     pre = signals.preassessment_signal(roster, wh, span)
     tasks = signals.task_signal(roster, wh, span)
@@ -105,7 +105,7 @@ def daily_status_one_per_enrolment(wh: Warehouse, as_of, roster: DataFrame | Non
         roster = materialize(rosters.active_roster(wh, as_of))
     enrolments = roster.select(DAILY_ENROLMENT).distinct()
     span = signals.roster_span(roster)
-    oa = signals.assessment_signal(wh, "Assessment")
+    oa = signals.assessment_signal(wh, "Assessment", span)
     units = signals.unit_signal(roster, wh, span).groupBy(*signals.SC).agg(F.max("unit_atmpt").alias("unit_atmpt"))
     pre = signals.preassessment_signal(roster, wh, span).groupBy(*signals.SC).agg(
         F.max("preasmt_atmpt").alias("preasmt_atmpt"))
@@ -135,7 +135,7 @@ def daily_status_by_activity_day(wh: Warehouse, as_of, roster: DataFrame | None
     if roster is None:
         roster = materialize(rosters.active_roster(wh, as_of))
     span = signals.roster_span(roster)
-    oa = signals.assessment_signal(wh, "Assessment")
+    oa = signals.assessment_signal(wh, "Assessment", span)
     unit_days = signals.unit_days_signal(roster, wh, span)
     pre = signals.preassessment_in_term(roster, wh, span)
     tasks = signals.task_signal(roster, wh, span)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import (
-    as_moment, collapse_marital_status, moment, prev_month_end, safe_ratio, term_month)
-from campuslens.operators.aggregates import approx_distinct_count
+    as_moment, collapse_marital_status, day_of, moment, prev_month_end, safe_ratio, term_month)
+from campuslens.operators.aggregates import SKETCH_BITS, approx_distinct_count
 from campuslens.operators.reuse import materialize
 from campuslens.plans.roster import program_catalog
 from campuslens.sources.warehouse import Warehouse
@@ -208,3 +208,37 @@ def approx_active_students_by_college(wh: Warehouse) -> DataFrame:
     """Estimated distinct active students per month end and college (exact for small groups)."""
     return approx_distinct_count(wh.student_month.filter(F.col("active") == 1),
                                  ["month_end_date", "college_code"], "student_pidm", "n_active")
+
+
+# One summary of distinct students per month end and college, whatever their number.
+SUMMARY_SCHEMA = "college_code string, n_active_rows bigint, students binary, month_end_date date"
+
+
+def student_summaries(wh: Warehouse) -> DataFrame:
+    """A mergeable sketch of the active students of each month end and college, NULL being a college of its own.
+
+    Groups without active students are kept with an empty sketch, so that
+    storing a month again replaces whatever it held before.
+    """
+    active = F.when(F.col("active") == 1, F.col("student_pidm"))
+    return wh.student_month.groupBy("month_end_date", "college_code").agg(
+        F.count(active).alias("n_active_rows"), F.hll_sketch_agg(active, SKETCH_BITS).alias("students"))
+
+
+def active_students_any_period(summaries: DataFrame, first_month=None, last_month=None) -> DataFrame:
+    """Estimated distinct active students of a range of month ends, per college and for all together.
+
+    Sketches of :func:`student_summaries` are united, so a student counts once
+    per row however many months they were active in, and no source row is read.
+    Bounds are inclusive; without one the period is open on that side.
+    """
+    rows = summaries.filter("n_active_rows > 0")
+    if first_month is not None:
+        rows = rows.filter(F.col("month_end_date") >= day_of(first_month))
+    if last_month is not None:
+        rows = rows.filter(F.col("month_end_date") <= day_of(last_month))
+    n_active = F.hll_sketch_estimate("students").cast("double").alias("n_active")
+    colleges = rows.groupBy("college_code").agg(F.hll_union_agg("students").alias("students"))
+    together = colleges.groupBy().agg(F.hll_union_agg("students").alias("students"), F.count(F.lit(1)).alias("n")).filter("n > 0")
+    return (colleges.select(F.lit("college").alias("scope"), "college_code", n_active)
+            .unionByName(together.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("college_code"), n_active)))

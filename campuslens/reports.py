@@ -9,14 +9,14 @@ term calendar (reporting moment 2017-10-15 12:00, window from 2017-07-01).
 Production runs pass their own ``as_of`` — reports never read the clock.
 
     from campuslens import reports
-    reports.daily_course_summary(spark, "/warehouse/lax", as_of="2017-10-27 07:00:00").show()
+    reports.daily_course_summary(spark, "/warehouse/campus", as_of="2017-10-27 07:00:00").show()
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from campuslens.plans import activity, courses, dictionary, features, milestones, roster, signals
+from campuslens.plans import activity, course_insights, courses, dictionary, features, milestones, persistence, roster, signals
 from campuslens.plans import status, students, targets, tickets
 from campuslens.sources.warehouse import Warehouse
 
@@ -372,6 +372,43 @@ def approx_active_students_by_college(spark, source_dir) -> DataFrame:
     return students.approx_active_students_by_college(_wh(spark, source_dir))
 
 
+# Attention and persistence ------------------------------------------------
+
+def most_dormant_courses(spark, source_dir, as_of=DEFAULT_AS_OF, k=10) -> DataFrame:
+    """The courses of each development team with the most dormant enrolments, ranked."""
+    return course_insights.most_dormant_courses(_wh(spark, source_dir), as_of, k)
+
+
+def course_outcomes_by_fix(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Course completion before and after each closed ticket."""
+    return course_insights.course_outcomes_by_fix(_wh(spark, source_dir), as_of)
+
+
+def course_paths(spark, source_dir, as_of=DEFAULT_AS_OF, min_percent=5, min_students=5) -> DataFrame:
+    """The orders in which many students of a program take its courses."""
+    return course_insights.course_paths(_wh(spark, source_dir), as_of, min_percent, min_students)
+
+
+def drop_survival_by_cohort(spark, source_dir) -> DataFrame:
+    """Share of each start-term cohort that has not dropped after each month."""
+    return persistence.drop_survival_by_cohort(_wh(spark, source_dir))
+
+
+def study_streaks(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Longest streak of active weeks and longest pause of each enrolment."""
+    return persistence.study_streaks(_wh(spark, source_dir), as_of)
+
+
+def dictionary_merge_proposals(spark, source_dir) -> DataFrame:
+    """One comment for names whose conflicting comments mean the same."""
+    return dictionary.dictionary_merge_proposals(_wh(spark, source_dir))
+
+
+def dictionary_similar_names(spark, source_dir, max_edits=2) -> DataFrame:
+    """Documented names that nearly equal a name with undocumented columns."""
+    return dictionary.dictionary_similar_names(_wh(spark, source_dir), max_edits)
+
+
 # Jobs -------------------------------------------------------------------
 # Each job writes its tables under ``out``; without one, a fresh folder in the
 # session's shared checkpoint folder is used.
@@ -516,3 +553,19 @@ def activity_stream_status(spark, source_dir, as_of=DEFAULT_AS_OF, out=None) ->
 
     return stream_jobs.activity_stream_status(_wh(spark, source_dir), source_dir, as_of,
                                               _out(spark, out, "status-stream"))
+
+
+def course_completion_risk(spark, source_dir, as_of=DEFAULT_AS_OF, out=None) -> DataFrame:
+    """Early-warning job: completion probability of every running enrolment; writes the model's error beside it."""
+    from campuslens.jobs import outreach
+
+    return outreach.completion_risk_refresh(_wh(spark, source_dir), as_of, _out(spark, out, "outreach"))["scores"]
+
+
+def active_students_any_period(spark, source_dir, first_month=None, last_month=None, out=None) -> DataFrame:
+    """Stores monthly student summaries, then counts the distinct active students of a period from them."""
+    from campuslens.jobs import programs
+
+    folder = _out(spark, out, "students")
+    programs.student_summary_refresh(_wh(spark, source_dir), folder)
+    return programs.active_students_any_period(spark, folder, first_month, last_month)

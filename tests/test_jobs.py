@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from campuslens.jobs import courses as course_jobs
+from campuslens.jobs import outreach
 from campuslens.jobs import programs as program_jobs
-from campuslens.plans import courses, students
+from campuslens.plans import courses, status, students
 from campuslens.sources.warehouse import Warehouse
 from tests.oracle import normalise
 
@@ -169,3 +170,33 @@ def test_first_weekly_run_archives_nothing_and_builds_the_roster(spark, sf001, s
     assert archived.columns == courses.SNAPSHOT_COLUMNS
     assert dict(archived.dtypes) == dict(courses.weekly_course_snapshot(Warehouse(spark, sf001), AS_OF).dtypes)
     assert spark.read.parquet(os.path.join(scratch_dir, "active_roster")).count() > 0
+
+
+def test_student_summaries_answer_any_period(spark, sf001, scratch_dir):
+    wh = Warehouse(spark, sf001)
+    program_jobs.student_summary_refresh(wh, scratch_dir)
+    program_jobs.student_summary_refresh(wh, scratch_dir)  # loading again replaces
+    active = wh.student_month.filter("active = 1")
+    for first, last in ((None, None), ("2016-01-31", "2016-12-31"), ("2017-03-31", "2017-03-31"), ("2030-01-31", None)):
+        rows = active.filter((F.col("month_end_date") >= F.lit(first or "1900-01-01").cast("date"))
+                             & (F.col("month_end_date") <= F.lit(last or "2100-01-01").cast("date")))
+        exact = {("college", r.college_code): r.n for r in rows.groupBy("college_code").agg(F.countDistinct("student_pidm").alias("n")).collect()}
+        if exact:
+            exact["all", None] = rows.select("student_pidm").distinct().count()
+        found = {(r.scope, r.college_code): r.n_active for r in
+                 program_jobs.active_students_any_period(spark, scratch_dir, first, last).collect()}
+        assert found == pytest.approx(exact, rel=0.02)
+
+
+def test_completion_risk_beats_the_baseline_on_unseen_students(spark, sf001, scratch_dir):
+    wh = Warehouse(spark, sf001)
+    tables = outreach.completion_risk_refresh(wh, AS_OF, scratch_dir)
+    error = tables["evaluation"].first()
+    assert error.squared_error < 0.85 * error.baseline_error
+    scores = tables["scores"]
+    means = {r.completed: r.p for r in scores.groupBy("completed").agg(F.avg("completion_probability").alias("p")).collect()}
+    assert means[1] > means[0] + 0.1
+    expected = status.daily_status(wh, AS_OF).filter(F.col("term_start_date") <= F.lit("2017-10-15").cast("date")).select(
+        "student_pidm", "program_code", "term_code", "course_code").distinct()
+    assert scores.count() == expected.count() == scores.join(expected, expected.columns, "left_semi").count()
+    assert scores.filter("completion_probability is null or completion_probability not between 0 and 1").count() == 0
