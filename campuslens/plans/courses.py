@@ -227,27 +227,29 @@ def status_history_backfill(wh: Warehouse, moments) -> DataFrame:
     """The weekly snapshot rebuilt for each past reporting moment, as one table.
 
     Each moment is computed from the tables as given; its rows carry that
-    moment as ``date_run``.  The rosters of all moments come from one
-    roster join.
+    moment as ``date_run``.  All moments come from one pass over the tables.
     """
     return reduce(DataFrame.unionByName, snapshots_at(wh, moments))
 
 
 def snapshots_at(wh: Warehouse, moments) -> list[DataFrame]:
-    """The weekly snapshot of each moment in the list; a repeated moment has its snapshot repeated."""
-    snapshots = {}
-    for t, roster in _rosters(wh, moments).items():
-        status = materialize(statuses.daily_status(wh, t, roster=roster))
-        snapshots[t] = weekly_course_snapshot(wh, t, summary=daily_course_summary(wh, t, status=status))
-    return [snapshots[t] for t in moments]
+    """The weekly snapshot of each moment in the list; a repeated moment has its snapshot repeated.
+
+    A snapshot has no zero-filled rows, so the counts of all moments are
+    labelled together, without a grid.
+    """
+    status = statuses.status_at_moments(wh, moments).dropna(subset=COHORT)
+    counts = status.groupBy("date_run", "week_of_month", *COHORT, *VERSIONS).agg(F.countDistinct("student_pidm").alias("n"))
+    summaries = (counts.join(_guide_area(wh), ["program_code", "program_version", "course_code"], "left")
+                 .join(_course_labels(wh).drop("course_level"), ["course_code"], "inner").select(SUMMARY_COLUMNS))
+    snapshots = materialize(weekly_course_snapshot(wh, None, summary=summaries))
+    return [snapshots.filter(F.col("date_run") == moment(t)) for t in moments]
 
 
 def course_status_trend(wh: Warehouse, moments) -> DataFrame:
     """Distinct students per course and status at each reporting moment."""
-    parts = [statuses.daily_status(wh, t, roster=roster).groupBy("date_run", "course_code", "status")
-             .agg(F.countDistinct("student_pidm").alias("n_students"))
-             for t, roster in _rosters(wh, moments).items()]
-    return reduce(DataFrame.unionByName, parts)
+    return (statuses.status_at_moments(wh, moments).groupBy("date_run", "course_code", "status")
+            .agg(F.countDistinct("student_pidm").alias("n_students")))
 
 
 def course_engagement_funnel(wh: Warehouse, as_of) -> DataFrame:

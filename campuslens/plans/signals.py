@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import as_moment
@@ -86,21 +86,8 @@ def units_by_day(wh: Warehouse, span=None) -> DataFrame:
         .agg(F.sum("n_complete").alias("units"))))
 
 
-def unit_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
-    """Learning-unit flags per student and course, as the set of values seen.
-
-    Roster rows pair with engagement rows of the same student and course dated
-    within the roster term (both ends inclusive).  For a student and course
-    with pairs the flag is 1 if n_complete summed over all pairs is above 0;
-    a roster term without any pair adds a 0.  Activity in one term therefore
-    also counts for the student's other terms of the course.
-
-    Engagement is first reduced to one row per student, course and day, which
-    bounds every join key by the number of calendar days however hot a
-    course is.  The term join is partitioned on (student, course), and both
-    follow-up aggregations group by supersets of that key, so they run
-    without another shuffle.
-    """
+def _units_per_term(roster: DataFrame, wh: Warehouse, span) -> DataFrame:
+    """Per roster term, the days with engagement inside it and the units of all pairs of a roster row and a day."""
     # Roster rows per term: each pair counts once per roster row.
     terms = roster.groupBy(*TERM).agg(F.count(F.lit(1)).alias("roster_rows"))
     days = units_by_day(wh, span)
@@ -111,31 +98,46 @@ def unit_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
         "left",
     ).select(*[terms[c] for c in TERM], terms.roster_rows, days.calendar_date,
              (days.units * terms.roster_rows).alias("units"))
-    per_term = joined.groupBy(*TERM).agg(
+    return joined.groupBy(*TERM).agg(
         F.count("calendar_date").alias("pairs"), F.sum("units").alias("units"))
-    per_course = per_term.groupBy(*SC).agg(
-        F.sum("units").alias("units"),
-        F.max((F.col("pairs") > 0).cast("int")).alias("any_paired"),
-        F.max((F.col("pairs") == 0).cast("int")).alias("any_unpaired"))
+
+
+def _unit_totals() -> list[Column]:
+    return [F.sum("units").alias("units"), F.max((F.col("pairs") > 0).cast("int")).alias("any_paired"),
+            F.max((F.col("pairs") == 0).cast("int")).alias("any_unpaired")]
+
+
+def _unit_flags() -> Column:
+    """The set of unit flags that the totals of some terms stand for."""
     flags = F.array(
         F.when(F.col("any_paired") == 1, F.when(F.col("units") > 0, 1).otherwise(0)),
         F.when(F.col("any_unpaired") == 1, F.lit(0)))
-    present = F.array_distinct(F.filter(flags, lambda x: x.isNotNull()))
-    return per_course.select(*SC, F.explode(present).alias("unit_atmpt"))
+    return F.array_distinct(F.filter(flags, lambda x: x.isNotNull()))
 
 
-def preassessment_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
-    """Pre-assessment flags per student and course, as the set of values seen.
+def unit_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
+    """Learning-unit flags per student and course, as the set of values seen.
 
-    A roster row whose assessment sub-type starts with ``Pre`` is attempted if
-    the student has an attempt of that assessment dated on or after the term
-    start; there is no upper bound.  "Some attempt on or after the start"
-    equals "the latest attempt is on or after the start", so attempts are
-    reduced to their latest date per student and assessment and the range
-    join becomes an equi-join.
+    Roster rows pair with engagement rows of the same student and course dated
+    within the roster term (both ends inclusive).  For a student and course
+    with pairs the flag is 1 if n_complete summed over all pairs is above 0;
+    a roster term without any pair adds a 0.  Activity in one term therefore
+    also counts for the student's other terms of the course.
+
+    Engagement is first reduced to one row per student, course and day, which
+    bounds every join key by the number of calendar days however hot a
+    course is.  The term join is partitioned on (student, course), and both
+    follow-up aggregations group by supersets of that key, so they run
+    without another shuffle.
     """
+    per_course = _units_per_term(roster, wh, span).groupBy(*SC).agg(*_unit_totals())
+    return per_course.select(*SC, F.explode(_unit_flags()).alias("unit_atmpt"))
+
+
+def _preassessment_hits(roster: DataFrame, wh: Warehouse, span) -> DataFrame:
+    """Pre-assessment roster rows, and whether each has an attempt on or after its term's start."""
     pre = (roster.filter(F.col("assessment_sub_type").startswith("Pre"))
-           .select("student_pidm", "course_number", "assessment_code", "term_start_date")
+           .select("student_pidm", "course_number", "assessment_code", "term_start_date", "term_end_date")
            .distinct())
     if span is not None:
         # Only attempts on or after some term start can decide a flag.
@@ -146,17 +148,34 @@ def preassessment_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFra
         latest = wh.shared("latest_attempt", lambda: (
             wh.objective_attempt.groupBy("student_pidm", "assessment_code")
             .agg(F.max("assess_date").alias("last_attempt"))))
-    flagged = pre.join(latest, ["student_pidm", "assessment_code"], "left").select(
-        *SC, (F.col("last_attempt") >= F.col("term_start_date")).alias("hit"))
+    hit = F.coalesce(F.col("last_attempt") >= F.col("term_start_date"), F.lit(False)).cast("int")
+    return pre.join(latest, ["student_pidm", "assessment_code"], "left").select(*SC, "term_end_date", hit.alias("hit"))
+
+
+def _preassessment_totals() -> list[Column]:
+    return [F.max("hit").alias("any_hit"), F.min("hit").alias("all_hit")]
+
+
+def _preassessment_flags() -> Column:
+    """The set of pre-assessment flags that the totals of some roster rows stand for."""
+    flags = F.array(F.when(F.col("any_hit") == 1, F.lit(1)), F.when(F.col("all_hit") == 0, F.lit(0)))
+    return F.array_distinct(F.filter(flags, lambda x: x.isNotNull()))
+
+
+def preassessment_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
+    """Pre-assessment flags per student and course, as the set of values seen.
+
+    A roster row whose assessment sub-type starts with ``Pre`` is attempted if
+    the student has an attempt of that assessment dated on or after the term
+    start; there is no upper bound.  "Some attempt on or after the start"
+    equals "the latest attempt is on or after the start", so attempts are
+    reduced to their latest date per student and assessment and the range
+    join becomes an equi-join.
+    """
     # One group per student and course keeps the result partitioned like the
     # other signals, so joining them to the enrolments needs no reshuffle.
-    per_course = flagged.groupBy(*SC).agg(
-        F.max(F.coalesce("hit", F.lit(False)).cast("int")).alias("any_hit"),
-        F.min(F.coalesce("hit", F.lit(False)).cast("int")).alias("all_hit"))
-    values = F.array_distinct(F.filter(
-        F.array(F.when(F.col("any_hit") == 1, F.lit(1)), F.when(F.col("all_hit") == 0, F.lit(0))),
-        lambda x: x.isNotNull()))
-    return per_course.select(*SC, F.explode(values).alias("preasmt_atmpt"))
+    per_course = _preassessment_hits(roster, wh, span).groupBy(*SC).agg(*_preassessment_totals())
+    return per_course.select(*SC, F.explode(_preassessment_flags()).alias("preasmt_atmpt"))
 
 
 def returned_tasks(wh: Warehouse, span=None) -> DataFrame:
@@ -170,24 +189,57 @@ def returned_tasks(wh: Warehouse, span=None) -> DataFrame:
         .select("student_pidm", "assessment_code", "task_submit_date").distinct()))
 
 
-def task_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
-    """Students and courses with a returned task submitted within the roster term.
-
-    Term bounds are midnights, so a submission at 09:00 on the end date is
-    outside.  Only performance-task roster rows take part.
-    """
+def _returned_in_term(roster: DataFrame, wh: Warehouse, span) -> DataFrame:
+    """Performance-task roster rows with a returned task submitted within their term."""
     perf = (roster.filter(F.col("assessment_type") == "Performance")
             .select("student_pidm", "course_number", "assessment_code",
                     "term_start_date", "term_end_date").distinct())
     tasks = returned_tasks(wh, span)
-    hit = perf.join(
+    return perf.join(
         tasks,
         (perf.student_pidm == tasks.student_pidm) & (perf.assessment_code == tasks.assessment_code)
         & as_moment(tasks.task_submit_date).between(as_moment(perf.term_start_date),
                                                     as_moment(perf.term_end_date)),
         "left_semi",
     )
-    return hit.groupBy(*SC).agg(F.lit(1).alias("task_atmpt"))
+
+
+def task_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
+    """Students and courses with a returned task submitted within the roster term.
+
+    Term bounds are midnights, so a submission at 09:00 on the end date is
+    outside.  Only performance-task roster rows take part.
+    """
+    return _returned_in_term(roster, wh, span).groupBy(*SC).agg(F.lit(1).alias("task_atmpt"))
+
+
+def signals_at_moments(roster: DataFrame, wh: Warehouse, moments: Column, span=None) -> DataFrame:
+    """Unit, pre-assessment and task flags per student and course at each of several moments.
+
+    ``roster`` is that of the earliest moment; at a later one its ended terms
+    no longer count.  So the flags of a student's course only change when one
+    of its terms ends: between two ends they hold for every moment.  Signals
+    are summed up per term end, from the last one back, and each sum goes to
+    the moments in its interval.  Every feed is read once, however many
+    moments there are.  ``moments`` is an array of timestamps; flags are 0
+    where a signal has no row.
+    """
+    ends = [*SC, "term_end_date"]
+    units = _units_per_term(roster, wh, span).groupBy(*ends).agg(*_unit_totals())
+    pre = _preassessment_hits(roster, wh, span).groupBy(*ends).agg(*_preassessment_totals())
+    tasks = _returned_in_term(roster, wh, span).groupBy(*ends).agg(F.lit(1).alias("task_atmpt"))
+    dated = units.join(pre, ends, "left").join(tasks, ends, "left")
+
+    course = Window.partitionBy(*SC).orderBy(F.desc("term_end_date"))
+    onwards = course.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"units": F.sum, "all_hit": F.min} | dict.fromkeys(["any_paired", "any_unpaired", "any_hit", "task_atmpt"], F.max)
+    swept = dated.select(*ends, as_moment(F.lead("term_end_date").over(course)).alias("since"),
+                         *[total(c).over(onwards).alias(c) for c, total in sums.items()])
+    inside = F.filter(moments, lambda t: (t < as_moment("term_end_date")) & F.coalesce(t >= F.col("since"), F.lit(True)))
+    return (swept.withColumn("date_run", F.explode(inside)).withColumn("unit_atmpt", F.explode(_unit_flags()))
+            .withColumn("preasmt_atmpt", F.explode_outer(_preassessment_flags()))
+            .select(*SC, "date_run", "unit_atmpt", F.coalesce("preasmt_atmpt", F.lit(0)).alias("preasmt_atmpt"),
+                    F.coalesce("task_atmpt", F.lit(0)).alias("task_atmpt")))
 
 
 def unit_days_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:

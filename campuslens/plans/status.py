@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campuslens.functions.rules import classify_status, moment, week_of_month
+from campuslens.functions.rules import as_moment, classify_status, moment, moment_text, month_of_term, week_of_month
 from campuslens.operators.reuse import materialize
 from campuslens.plans import roster as rosters
 from campuslens.plans import signals
@@ -83,6 +83,24 @@ def daily_status(wh: Warehouse, as_of, roster: DataFrame | None = None) -> DataF
     return status_of_roster(roster, wh, as_of)
 
 
+def status_at_moments(wh: Warehouse, moments) -> DataFrame:
+    """The rows of :func:`daily_status` for each of several reporting moments, from one pass over the tables."""
+    texts = sorted({moment_text(t) for t in moments})
+    times = F.array(*[moment(t) for t in texts])
+    roster = materialize(rosters.active_roster_base(wh, texts[0]))
+    span = signals.roster_span(roster)
+    running = F.filter(times, lambda t: t < as_moment("term_end_date"))
+    enrolments = (roster.select([c for c in DAILY_ENROLMENT if c != "month_of_term"]).distinct()
+                  .withColumn("date_run", F.explode(running)))
+    rows = (enrolments
+            .join(signals.assessment_signal(wh, "Assessment", span), ["student_pidm", "term_code", "course_number"], "left")
+            .join(signals.signals_at_moments(roster, wh, times, span), [*signals.SC, "date_run"], "left")
+            .withColumn("status", classify_status())
+            .withColumn("month_of_term", month_of_term(F.col("date_run"), "term_start_date"))
+            .withColumn("week_of_month", week_of_month(F.col("date_run"))))
+    return rows.withColumnRenamed("course_number", "course_code").select(DAILY_STATUS_COLUMNS)
+
+
 def closed_term_status(wh: Warehouse, since, as_of, roster: DataFrame | None = None) -> DataFrame:
     """Final status of each enrolment in terms that ended between ``since`` and ``as_of``.
 
