@@ -4,6 +4,10 @@ Every stage reads what its predecessor kept and writes a table of its own:
 toxic documents go, one document of each group of near duplicates stays,
 passages that stand earlier in the corpus are cut, documents with benchmark
 items go, and what is left is encoded as token ids.
+
+Documents without text pass every stage, and so do rows whose id is NULL or
+repeated; of rows that equal each other in id and text one stays.  Empty
+tables give empty results.
 """
 
 from __future__ import annotations
@@ -14,13 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campuslens.llm.bpe import BytePairVocabulary, encode_texts
-from campuslens.llm.decontamination import benchmark_overlaps
+from campuslens.llm.decontamination import LEAST_RUN, benchmark_overlaps
 from campuslens.llm.near_duplicates import near_duplicates
 from campuslens.llm.repeated_passages import remove_repeated_passages
 from campuslens.llm.toxicity import LEAST_SCORE, fit_toxicity, score_toxicity
 from campuslens.operators.reuse import materialize
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+# A benchmark item of fewer words than make a leak on their own, such as an
+# answer "yes", is a leak only while it stands in no more than this share of
+# the documents; beyond, it is everyday wording.
+RARE_SHARE = 0.001
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
@@ -49,9 +57,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
+    """Keep the documents that hold no benchmark item, whole or in part; short items count only if they are rare."""
     keyed = _with_key(docs)
-    leaks = benchmark_overlaps(keyed, spark.read.parquet(f"{source_dir}/benchmark.parquet"), id_col="__key")
+    leaks = materialize(benchmark_overlaps(keyed, spark.read.parquet(f"{source_dir}/benchmark.parquet"), id_col="__key"))
+    few = max(1, int(RARE_SHARE * docs.count()))
+    short = F.col("matched_words") < LEAST_RUN
+    common = leaks.filter(short).groupBy("item_id").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > few).select("item_id")
+    leaks = leaks.filter(~short).unionByName(leaks.filter(short).join(common, "item_id", "left_anti"))
     return keyed.join(leaks.select("__key").distinct(), "__key", "left_anti").select(*docs.columns)
 
 
