@@ -569,3 +569,10 @@ def active_students_any_period(spark, source_dir, first_month=None, last_month=N
     folder = _out(spark, out, "students")
     programs.student_summary_refresh(_wh(spark, source_dir), folder)
     return programs.active_students_any_period(spark, folder, first_month, last_month)
+
+
+def course_enrollment_forecast(spark, source_dir, month_end=None, out=None) -> DataFrame:
+    """Capacity job: students that each course will have in a month; writes the method's past error beside it."""
+    from campuslens.jobs import outreach
+
+    return outreach.enrollment_forecast_refresh(_wh(spark, source_dir), _out(spark, out, "capacity"), month_end)["scores"]
