@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from campuslens.plans import status, tickets
@@ -93,6 +94,8 @@ def test_statuses_follow_late_activity(spark, sf001, scratch_dir):
         land(spark, pieces[1], landing, name, 1)
     got = jobs.activity_stream_status(wh, landing, AS_OF, out)
     assert rows(got) == rows(status.daily_status(wh, AS_OF))
+    with pytest.raises(ValueError, match="2017-10-15"):
+        jobs.activity_stream_status(wh, landing, "2017-09-15 12:00:00", out)
 
 
 def test_a_feed_without_returned_tasks_gives_an_empty_result(spark, scratch_dir):
