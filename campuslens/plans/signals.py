@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import as_moment
-from campuslens.sources.warehouse import Warehouse
+from campuslens.sources.warehouse import Warehouse, blanks_to_null
 
 SC = ["student_pidm", "course_number"]
 TERM = ["student_pidm", "course_number", "term_start_date", "term_end_date"]
@@ -60,10 +60,10 @@ def assessment_signal(wh: Warehouse, category: str | None = "Assessment", span:
     """
     def build():
         rows = wh.assessment_result
+        if span is not None:  # ahead of the clean-up of empty texts, so that the filter reaches the scan
+            rows = blanks_to_null(wh.raw("assessment_result").filter(F.col("term_code").isin(span.term_codes)))
         if category is not None:
             rows = rows.filter(F.col("assessment_category") == category)
-        if span is not None:
-            rows = rows.filter(F.col("term_code").isin(span.term_codes))
         return rows.groupBy("student_pidm", "term_code", "course_number").agg(
             F.max(F.col("assessment_pass") + F.col("assessment_fail")).alias("oa_atmpt"),
             F.max("course_completion").alias("completed"),

@@ -199,6 +199,9 @@ class _ActivityOverlay(Warehouse):
     def table(self, name: str) -> DataFrame:
         return self._tables[name] if name in self._tables else self._base.table(name)
 
+    def raw(self, name: str) -> DataFrame:
+        return self._base.raw(name)
+
     def row_count(self, name: str) -> int:
         return self._base.row_count(name)
 

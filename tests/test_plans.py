@@ -30,6 +30,17 @@ def test_roster_filters_reach_the_parquet_scan(spark, sf001):
     assert "GreaterThan(term_end_date" in text or "GreaterThanOrEqual(term_end_date" in text
 
 
+def test_statuses_read_only_results_of_their_terms(spark, sf001):
+    scans = [part for part in plan_text(reports.daily_status(spark, sf001)).split("\n\n") if "assessment_result.parquet" in part]
+    assert scans and all("In(term_code, [" in part for part in scans)
+
+
+def test_several_moments_read_each_feed_once(spark, sf001):
+    text = plan_text(reports.course_status_trend(spark, sf001))
+    for feed in ("engagement", "objective_attempt", "task_submission", "assessment_result"):
+        assert text.count(f"{feed}.parquet]") == 1, feed
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(reports.approx_course_month_students(spark, sf001))
     assert "ReadSchema: struct<month_end_date:date,c_id:string,s_id:bigint>" in text
