@@ -102,7 +102,6 @@ def lexical_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     return rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), 20)
 
 
-@F.arrow_udf("bigint")
 def _ids_checksum(ids: pa.Array) -> pa.Array:
     """CRC-32 of token ids as little-endian 32-bit numbers."""
     return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4").tobytes()) for x in ids])
@@ -114,4 +113,4 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str |
         encoded = encode_words(_table(spark, source_dir, "documents").select("doc_id", "text"), file.read(), end_id=1)
     encoded = materialize(encoded.drop("text"))  # so that Python workers with the tokenizer need no others beside them
     return pack_sequences(encoded, 4096).select(
-        "doc_id", "piece", "start", "length", _ids_checksum("ids").alias("ids_crc32"), "sequence_id", "offset")
+        "doc_id", "piece", "start", "length", F.arrow_udf(_ids_checksum, "bigint")("ids").alias("ids_crc32"), "sequence_id", "offset")
