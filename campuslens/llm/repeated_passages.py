@@ -14,12 +14,17 @@ from campuslens.llm.textblocks import BASE, BYTE_CODES, INVERSE, Block, known_po
 from campuslens.operators.reuse import materialize
 
 PASSAGE_BYTES = 100
-TRIGGER_BYTES = 16  # length of the byte strings whose rolling hash ends a phrase
+# Length of the byte strings whose rolling hash ends a phrase, in percent of a
+# passage.  Shorter ones are everyday wording: the larger the corpus, the more
+# phrases would meet under one of them without a common passage.
+TRIGGER_PERCENT = 40
 # A trigger with more different phrases than this has them compared window by
 # window, each under a key of its own, so that no group outgrows a task.
 MANY_PHRASES = 2_000
 # Bytes of phrases whose suffixes a task sorts at once.
-SORTED_BYTES = 1 << 21
+SORTED_BYTES = 1 << 20
+# Phrases whose bytes a task holds as Python objects at once.
+LISTED_PHRASES = 1 << 14
 
 # A phrase's spot in its text: first window and number of windows.
 _COUNT_BITS = 7
@@ -33,16 +38,16 @@ def _phrases(block: Block, length: int) -> tuple[np.ndarray, ...]:
     the consecutive windows of one trigger.  So equal windows have equal
     triggers, wherever they stand, and no window occurs twice in a phrase.
     """
-    n, none = len(block.data), np.zeros(0, np.int64)
+    n, none, size = len(block.data), np.zeros(0, np.int64), max(1, length * TRIGGER_PERCENT // 100)
     if n < length:
         return none.view(np.uint64), none.view(np.uint64), none, none, none
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(BYTE_CODES[block.data] * known_powers(BASE, n), out=total[1:])
     back = known_powers(INVERSE, n)
-    rolling = mix((total[TRIGGER_BYTES:] - total[:-TRIGGER_BYTES]) * back[:n - TRIGGER_BYTES + 1])
+    rolling = mix((total[size:] - total[:-size]) * back[:n - size + 1])
     low = np.uint64(2**32 - 1)
     least = (rolling & ~low) | (low - np.arange(len(rolling), dtype=np.uint64))
-    width, span = length - TRIGGER_BYTES + 1, 1
+    width, span = length - size + 1, 1
     while span * 2 <= width:
         least = np.minimum(least[:-span], least[span:])
         span *= 2
@@ -74,7 +79,7 @@ def _parse(length: int):
                 trigger, phrase, row, start, count = _phrases(block, length)
                 if not len(row):
                     continue
-                trigger = trigger >> np.uint64(16)  # a chance agreement of triggers only costs a comparison
+                trigger = trigger >> np.uint64(24)  # a chance agreement of triggers only costs a comparison
                 place, tag = places[row + block.start], tags[row + block.start]
                 order = np.lexsort((start, place, phrase, trigger))
                 trigger, phrase, place, tag, start = trigger[order], phrase[order], place[order], tag[order], start[order]
@@ -102,12 +107,18 @@ def _unpack(spot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _dictionary(length: int):
     """The bytes of the phrases to compare; those of busy triggers one window at a time."""
 
+    def listed(out: list[list]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(x, pa.int64()) for x in out[:4]), pa.array(out[4], pa.binary())],
+            ["key", "place", "tag", "start", "bytes"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out: list[list] = [[], [], [], [], []]
         for batch in batches:
             places, tags = batch.column("place"), batch.column("tag")
-            out: list[list] = [[], [], [], [], []]
             for k, text in enumerate(batch.column("text").cast(pa.large_binary())):
                 data = text.as_py()
+                place, tag = places[k].as_py(), tags[k].as_py()
                 found = batch.column("phrases")[k].values
                 spots = found.field("spot").to_numpy()
                 for trigger, busy, start, count in zip(found.field("trigger").to_pylist(), found.field("busy").to_pylist(),
@@ -117,13 +128,15 @@ def _dictionary(length: int):
                         piece = data[at:at + n + length - 1]
                         out[0].append(int.from_bytes(blake2b(piece, digest_size=8).digest(), "little", signed=True)
                                       if busy else trigger)
-                        out[1].append(places[k].as_py())
-                        out[2].append(tags[k].as_py())
+                        out[1].append(place)
+                        out[2].append(tag)
                         out[3].append(at)
                         out[4].append(piece)
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x, pa.int64()) for x in out[:4]), pa.array(out[4], pa.binary())],
-                ["key", "place", "tag", "start", "bytes"])
+                    if len(out[0]) >= LISTED_PHRASES:
+                        yield listed(out)
+                        out = [[], [], [], [], []]
+        if out[0]:
+            yield listed(out)
 
     return run
 

@@ -138,6 +138,21 @@ def test_busy_triggers_are_compared_window_by_window(spark, monkeypatch):
     assert sorted(got, key=str) == passages_by_brute_force(rows, 100)
 
 
+def test_everyday_wording_alone_brings_no_phrases_together():
+    from campuslens.llm.repeated_passages import _phrases
+    from campuslens.llm.textblocks import text_blocks
+
+    draw = random.Random(8)
+    wording = ["".join(draw.choices("abcdefgh", k=30)) for _ in range(12)]  # made-up lines that many texts use
+    texts = ["".join(x for line in draw.choices(wording, k=4) for x in (line, "".join(draw.choices("rstuvwxyz", k=60)))) for _ in range(500)]
+    phrases = {}
+    for block in text_blocks(pa.array(texts)):
+        trigger, phrase, *_ = _phrases(block, 100)
+        for t, p in zip(trigger.tolist(), phrase.tolist()):
+            phrases.setdefault(t, set()).add(p)
+    assert max(map(len, phrases.values())) == 1
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
