@@ -29,3 +29,21 @@ def test_distinct_count_holds_small_groups_and_null_keys(spark):
     df = spark.createDataFrame(rows, "key string, v int")
     got = {r.key: r.n for r in approx_distinct_count(df, ["key"], "v", "n").collect()}
     assert got == {None: 7.0, "k": 30.0}
+
+
+def test_a_written_intermediate_leaves_no_shuffle_files(spark):
+    import time
+
+    from campuslens.operators.reuse import materialize
+
+    def shuffle_files():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum("shuffle_" in files.apply(k).getName() for k in range(files.size()))
+
+    before = shuffle_files()
+    assert len(materialize(spark.range(1000).repartition(4, "id")).collect()) == 1000
+    for _ in range(100):  # executors remove them shortly after the write
+        if shuffle_files() <= before:
+            return
+        time.sleep(0.1)
+    raise AssertionError("shuffle files remain")
