@@ -9,6 +9,7 @@ range joins below carry one row per student, course and day rather than raw
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -236,12 +237,69 @@ def signals_at_moments(roster: DataFrame, wh: Warehouse, moments: Column, span=N
     swept = dated.select(*ends, as_moment(F.lead("term_end_date").over(course)).alias("since"),
                          *[total(c).over(onwards).alias(c) for c, total in sums.items()])
     inside = F.filter(moments, lambda t: (t < as_moment("term_end_date")) & F.coalesce(t >= F.col("since"), F.lit(True)))
-    return (swept.withColumn("date_run", F.explode(inside)).withColumn("unit_atmpt", F.explode(_unit_flags()))
+    return _flags_of_totals(swept.withColumn("date_run", F.explode(inside)), [*SC, "date_run"])
+
+
+def _flags_of_totals(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key and combination of its unit and pre-assessment flags, with the task flag."""
+    return (totals.withColumn("unit_atmpt", F.explode(_unit_flags()))
             .withColumn("preasmt_atmpt", F.explode_outer(_preassessment_flags()))
-            .select(*SC, "date_run", "unit_atmpt", F.coalesce("preasmt_atmpt", F.lit(0)).alias("preasmt_atmpt"),
+            .select(*keys, "unit_atmpt", F.coalesce("preasmt_atmpt", F.lit(0)).alias("preasmt_atmpt"),
                     F.coalesce("task_atmpt", F.lit(0)).alias("task_atmpt")))
 
 
+def matched_activity(roster: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
+    """What each activity row adds to the signals of its student's courses, row by row.
+
+    A unit row names the roster term that it falls in, with its units for
+    each of the term's roster rows; an attempt names the pre-assessment that
+    it meets.  Without any grouping of the feeds, these may be streams;
+    :func:`activity_totals` sums up the rows of a course, and
+    :func:`signals_of_activity` turns the sums into flags.
+    """
+    terms = roster.groupBy(*TERM).agg(F.count(F.lit(1)).alias("roster_rows"))
+    tests = roster.select(*TERM, "assessment_code", "assessment_type", "assessment_sub_type").distinct()
+    start, end = as_moment("term_start_date"), as_moment("term_end_date")
+    units = feeds["engagement"].join(terms, SC).filter(F.col("calendar_date").between(F.col("term_start_date"), F.col("term_end_date")))
+    hits = (feeds["objective_attempt"].join(tests.filter(_is_pre()), ["student_pidm", "assessment_code"])
+            .filter(F.col("assess_date") >= F.col("term_start_date")))
+    tasks = (feeds["task_submission"].filter("task_returned_counter = 1")
+             .join(tests.filter("assessment_type = 'Performance'"), ["student_pidm", "assessment_code"])
+             .filter(as_moment("task_submit_date").between(start, end)))
+    parts = [units.select(*SC, _term().alias("term"), (F.col("n_complete") * F.col("roster_rows")).alias("units")),
+             hits.select(*SC, _test().alias("test")), tasks.select(*SC, F.lit(1).alias("task_atmpt"))]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def activity_totals(matched: DataFrame) -> DataFrame:
+    """The rows of :func:`matched_activity` summed up per student and course."""
+    return matched.groupBy(*SC).agg(F.sum("units").alias("units"), F.collect_set("term").alias("terms"),
+                                    F.collect_set("test").alias("tests"), F.max("task_atmpt").alias("task_atmpt"))
+
+
+def signals_of_activity(roster: DataFrame, totals: DataFrame, how: str = "inner") -> DataFrame:
+    """Unit, pre-assessment and task flags of the student courses in ``totals`` (``how="left"``: of the whole roster)."""
+    courses = roster.groupBy(*SC).agg(F.size(F.collect_set(_term())).alias("n_terms"),
+                                      F.size(F.collect_set(F.when(_is_pre(), _test()))).alias("n_tests"))
+    met = {name: F.coalesce(F.size(name), F.lit(0)) for name in ("terms", "tests")}
+    return _flags_of_totals(courses.join(totals, SC, how).select(
+        *SC, "units", "task_atmpt", (met["terms"] > 0).cast("int").alias("any_paired"),
+        (met["terms"] < F.col("n_terms")).cast("int").alias("any_unpaired"), (met["tests"] > 0).cast("int").alias("any_hit"),
+        (met["tests"] == F.col("n_tests")).cast("int").alias("all_hit")), SC)
+
+
+def _is_pre() -> Column:
+    return F.coalesce(F.col("assessment_sub_type").startswith("Pre"), F.lit(False))
+
+
+def _term() -> Column:
+    return F.struct("term_start_date", "term_end_date")
+
+
+def _test() -> Column:
+    return F.struct("assessment_code", "term_start_date", "term_end_date")
+
+
 def unit_days_signal(roster: DataFrame, wh: Warehouse, span=None) -> DataFrame:
     """Unit flags per roster term, judged day by day.
 

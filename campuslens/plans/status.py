@@ -45,28 +45,28 @@ ENROLMENT_KEY = [
 ]
 
 
-def _with_signals(roster: DataFrame, enrolment_cols, wh: Warehouse, category) -> DataFrame:
+def _with_signals(roster: DataFrame, enrolment_cols, wh: Warehouse, category, activity: DataFrame | None = None) -> DataFrame:
     # Enrolments are distinct and every signal holds one row per key (or per
     # key and flag value), so the joined rows are distinct without another
     # shuffle.
     enrolments = roster.select(enrolment_cols).distinct()
     span = signals.roster_span(roster)
     oa = signals.assessment_signal(wh, category, span)
-    units = signals.unit_signal(roster, wh, span)
-    pre = signals.preassessment_signal(roster, wh, span)
-    tasks = signals.task_signal(roster, wh, span)
-    joined = (enrolments
-              .join(oa, ["student_pidm", "term_code", "course_number"], "left")
-              .join(units, signals.SC, "left")
-              .join(pre, signals.SC, "left")
-              .join(tasks, signals.SC, "left")
-              .fillna(0, subset=["unit_atmpt", "preasmt_atmpt", "task_atmpt"]))
-    return joined.withColumn("status", classify_status())
-
-
-def status_of_roster(roster: DataFrame, wh: Warehouse, as_of) -> DataFrame:
-    """Daily status rows of an active-roster-shaped DataFrame at ``as_of``."""
-    rows = _with_signals(roster, DAILY_ENROLMENT, wh, "Assessment")
+    parts = [activity] if activity is not None else [
+        signals.unit_signal(roster, wh, span), signals.preassessment_signal(roster, wh, span), signals.task_signal(roster, wh, span)]
+    joined = enrolments.join(oa, ["student_pidm", "term_code", "course_number"], "left")
+    for part in parts:
+        joined = joined.join(part, signals.SC, "left")
+    return joined.fillna(0, subset=["unit_atmpt", "preasmt_atmpt", "task_atmpt"]).withColumn("status", classify_status())
+
+
+def status_of_roster(roster: DataFrame, wh: Warehouse, as_of, activity: DataFrame | None = None) -> DataFrame:
+    """Daily status rows of an active-roster-shaped DataFrame at ``as_of``.
+
+    ``activity`` gives the unit, pre-assessment and task flags where they are
+    known already; otherwise they are worked out from the feeds.
+    """
+    rows = _with_signals(roster, DAILY_ENROLMENT, wh, "Assessment", activity)
     rows = rows.withColumnRenamed("course_number", "course_code")
     return rows.select(moment(as_of).alias("date_run"), week_of_month(as_of).alias("week_of_month"),
                        *[c for c in DAILY_STATUS_COLUMNS if c not in ("date_run", "week_of_month")])

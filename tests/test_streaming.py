@@ -118,3 +118,13 @@ def test_restart_after_a_stop_while_the_roster_was_written(spark, sf001, scratch
     os.makedirs(os.path.join(scratch_dir, "roster", "_temporary", "0"))
     rows = streams.activity_stream_status(Warehouse(spark, sf001), sf001, "2017-10-15 12:00:00", scratch_dir)
     assert rows.count() > 0
+
+
+def test_statuses_need_no_python_for_each_student(spark, sf001, scratch_dir, monkeypatch):
+    """The status stream's state is kept by Spark's own aggregates, whatever the number of students."""
+    started = []
+    start = jobs._start
+    monkeypatch.setattr(jobs, "_start", lambda *args: started.append(start(*args)) or started[-1])
+    jobs.activity_stream_status(Warehouse(spark, sf001), sf001, AS_OF, scratch_dir)
+    operators = [op.operatorName for op in started[0].lastProgress.stateOperators]
+    assert operators == ["stateStoreSave"]
