@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campuslens.functions.rules import day_of
+from campuslens.operators.partitions import spread
 from campuslens.sources.warehouse import Warehouse
 
 ENROLMENT = ["student_pidm", "program_code", "term_code", "course_number", "term_start_date", "term_end_date"]
@@ -60,11 +61,14 @@ def study_streaks(wh: Warehouse, as_of) -> DataFrame:
     Successive active days are compared in the order of time: a step of more
     than one week begins a new streak, and the days between are a pause.
     """
-    terms = (wh.assessment_result.filter(F.col("course_assign") == 1).select(*ENROLMENT).distinct()
+    course_keys, n_rows = ["student_pidm", "course_number"], max(wh.row_count("assessment_result"), wh.row_count("engagement"))
+    assigned = wh.assessment_result.filter(F.col("course_assign") == 1).select(*ENROLMENT)
+    terms = (spread(assigned, n_rows, *course_keys).distinct()
              .withColumn("until", F.least("term_end_date", day_of(as_of)))
              .filter("term_end_date is not null and term_start_date <= until"))
-    active = (wh.engagement.filter((F.col("n_complete") > 0) & (F.col("calendar_date") <= day_of(as_of)))
-              .select("student_pidm", "course_number", F.col("calendar_date").alias("day")).distinct())
+    done = (wh.engagement.filter((F.col("n_complete") > 0) & (F.col("calendar_date") <= day_of(as_of)))
+            .select("student_pidm", "course_number", F.col("calendar_date").alias("day")))
+    active = spread(done, n_rows, *course_keys).distinct()
     inside = F.col("day").between(F.col("term_start_date"), F.col("until"))
     course = (terms["student_pidm"] == active["student_pidm"]) & (terms["course_number"] == active["course_number"])
     days = terms.join(active, course & inside, "left").select(*[terms[c] for c in [*ENROLMENT, "until"]], "day")
