@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campuslens.operators.partitions import spread
 from campuslens.sources.warehouse import Warehouse
 
 # Growing source tables checked for exact repeats.
@@ -127,7 +128,7 @@ def duplicate_activity_audit(wh: Warehouse, tables=GROWING_TABLES) -> DataFrame:
     parts = []
     for t in tables:
         rows = wh.raw(t)
-        copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
+        copies = spread(rows, wh.row_count(t), *rows.columns).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(copies.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("n_rows"),
                                 F.count(F.lit(1)).alias("n_distinct"))
                      .select(F.lit(t).alias("table_name"), "n_rows", "n_distinct",

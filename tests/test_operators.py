@@ -50,12 +50,14 @@ def test_a_written_intermediate_leaves_no_shuffle_files(spark):
 
 
 def test_parts_hold_a_bounded_number_of_rows(spark, sf001, monkeypatch):
-    """Study streaks group their rows in parts of a set size, not one part per core."""
+    """Study streaks and the duplicate audit group their rows in parts of a set size, not one part per core."""
     from campuslens.operators import partitions
-    from campuslens.plans import persistence
+    from campuslens.plans import activity, persistence
     from campuslens.sources.warehouse import Warehouse
 
     wh = Warehouse(spark, sf001)
     monkeypatch.setattr(partitions, "ROWS_PER_PART", 1000)
     parts = -(-wh.row_count("engagement") // 1000)
     assert persistence.study_streaks(wh, "2017-10-15 12:00:00").rdd.getNumPartitions() == parts
+    audit = activity.duplicate_activity_audit(wh, ["engagement"])
+    assert f", {parts}), REPARTITION_BY_NUM" in audit._jdf.queryExecution().executedPlan().toString()
