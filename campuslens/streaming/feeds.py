@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from campuslens.operators.partitions import spread
 from campuslens.sources.schemas import schema_of
 from campuslens.sources.sinks import table_exists
 from campuslens.sources.warehouse import blanks_to_null
@@ -51,7 +52,7 @@ def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def latest_by_key(changelog: DataFrame, keys, value_cols) -> DataFrame:
     """Per key, the values written by the newest batch that touched it."""
-    latest = changelog.groupBy(*keys).agg(
+    latest = spread(changelog, changelog.count(), *keys).groupBy(*keys).agg(
         F.max_by(F.struct(*value_cols), "batch_id").alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in value_cols])
 

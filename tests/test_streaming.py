@@ -120,6 +120,14 @@ def test_restart_after_a_stop_while_the_roster_was_written(spark, sf001, scratch
     assert rows.count() > 0
 
 
+def test_unit_totals_are_read_in_parts_of_a_bounded_number_of_rows(spark, sf001, scratch_dir, monkeypatch):
+    from campuslens.operators import partitions
+
+    monkeypatch.setattr(partitions, "ROWS_PER_PART", 1000)
+    got = jobs.engagement_stream_units(spark, sf001, scratch_dir)
+    assert got.rdd.getNumPartitions() == -(-got.count() // 1000)
+
+
 def test_statuses_need_no_python_for_each_student(spark, sf001, scratch_dir, monkeypatch):
     """The status stream's state is kept by Spark's own aggregates, whatever the number of students."""
     started = []
