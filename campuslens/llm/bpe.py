@@ -216,6 +216,15 @@ def _in_worker(digest: str, *content) -> BytePairVocabulary:
     return _VOCABULARIES[digest]
 
 
+def encode_column(text: pa.Array, vocabulary: BytePairVocabulary) -> pa.ListArray:
+    """Token ids of each text; beside them only one text at a time is held as Python objects."""
+    ids, ends = bytearray(), np.zeros(len(text) + 1, np.int32)
+    for k, t in enumerate(text):
+        ids += vocabulary.encode(t.as_py() or "").tobytes()
+        ends[k + 1] = len(ids) // 4
+    return pa.ListArray.from_arrays(pa.array(ends), pa.Array.from_buffers(pa.int32(), len(ids) // 4, [None, pa.py_buffer(ids)]))
+
+
 def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary, text_col: str = "text") -> DataFrame:
     """``docs`` with the token ids of every whole text in ``ids``.
 
@@ -224,9 +233,7 @@ def encode_texts(docs: DataFrame, vocabulary: BytePairVocabulary, text_col: str
 
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
-        found = [vocabulary.encode(t or "") for t in text.to_pylist()]
-        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
+        return encode_column(text, vocabulary)
 
     return docs.withColumn("ids", encode(F.col(text_col)))
 

@@ -21,8 +21,10 @@ TRIGGER_PERCENT = 40
 # A trigger with more different phrases than this has them compared window by
 # window, each under a key of its own, so that no group outgrows a task.
 MANY_PHRASES = 2_000
-# Bytes of phrases whose suffixes a task sorts at once.
-SORTED_BYTES = 1 << 20
+# Bytes of phrases whose suffixes a task sorts at once, and the rows it adds at
+# a time: each suffix is copied whole, so they take many times the phrases' size.
+SORTED_BYTES = 1 << 18
+SORTED_ROWS = 1 << 11
 # Phrases whose bytes a task holds as Python objects at once.
 LISTED_PHRASES = 1 << 14
 
@@ -180,7 +182,7 @@ def _sorted_suffixes(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in (b.slice(k, SORTED_ROWS) for b in batches for k in range(0, len(b), SORTED_ROWS)):
             held.append(batch)
             if sum(b.nbytes for b in held) < SORTED_BYTES:
                 continue

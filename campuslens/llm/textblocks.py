@@ -10,8 +10,8 @@ import pyarrow as pa
 
 # Texts are processed together in blocks of about this many bytes, which keeps
 # a task's arrays small however many rows an Arrow batch has; a longer text
-# forms a block of its own.
-BLOCK_BYTES = 1 << 20
+# forms a block of its own.  A block's arrays take about a hundred times its size.
+BLOCK_BYTES = 1 << 18
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.default_rng(20240229)

@@ -2,13 +2,14 @@
 
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from campuslens.llm.near_duplicates import near_duplicates
-from campuslens.llm.repeated_passages import remove_repeated_passages
+from campuslens.llm.repeated_passages import _parse, _sorted_suffixes, remove_repeated_passages
 
 SCHEMA = "doc_id bigint, text string, node string, tag int"  # two columns with names that the operators use inside
 
@@ -153,6 +154,24 @@ def test_everyday_wording_alone_brings_no_phrases_together():
     assert max(map(len, phrases.values())) == 1
 
 
+def test_a_task_needs_little_memory_beside_its_batch():
+    # made up for the test: texts of 1,000 random words, and phrases of random bytes
+    draw = random.Random(3)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(1000)) for _ in range(400)]
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["place", "tag", "text"])
+    keys = pa.array(range(10_000), pa.int64())
+    phrases = pa.RecordBatch.from_arrays([keys, keys, keys, keys, pa.array([draw.randbytes(160) for _ in keys], pa.binary())],
+                                         ["key", "place", "tag", "start", "bytes"])
+    for step, rows in ((_parse(100), batch), (_sorted_suffixes(100), phrases)):
+        tracemalloc.start()
+        for _ in step(iter([rows])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 48 << 20
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(empty).count() == 0
