@@ -55,11 +55,13 @@ def course_attributes(wh: Warehouse) -> DataFrame:
 
 
 def _student_terms(wh: Warehouse, keep) -> DataFrame:
-    # One row per student, program and term (student_month has one per month):
-    # projecting and de-duplicating before the join stops a six-fold fan-out.
+    # One row per student, program version and term (student_month has one per
+    # month): de-duplicating before the join stops a six-fold fan-out.
+    catalog = wh.dimension(program_catalog(wh), "program_guide")
     return (wh.student_month.filter(keep)
-            .select("student_pidm", "program_code", "term_code", "term_sequence",
-                    "college_code", "level_code", "term_code_ctlg")
+            .join(catalog, ["program_code", "term_code_ctlg"], "inner")
+            .select("student_pidm", "program_code", "program_version", "term_code",
+                    "term_sequence", "college_code", "level_code")
             .distinct())
 
 
@@ -77,13 +79,12 @@ def _roster(wh: Warehouse, assigned: DataFrame, students: DataFrame, with_launch
         assessments = assessments.drop("cv_launch").distinct()
     # Curriculum tables are fixed-size dimensions: broadcast them once their
     # size has been checked, so the large sides are shuffled only for the
-    # student join.
+    # student join.  All three inputs are distinct and a roster keeps all of
+    # their columns, so its many rows are distinct without comparing them.
     assessments = wh.dimension(assessments, "course_version")
-    catalog = wh.dimension(program_catalog(wh), "program_guide")
     return (assigned
             .join(students, ["student_pidm", "program_code", "term_code"], "inner")
-            .join(assessments, ["course_number", "course_version"], "inner")
-            .join(catalog, ["program_code", "term_code_ctlg"], "inner"))
+            .join(assessments, ["course_number", "course_version"], "inner"))
 
 
 def active_roster_base(wh: Warehouse, earliest) -> DataFrame:
@@ -96,7 +97,7 @@ def active_roster_base(wh: Warehouse, earliest) -> DataFrame:
     assigned = _assigned(wh, as_moment("term_end_date") > moment(earliest))
     students = _student_terms(wh, F.col("active") == 1)
     roster = _roster(wh, assigned, students, with_launch=True)
-    return roster.select([c for c in ACTIVE_ROSTER_COLUMNS if c != "month_of_term"]).distinct()
+    return roster.select([c for c in ACTIVE_ROSTER_COLUMNS if c != "month_of_term"])
 
 
 def active_roster_at(base: DataFrame, as_of, year_aware: bool = False) -> DataFrame:
@@ -130,5 +131,5 @@ def closed_term_roster(wh: Warehouse, since, as_of) -> DataFrame:
     assigned = _assigned(wh, ends.between(moment(since), moment(as_of)))
     students = _student_terms(wh, F.col("term_otp").isNotNull())
     roster = _roster(wh, assigned, students, with_launch=False)
-    return roster.select(CLOSED_ROSTER_COLUMNS).distinct()
+    return roster.select(CLOSED_ROSTER_COLUMNS)
 

@@ -57,3 +57,10 @@ def test_dimensions_are_broadcast_and_facts_are_not(spark, sf001):
     tree = text.split("\n(1) ")[0].splitlines()
     assert sum("BroadcastHashJoin" in line for line in tree) == 2  # course and program catalogue
     assert sum("SortMergeJoin" in line for line in tree) == 1  # results with students
+
+
+def test_roster_rows_are_not_compared_once_assessments_are_joined(spark, sf001):
+    roster = reports.active_roster(spark, sf001)
+    assert roster.count() == roster.distinct().count()
+    text = plan_text(roster)
+    assert text.index("Join") < text.index("Aggregate")

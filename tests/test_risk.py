@@ -1,5 +1,7 @@
 """Progress at equal term age, on students made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from campuslens.plans import risk
 from tests.builders import AS_OF, D, TS, assessments, assigned, curriculum, term, warehouse
 
@@ -27,3 +29,16 @@ def test_without_closed_terms_every_probability_is_a_half(spark):
     assert [tuple(r) for r in report.scores.collect()] == [(1, "P1", "T1", "C1", 0, 0.5)]
     nobody = risk.course_completion_risk(warehouse(spark), AS_OF)
     assert nobody.scores.count() == 0
+
+
+def test_all_ages_at_once_give_the_progress_of_each_age(spark):
+    progress = spark.createDataFrame([(1, "C1", D(2017, 7, day), day, 1, 0, None, 1) for day in (3, 11, 20)],
+                                     "student_pidm bigint, course_code string, day date, units int, active_days int, "
+                                     "preassessments int, assessments int, returned_tasks int")
+    enrolments = spark.createDataFrame([(s, "C1", D(2017, 7, 1)) for s in (1, 2)],
+                                       "student_pidm bigint, course_code string, term_start_date date")
+    found = risk.progress_at_age(enrolments, progress, [1, 10, 15])
+    each = [risk.progress_at_age(enrolments.withColumn("age", F.lit(age)), progress) for age in (1, 10, 15)]
+    rows = sorted(tuple(r) for one in each for r in one.select(found.columns).collect())
+    assert sorted(tuple(r) for r in found.collect()) == rows
+    assert (1, "C1", D(2017, 7, 1), 10, 0, 14, 2, 0, 0, 2) in rows and len(rows) == 6
