@@ -76,10 +76,12 @@ def assessment_signal(wh: Warehouse, category: str | None = "Assessment", span:
 def units_by_day(wh: Warehouse, span=None) -> DataFrame:
     """Units completed per student, course and day (NULL if all NULL).
 
-    With ``span`` only days inside it are kept, before the aggregation.
+    With ``span`` only days inside it are kept, before the aggregation.  They
+    are dealt by student and course, so that joining them to roster terms
+    needs no second shuffle.
     """
     if span is not None:
-        return (_within(wh.engagement, "calendar_date", span)
+        return (_within(wh.engagement, "calendar_date", span).repartition(*SC)
                 .groupBy("student_pidm", "course_number", "calendar_date")
                 .agg(F.sum("n_complete").alias("units")))
     return wh.shared("units_by_day", lambda: (

@@ -58,6 +58,16 @@ def test_weekly_archive_survives_a_partial_earlier_run(spark, sf001, scratch_dir
     assert same_rows(roster, active_roster(wh, AS_OF))
 
 
+def test_both_runs_of_a_week_archive_one_daily_summary(spark, sf001, monkeypatch):
+    from campuslens import reports
+
+    moments, daily_status = [], status.daily_status
+    monkeypatch.setattr(status, "daily_status", lambda wh, as_of, *a, **k: moments.append(as_of) or daily_status(wh, as_of, *a, **k))
+    archived = reports.weekly_archive_rerun(spark, sf001, AS_OF, PREV)
+    assert moments == [PREV]
+    assert same_rows(archived, courses.weekly_course_snapshot(Warehouse(spark, sf001), PREV))
+
+
 def test_monthly_rerun_replaces_its_month_ends_only(spark, sf001, scratch_dir):
     wh = Warehouse(spark, sf001)
     program_jobs.monthly_student_refresh(wh, "2017-04-01", "2017-06-15", scratch_dir)
